@@ -14,9 +14,9 @@ FILE_MONTH_PATTERN = r"_tripdata_(\d{4})-(\d{2})"
 
 
 def file_year_month(path_col) -> tuple:
-    """``year`` and ``month`` (int) parsed from a monthly file's name or path."""
-    year = F.regexp_extract(path_col, FILE_MONTH_PATTERN, 1).cast("int")
-    month = F.regexp_extract(path_col, FILE_MONTH_PATTERN, 2).cast("int")
+    """``year`` and ``month`` (int) parsed from a monthly file's name or path; null if absent."""
+    year = F.regexp_extract(path_col, FILE_MONTH_PATTERN, 1).try_cast("int")
+    month = F.regexp_extract(path_col, FILE_MONTH_PATTERN, 2).try_cast("int")
     return year, month
 
 
