@@ -45,6 +45,9 @@ def batch_days(days_source: DataFrame, day: str) -> list | None:
 
 def stored_keys(spark: SparkSession, table: str, key: str, day: str | None, days: list | None) -> DataFrame:
     """Keys stored in ``table``, read only from the given day partitions."""
+    # files may have been added by another session (a streaming batch), so
+    # list the table afresh
+    spark.catalog.refreshTable(table)
     stored = spark.table(table)
     if day and days is not None:
         present = [d for d in days if d is not None]
@@ -72,6 +75,7 @@ def insert_new_rows(spark: SparkSession, batch: DataFrame, table: str, key: str
     if day:
         out = out.hint("rebalance", day)
     out.write.insertInto(table)
+    spark.catalog.refreshTable(table)
 
 
 def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str = "filename") -> DataFrame:

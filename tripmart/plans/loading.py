@@ -44,6 +44,30 @@ def read_month_files(spark: SparkSession, paths: str | list[str], service: str)
     return df.select(*svc.columns, F.col("_metadata.file_name").alias("source_file"))
 
 
+def monthly_paths(folder: str, service: str, months: list[tuple[int, int]], suffix: str = ".csv.gz") -> str:
+    """One glob naming the monthly files of ``service`` for ``months`` in ``folder``.
+
+    Months whose file is absent simply match nothing.
+    """
+    svc = schemas.service(service)
+    names = ",".join(svc.file_name(y, m, suffix) for y, m in months)
+    return f"{folder.rstrip('/')}/{{{names}}}"
+
+
+def strict_copy(spark: SparkSession, path: str, landing: str, location: str, service: str) -> DataFrame:
+    """Bulk-load one CSV file by field position into a landing table, all or nothing.
+
+    The landing table is emptied first; the file is read with the declared
+    layout in ``FAILFAST`` mode, so a row with a wrong field count or a value
+    that does not parse fails the load and the table keeps no rows of it.
+    """
+    svc = schemas.service(service)
+    ensure_table(spark, landing, svc.schema, location)
+    truncate(spark, landing)
+    csv_scan_typed(spark, path, svc.schema, mode="FAILFAST").write.insertInto(landing)
+    return spark.table(landing)
+
+
 def stamp(raw: DataFrame, service: str, kind: str = "binary") -> DataFrame:
     """Add ``unique_row_id``, ``filename`` and the pickup day to raw rows.
 
@@ -129,6 +153,7 @@ def delivered_files(raw: DataFrame) -> list[str]:
 
 def loaded_rows(spark: SparkSession, table: str, service: str, kind: str = "binary") -> DataFrame:
     """The accumulated table as stored, without the partition day."""
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*[f.name for f in target_schema(service, kind).fields if f.name != DAY])
 
 
