@@ -231,3 +231,42 @@ def test_recent_trips_have_no_upper_bound(spark, as_of, expected):
         if c != "pickup_datetime":
             fact = fact.withColumn(c, F.lit(None).cast("string"))
     assert revenue.recent_trips(fact, 30, as_of).count() == expected
+
+
+def test_sql_functions_match_column_functions(spark):
+    from tripmart.functions.sql_functions import register_sql_functions
+    register_sql_functions(spark)
+    row = spark.sql("select payment_type_description(2L) p, distance_band(10.01D) d, base_id('B00021') b").first()
+    assert (row.p, row.d, row.b) == ("Cash", "Over 10 miles", "s/015")
+
+
+def test_materialize_kinds(spark):
+    from tripmart.sources.tables import materialize, sql_over_view
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert materialize(spark, df, "tiny_view", "view").count() == 2
+    assert materialize(spark, df, "tiny_table", "table").count() == 2
+    assert materialize(spark, df, "tiny", "ephemeral") is df
+    assert sql_over_view(spark, df, "tiny_sql", "select sum(x) s from tiny_sql").first().s == 3
+
+
+def test_insert_only_merge_keeps_batch_repeats_and_ignores_replays(spark, tmp_path):
+    from tripmart.operators.merge import ensure_table, insert_new_rows
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("unique_row_id", T.StringType()), T.StructField("v", T.IntegerType()),
+                           T.StructField("pickup_date", T.DateType())])
+    spark.sql("DROP TABLE IF EXISTS merge_target")
+    ensure_table(spark, "merge_target", schema, str(tmp_path / "target"), ["pickup_date"])
+    d = dt.date(2019, 1, 1)
+    insert_new_rows(spark, spark.createDataFrame([("a", 1, d)], schema), "merge_target")
+    batch = spark.createDataFrame([("a", 2, d), ("b", 3, d), ("b", 3, d), ("c", 4, None)], schema)
+    for _ in range(2):
+        insert_new_rows(spark, batch, "merge_target")
+        got = sorted((r.unique_row_id, r.v) for r in spark.table("merge_target").collect())
+        assert got == [("a", 1), ("b", 3), ("b", 3), ("c", 4)]
+
+
+def test_earliest_file_rule(spark):
+    from tripmart.operators.merge import earliest_file_rows
+    df = spark.createDataFrame([("k1", "f2"), ("k1", "f1"), ("k1", "f1"), ("k2", "f3")], "unique_row_id string, filename string")
+    got = sorted(tuple(r) for r in earliest_file_rows(df).collect())
+    assert got == [("k1", "f1"), ("k1", "f1"), ("k2", "f3")]

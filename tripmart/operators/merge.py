@@ -73,11 +73,21 @@ def insert_new_rows(spark: SparkSession, batch: DataFrame, table: str, key: str
     columns = spark.table(table).columns
     out = new.select(*columns)
     if day:
-        out = out.hint("rebalance", day)
+        out = rebalance_on(spark, out, day)
     out.write.insertInto(table)
     spark.catalog.refreshTable(table)
 
 
+def rebalance_on(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
+    """Spread rows over the session's shuffle partitions by ``column`` before a partitioned write.
+
+    Rebalancing (unlike a plain repartition) lets adaptive execution split a
+    very large value, such as a busy day, into several evenly sized files.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", partitions, column)
+
+
 def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str = "filename") -> DataFrame:
     """Rows whose file is the earliest (smallest name) holding their key.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.operators.merge import batch_days
+from tripmart.operators.merge import batch_days, rebalance_on
 from tripmart.plans.loading import delivered_files
 from tripmart.plans.revenue import daily_trip_summary
 from tripmart.session import new_location
@@ -23,7 +23,7 @@ def date_partitioned_table(spark: SparkSession, df: DataFrame, name: str, ts: st
     rows are rebalanced on the day first, so each partition receives a few
     files of even size instead of one small file per task.
     """
-    out = df.withColumn(day, F.to_date(ts)).hint("rebalance", day)
+    out = rebalance_on(spark, df.withColumn(day, F.to_date(ts)), day)
     return write_table(out, spark, name, partition_by=[day], location=location)
 
 
@@ -62,7 +62,7 @@ class DailySummary:
         """Append trips to the source table; returns the days they touch."""
         days = batch_days(rows.select(F.to_date(self.pickup).alias(self.day)), self.day)
         out = rows.withColumn(self.day, F.to_date(self.pickup)).select(*self.spark.table(self.source).columns)
-        out.hint("rebalance", self.day).write.insertInto(self.source)
+        rebalance_on(self.spark, out, self.day).write.insertInto(self.source)
         return days
 
     def _compute(self, days: list | None) -> DataFrame:

@@ -51,3 +51,22 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a temporary view; nothing is computed or stored."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str = "view",
+                partition_by: list[str] | None = None) -> DataFrame:
+    """Publish a model as a ``view`` (temporary, computed on read), a stored
+    ``table``, or ``ephemeral`` (neither: the plan is inlined by its readers)."""
+    if kind == "view":
+        return publish_view(df, name)
+    if kind == "table":
+        return write_table(df, spark, name, partition_by=partition_by)
+    if kind == "ephemeral":
+        return df
+    raise ValueError("kind must be 'view', 'table' or 'ephemeral'")
+
+
+def sql_over_view(spark: SparkSession, df: DataFrame, name: str, query: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` and run a Spark SQL query over it."""
+    df.createOrReplaceTempView(name)
+    return spark.sql(query)
