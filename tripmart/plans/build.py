@@ -40,8 +40,13 @@ def build_models(spark: SparkSession, root: str, fhv_year: int = 2019) -> dict[s
     models: dict[str, DataFrame] = {}
     models["zones"] = write_table(read_zones(spark, root), spark, "taxi_zone_lookup")
     models["dim_zones"] = write_table(dim_zones(models["zones"]), spark, "dim_zones")
-    models["stage_green"] = publish_view(stage_green(read_trips(spark, root, "green")), "stage_green")
-    models["stage_yellow"] = publish_view(stage_yellow(read_trips(spark, root, "yellow")), "stage_yellow")
+    # Staged taxi trips feed the facts, the quarterly report and the data
+    # tests. They are computed once into stored files and published as views
+    # over them, so the deduplication shuffle runs once per build.
+    models["stage_green"] = publish_view(
+        write_table(stage_green(read_trips(spark, root, "green")), spark, "stage_green_rows"), "stage_green")
+    models["stage_yellow"] = publish_view(
+        write_table(stage_yellow(read_trips(spark, root, "yellow")), spark, "stage_yellow_rows"), "stage_yellow")
     models["stage_fhv"] = publish_view(stage_fhv(read_trips(spark, root, "fhv"), fhv_year), "stage_fhv")
     models["fact_trips"] = write_table(
         fact_trips(models["stage_green"], models["stage_yellow"], models["dim_zones"]), spark, "fact_trips")
