@@ -270,3 +270,49 @@ def test_earliest_file_rule(spark):
     df = spark.createDataFrame([("k1", "f2"), ("k1", "f1"), ("k1", "f1"), ("k2", "f3")], "unique_row_id string, filename string")
     got = sorted(tuple(r) for r in earliest_file_rows(df).collect())
     assert got == [("k1", "f1"), ("k1", "f1"), ("k2", "f3")]
+
+
+# Small made-up CSV files for the readers.
+YELLOW_HEADER = ",".join(schemas.YELLOW.columns)
+YELLOW_LINE = "1,2019-01-01 00:05:00,2019-01-01 00:15:00,1,1.5,1,N,10,20,2,7.5,0.5,0.5,0.0,0.0,0.3,8.8,"
+
+
+def _write(path, lines):
+    path.write_text("\n".join(lines) + "\n")
+    return str(path)
+
+
+def test_external_scan_ignores_extra_fields_and_pads_short_rows(spark, tmp_path):
+    from tripmart.sources.csv import csv_external_scan
+    path = _write(tmp_path / "ok.csv", [YELLOW_HEADER, YELLOW_LINE + ",extra", YELLOW_LINE, "2,2019-01-02 00:00:00"])
+    rows = csv_external_scan(spark, path, schemas.YELLOW.schema).collect()
+    assert len(rows) == 3
+    assert rows[0].total_amount == 8.8 and rows[2].vendorid == 2 and rows[2].total_amount is None
+
+
+def test_external_scan_fails_on_bad_value(spark, tmp_path):
+    from tripmart.sources.csv import csv_external_scan
+    path = _write(tmp_path / "bad.csv", [YELLOW_HEADER, YELLOW_LINE.replace(",7.5,", ",seven,")])
+    with pytest.raises(Exception):
+        csv_external_scan(spark, path, schemas.YELLOW.schema).collect()
+
+
+def test_strict_copy_rejects_extra_field_and_keeps_no_rows(spark, tmp_path):
+    from tripmart.plans.loading import strict_copy
+    spark.sql("DROP TABLE IF EXISTS strict_landing")
+    location = str(tmp_path / "landing")
+    good = _write(tmp_path / "good.csv", [YELLOW_HEADER, YELLOW_LINE, YELLOW_LINE])
+    assert strict_copy(spark, good, "strict_landing", location, "yellow").count() == 2
+    bad = _write(tmp_path / "bad.csv", [YELLOW_HEADER, YELLOW_LINE, YELLOW_LINE + ",extra"])
+    with pytest.raises(Exception):
+        strict_copy(spark, bad, "strict_landing", location, "yellow")
+    spark.catalog.refreshTable("strict_landing")
+    assert spark.table("strict_landing").count() == 0
+
+
+def test_seed_keeps_na_text(spark, tmp_path):
+    from tripmart.sources.csv import seed_load
+    path = _write(tmp_path / "zones.csv", ['"locationid","borough","zone","service_zone"',
+                                           '"264","Unknown","NV","N/A"', '"265","Unknown","NA","N/A"'])
+    rows = seed_load(spark, path, schemas.ddl_schema(schemas.ZONES_DDL)).collect()
+    assert [(r.locationid, r.zone, r.service_zone) for r in rows] == [(264, "NV", "N/A"), (265, "NA", "N/A")]

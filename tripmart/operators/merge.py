@@ -84,8 +84,10 @@ def rebalance_on(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
     Rebalancing (unlike a plain repartition) lets adaptive execution split a
     very large value, such as a busy day, into several evenly sized files.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.hint("rebalance", partitions, column)
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    if not str(setting).isdigit():
+        return df.hint("rebalance", column)
+    return df.hint("rebalance", int(setting), column)
 
 
 def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str = "filename") -> DataFrame:
