@@ -316,3 +316,14 @@ def test_seed_keeps_na_text(spark, tmp_path):
                                            '"264","Unknown","NV","N/A"', '"265","Unknown","NA","N/A"'])
     rows = seed_load(spark, path, schemas.ddl_schema(schemas.ZONES_DDL)).collect()
     assert [(r.locationid, r.zone, r.service_zone) for r in rows] == [(264, "NV", "N/A"), (265, "NA", "N/A")]
+
+
+def test_stage_fhv_fails_on_text_zone_even_without_ansi(spark):
+    fhv = spark.createDataFrame([("B00001", dt.datetime(2019, 5, 1), None, "1x", "2", None, None, "f")],
+                                schemas.FHV_DDL + ", source_file string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            staging.stage_fhv(fhv).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

@@ -18,12 +18,16 @@ def _col(c: str | Column) -> Column:
 
 
 def ts_literal(value: dt.datetime | dt.date | str) -> Column:
-    """A ``timestamp_ntz`` literal (wall-clock time, no zone)."""
+    """A ``timestamp_ntz`` literal (wall-clock time, no zone).
+
+    Built from text, so neither the driver's nor the session's time zone can
+    shift it.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     elif not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_literal(value: dt.date | str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import schemas
+from tripmart.functions.casts import strict_cast
 from tripmart.functions.codes import payment_description
 from tripmart.functions.keys import surrogate_key
 from tripmart.functions.time import in_period
@@ -52,11 +53,15 @@ def stage_taxi(raw: DataFrame, service: str) -> DataFrame:
 
     if service == "green":
         trip_type = F.col("trip_type").try_cast("bigint")
-        ehail_fee = F.col("ehail_fee").cast(MONEY)
+        ehail_fee = strict_cast("ehail_fee", MONEY, "ehail_fee")
     else:
         trip_type = F.lit(1).cast("bigint")
         ehail_fee = F.lit(0).cast(MONEY)
     payment = F.coalesce(F.col("payment_type").cast("bigint"), F.lit(0).cast("bigint"))
+
+    def money(c: str):
+        return strict_cast(c, MONEY, c).alias(c)
+
     return survivors.select(
         surrogate_key(["vendorid", pickup]).alias("tripid"),
         F.col("vendorid").cast("bigint").alias("vendorid"),
@@ -67,16 +72,16 @@ def stage_taxi(raw: DataFrame, service: str) -> DataFrame:
         F.col(dropoff).alias("dropoff_datetime"),
         F.col("store_and_fwd_flag"),
         F.col("passenger_count").cast("bigint").alias("passenger_count"),
-        F.col("trip_distance").cast(MONEY).alias("trip_distance"),
+        money("trip_distance"),
         trip_type.alias("trip_type"),
-        F.col("fare_amount").cast(MONEY).alias("fare_amount"),
-        F.col("extra").cast(MONEY).alias("extra"),
-        F.col("mta_tax").cast(MONEY).alias("mta_tax"),
-        F.col("tip_amount").cast(MONEY).alias("tip_amount"),
-        F.col("tolls_amount").cast(MONEY).alias("tolls_amount"),
+        money("fare_amount"),
+        money("extra"),
+        money("mta_tax"),
+        money("tip_amount"),
+        money("tolls_amount"),
         ehail_fee.alias("ehail_fee"),
-        F.col("improvement_surcharge").cast(MONEY).alias("improvement_surcharge"),
-        F.col("total_amount").cast(MONEY).alias("total_amount"),
+        money("improvement_surcharge"),
+        money("total_amount"),
         payment.alias("payment_type"),
         payment_description(payment).alias("payment_type_description"),
     )
@@ -109,12 +114,12 @@ def stage_fhv(raw: DataFrame, year: int = 2019) -> DataFrame:
     """FHV trips picked up in ``year``, zone IDs cast strictly to bigint, all rows kept.
 
     The year filter is a timestamp range, so it reaches the Parquet scan.
-    A zone ID that is not an integer makes the job fail (ANSI cast).
+    A zone ID that is not an integer makes the job fail.
     """
     return raw.filter(in_period("pickup_datetime", year)).select(
         "dispatching_base_num",
-        F.col("pulocationid").cast("bigint").alias("pickup_locationid"),
-        F.col("dolocationid").cast("bigint").alias("dropoff_locationid"),
+        strict_cast("pulocationid", "bigint", "pulocationid").alias("pickup_locationid"),
+        strict_cast("dolocationid", "bigint", "dolocationid").alias("dropoff_locationid"),
         "pickup_datetime",
         "dropoff_datetime",
         "sr_flag",

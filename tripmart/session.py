@@ -38,16 +38,6 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs depend on for correct results.
-
-    Only session-level SQL settings are touched; cluster sizing stays with the
-    caller.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors where jobs write tables and checkpoints.
 

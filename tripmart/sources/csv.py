@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.functions.casts import strict_cast
+
 # Text layout of times in the trip files: ``2019-01-01 00:05:00``.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -50,7 +52,7 @@ def csv_scan_inferred(spark: SparkSession, paths: str | list[str], sampling_rati
     for field in df.schema.fields:
         col = F.col(f"`{field.name}`")
         if narrow_longs and isinstance(field.dataType, T.LongType):
-            col = col.cast("int")
+            col = strict_cast(col, "int", field.name)
         elif isinstance(field.dataType, T.TimestampType):
             col = col.cast("timestamp_ntz")
         cols.append(col.alias(field.name))
@@ -74,9 +76,9 @@ def _strict(col, data_type: T.DataType):
         return col
     if isinstance(data_type, T.TimestampNTZType):
         parsed = F.to_timestamp_ntz(col, F.lit(TIME_FORMAT))
-        # to_timestamp_ntz fails on bad text under ANSI mode; keep nulls as null
-        return F.when(col.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(parsed)
-    return col.cast(data_type)
+        bad = col.isNotNull() & F.try_to_timestamp(col, F.lit(TIME_FORMAT)).isNull()
+        return F.when(bad, F.raise_error(F.concat(F.lit("cannot parse time: "), col))).otherwise(parsed)
+    return strict_cast(col, data_type.simpleString())
 
 
 def register_external_csv(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
