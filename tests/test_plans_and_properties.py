@@ -78,3 +78,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     many = revenue.monthly_zone_revenue(facts.fact_trips(staging.stage_green(green.repartition(13)),
                                                          staging.stage_yellow(yellow.repartition(7)), zones))
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_hex_key_loads_equal_hex_backfill(spark, sf_small):
+    loaded = loading.run_load_month_hex_key(spark, sf_small)
+    spark.sql("DROP TABLE IF EXISTS prop_green_hex")
+    loading.backfill(spark, read_trips(spark, sf_small, "green", declared=True), "prop_green_hex",
+                     new_location(spark, "prop_green_hex"), "green", kind="hex")
+    expected = loading.loaded_rows(spark, "prop_green_hex", "green", kind="hex")
+    assert dict(loaded.dtypes)["unique_row_id"] == "string"
+    assert loaded.count() == expected.count()
+    assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0

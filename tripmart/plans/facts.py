@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.joins import known_zone_route_join
 from tripmart.plans.staging import (STAGE_FHV_2019_SQL, STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_fhv,
                                     stage_green, stage_yellow)
-from tripmart.sources.tables import read_trips, read_zones, write_table
+from tripmart.sources.tables import publish_view, read_trips, read_zones, write_table
 
 
 def dim_zones(zones: DataFrame) -> DataFrame:
@@ -69,11 +69,11 @@ def build_dim_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fact_trips(spark: SparkSession, root: str, zones: DataFrame | None = None) -> DataFrame:
-    """Stage both taxi services and store the taxi fact table."""
-    zones = zones if zones is not None else read_zones(spark, root)
-    facts = fact_trips(stage_green(read_trips(spark, root, "green")),
-                       stage_yellow(read_trips(spark, root, "yellow")), zones)
-    return write_table(facts, spark, "fact_trips")
+    """Store the zone dimension, publish the staging views, then store the taxi fact table."""
+    zones = zones if zones is not None else build_dim_zones(spark, root)
+    green = publish_view(stage_green(read_trips(spark, root, "green")), "stage_green")
+    yellow = publish_view(stage_yellow(read_trips(spark, root, "yellow")), "stage_yellow")
+    return write_table(fact_trips(green, yellow, zones), spark, "fact_trips")
 
 
 def build_fact_fhv_trips(spark: SparkSession, root: str, year: int = 2019,

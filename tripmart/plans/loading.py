@@ -162,7 +162,7 @@ def loaded_rows(spark: SparkSession, table: str, service: str, kind: str = "bina
 def run_load_month(spark: SparkSession, root: str, files: list[str] | None = None,
                    table: str = "yellow_tripdata") -> DataFrame:
     """Load yellow monthly files one after another (default: every file, in name order)."""
-    raw = read_trips(spark, root, "yellow")
+    raw = read_trips(spark, root, "yellow", declared=True)
     files = files if files is not None else delivered_files(raw)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     location = new_location(spark, table)
@@ -174,7 +174,7 @@ def run_load_month(spark: SparkSession, root: str, files: list[str] | None = Non
 def run_load_month_hex_key(spark: SparkSession, root: str, files: list[str] | None = None,
                            table: str = "green_tripdata") -> DataFrame:
     """Load green monthly files through a landing table, keyed by the seven-field hex digest."""
-    raw = read_trips(spark, root, "green")
+    raw = read_trips(spark, root, "green", declared=True)
     files = files if files is not None else delivered_files(raw)
     landing = f"{table}_staging"
     for name in (table, landing):
@@ -189,7 +189,7 @@ def run_load_month_hex_key(spark: SparkSession, root: str, files: list[str] | No
 def run_backfill_months(spark: SparkSession, root: str, start: tuple[int, int] = (2019, 1),
                         end: tuple[int, int] = (2020, 12), table: str = "yellow_tripdata_backfill") -> DataFrame:
     """Backfill yellow files of a month range into an empty table in one run."""
-    raw = select_months(read_trips(spark, root, "yellow"), "yellow", month_range(start, end))
+    raw = select_months(read_trips(spark, root, "yellow", declared=True), "yellow", month_range(start, end))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     backfill(spark, raw, table, new_location(spark, table), "yellow")
     return loaded_rows(spark, table, "yellow")

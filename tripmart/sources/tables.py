@@ -22,9 +22,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_trips(spark: SparkSession, root: str, service: str) -> DataFrame:
-    """Raw trips of one service (``green``, ``yellow``, ``fhv``, ``fhvhv``)."""
-    return read_table(spark, root, schemas.service(service).table)
+def read_trips(spark: SparkSession, root: str, service: str, declared: bool = False) -> DataFrame:
+    """Raw trips of one service (``green``, ``yellow``, ``fhv``, ``fhvhv``).
+
+    With ``declared`` the rows are read with the service's declared layout
+    (plus ``source_file``) instead of the layout stored in the files.
+    """
+    svc = schemas.service(service)
+    if not declared:
+        return read_table(spark, root, svc.table)
+    schema = schemas.ddl_schema(svc.ddl + ", source_file string")
+    return spark.read.schema(schema).parquet(table_path(root, svc.table))
 
 
 def read_zones(spark: SparkSession, root: str) -> DataFrame:
