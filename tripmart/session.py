@@ -42,8 +42,10 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors where jobs write tables and checkpoints.
 
     This is the cluster's checkpoint folder (``spark.checkpoint.dir`` or one set
-    with ``setCheckpointDir``). Only when none is configured, as in a local test
-    session, a fresh local folder is created and registered.
+    with ``setCheckpointDir``). Only when none is configured in a local
+    session, as in tests, a fresh local folder is created and registered; on a
+    cluster a missing setting is an error, since executors cannot share a
+    machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,8 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share (for example on HDFS or "
+                           "object storage); tables written by the jobs are kept there")
     return sc.getCheckpointDir().rstrip("/")
 
 
