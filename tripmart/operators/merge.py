@@ -59,15 +59,18 @@ def stored_keys(spark: SparkSession, table: str, key: str, day: str | None, days
 
 
 def insert_new_rows(spark: SparkSession, batch: DataFrame, table: str, key: str = "unique_row_id",
-                    day: str | None = "pickup_date", days_source: DataFrame | None = None) -> None:
+                    day: str | None = "pickup_date", days_source: DataFrame | None = None,
+                    days: list | None = None) -> None:
     """Append the rows of ``batch`` whose ``key`` the table does not hold yet.
 
     ``batch`` must have the table's columns. ``days_source`` may give the days
     more cheaply than ``batch`` (any frame with the ``day`` column covering the
-    batch's days). Rows are written with one rebalance on the day column so
-    each day partition gets few, evenly sized files.
+    batch's days), or ``days`` may list them outright. Rows are written with
+    one rebalance on the day column so each day partition gets few, evenly
+    sized files.
     """
-    days = batch_days(days_source if days_source is not None else batch, day) if day else None
+    if day and days is None:
+        days = batch_days(days_source if days_source is not None else batch, day)
     existing = stored_keys(spark, table, key, day, days)
     new = batch.join(existing, key, "left_anti")
     columns = spark.table(table).columns

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.operators.merge import batch_days, rebalance_on
-from tripmart.plans.loading import delivered_files
+from tripmart.plans.loading import days_by_file
 from tripmart.plans.revenue import daily_trip_summary
 from tripmart.session import new_location
 from tripmart.sources.tables import read_trips, write_table
@@ -58,9 +58,10 @@ class DailySummary:
     def __init__(self, spark: SparkSession, source: str, summary: str, pickup: str, day: str = "pickup_date"):
         self.spark, self.source, self.summary, self.pickup, self.day = spark, source, summary, pickup, day
 
-    def append(self, rows: DataFrame) -> list:
-        """Append trips to the source table; returns the days they touch."""
-        days = batch_days(rows.select(F.to_date(self.pickup).alias(self.day)), self.day)
+    def append(self, rows: DataFrame, days: list | None = None) -> list | None:
+        """Append trips to the source table; returns the days they touch (given or computed)."""
+        if days is None:
+            days = batch_days(rows.select(F.to_date(self.pickup).alias(self.day)), self.day)
         out = rows.withColumn(self.day, F.to_date(self.pickup)).select(*self.spark.table(self.source).columns)
         rebalance_on(self.spark, out, self.day).write.insertInto(self.source)
         return days
@@ -127,8 +128,9 @@ def run_materialized_daily_summary(spark: SparkSession, root: str, source: str =
               f"LOCATION '{new_location(spark, source)}'")
     view = DailySummary(spark, source, summary, schemas.YELLOW.pickup)
     result = None
-    for name in delivered_files(raw):
-        touched = view.append(raw.filter(F.col("source_file") == name))
+    touched_by_file = days_by_file(raw, "yellow")
+    for name in sorted(touched_by_file):
+        touched = view.append(raw.filter(F.col("source_file") == name), touched_by_file[name])
         result = view.refresh(touched)
     return result if result is not None else view.rebuild()
 

@@ -97,16 +97,20 @@ def create_target(spark: SparkSession, table: str, location: str, service: str,
 
 
 def load_month(spark: SparkSession, raw_month: DataFrame, table: str, location: str, service: str,
-               kind: str = "binary") -> None:
-    """Insert-only merge of one month's rows into ``table``."""
+               kind: str = "binary", days: list | None = None) -> None:
+    """Insert-only merge of one month's rows into ``table``.
+
+    ``days`` may give the pickup days the month's rows touch, when known.
+    """
     create_target(spark, table, location, service, kind)
     svc = schemas.service(service)
-    days = raw_month.select(F.to_date(svc.pickup).alias(DAY))
-    insert_new_rows(spark, stamp(raw_month, service, kind), table, days_source=days)
+    days_source = raw_month.select(F.to_date(svc.pickup).alias(DAY))
+    insert_new_rows(spark, stamp(raw_month, service, kind), table, days_source=days_source, days=days)
 
 
 def load_month_via_landing(spark: SparkSession, raw_month: DataFrame, landing: str, landing_location: str,
-                           table: str, location: str, service: str, kind: str = "hex") -> None:
+                           table: str, location: str, service: str, kind: str = "hex",
+                           days: list | None = None) -> None:
     """Truncate and refill a landing table with one file, then merge it into ``table``."""
     stamped = stamp(raw_month, service, kind)
     ensure_table(spark, landing, stamped.schema, landing_location)
@@ -114,7 +118,7 @@ def load_month_via_landing(spark: SparkSession, raw_month: DataFrame, landing: s
     stamped.write.insertInto(landing)
     create_target(spark, table, location, service, kind)
     landed = spark.table(landing)
-    insert_new_rows(spark, landed, table, days_source=landed.select(DAY))
+    insert_new_rows(spark, landed, table, days_source=landed.select(DAY), days=days)
 
 
 def backfill(spark: SparkSession, raw: DataFrame, table: str, location: str, service: str,
@@ -151,6 +155,19 @@ def delivered_files(raw: DataFrame) -> list[str]:
     return sorted(r[0] for r in raw.select("source_file").distinct().collect())
 
 
+def days_by_file(raw: DataFrame, service: str) -> dict[str, list]:
+    """Pickup days each delivered file touches, from one aggregate over all files.
+
+    The result is metadata bounded by files times calendar days, so it is
+    fetched to the driver once instead of once per file.
+    """
+    svc = schemas.service(service)
+    rows = (raw.groupBy("source_file").agg(F.collect_set(F.to_date(svc.pickup)).alias("days"),
+                                           F.max(F.col(svc.pickup).isNull()).alias("null_day"))
+            .collect())
+    return {r.source_file: list(r.days) + ([None] if r.null_day else []) for r in rows}
+
+
 def loaded_rows(spark: SparkSession, table: str, service: str, kind: str = "binary") -> DataFrame:
     """The accumulated table as stored, without the partition day."""
     spark.catalog.refreshTable(table)
@@ -163,11 +180,13 @@ def run_load_month(spark: SparkSession, root: str, files: list[str] | None = Non
                    table: str = "yellow_tripdata") -> DataFrame:
     """Load yellow monthly files one after another (default: every file, in name order)."""
     raw = read_trips(spark, root, "yellow", declared=True)
-    files = files if files is not None else delivered_files(raw)
+    touched = days_by_file(raw, "yellow")
+    files = files if files is not None else sorted(touched)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     location = new_location(spark, table)
     for name in files:
-        load_month(spark, raw.filter(F.col("source_file") == name), table, location, "yellow")
+        load_month(spark, raw.filter(F.col("source_file") == name), table, location, "yellow",
+                   days=touched.get(name, []))
     return loaded_rows(spark, table, "yellow")
 
 
@@ -175,14 +194,15 @@ def run_load_month_hex_key(spark: SparkSession, root: str, files: list[str] | No
                            table: str = "green_tripdata") -> DataFrame:
     """Load green monthly files through a landing table, keyed by the seven-field hex digest."""
     raw = read_trips(spark, root, "green", declared=True)
-    files = files if files is not None else delivered_files(raw)
+    touched = days_by_file(raw, "green")
+    files = files if files is not None else sorted(touched)
     landing = f"{table}_staging"
     for name in (table, landing):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     location, landing_location = new_location(spark, table), new_location(spark, landing)
     for name in files:
         load_month_via_landing(spark, raw.filter(F.col("source_file") == name), landing, landing_location,
-                               table, location, "green", kind="hex")
+                               table, location, "green", kind="hex", days=touched.get(name, []))
     return loaded_rows(spark, table, "green", kind="hex")
 
 
