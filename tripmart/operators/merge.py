@@ -20,9 +20,17 @@ MAX_PRUNING_DAYS = 20_000
 
 
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
-                 partition_by: list[str] | None = None, comment: str | None = None) -> None:
-    """Create a Parquet table at ``location`` if it does not exist yet."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+                 partition_by: list[str] | None = None, comment: str | None = None,
+                 column_comments: dict[str, str] | None = None) -> None:
+    """Create a Parquet table at ``location`` if it does not exist yet, with optional descriptions."""
+    column_comments = column_comments or {}
+
+    def column(f: T.StructField) -> str:
+        text = column_comments.get(f.name)
+        note = " COMMENT '" + text.replace("'", "\\'") + "'" if text else ""
+        return f"`{f.name}` {f.dataType.simpleString()}{note}"
+
+    cols = ", ".join(column(f) for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     note = f" COMMENT '{comment}'" if comment else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts}"

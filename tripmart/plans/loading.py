@@ -90,10 +90,19 @@ def target_schema(service: str, kind: str = "binary") -> T.StructType:
     return T.StructType(fields)
 
 
+# Descriptions of the columns the loads add to the raw layout.
+LOAD_COLUMN_COMMENTS = {
+    "unique_row_id": "MD5 of the trip key fields; a row whose key is stored already is not inserted again",
+    "filename": "monthly file the row was first loaded from, without .gz",
+    DAY: "calendar day of the pickup time; partition column",
+}
+
+
 def create_target(spark: SparkSession, table: str, location: str, service: str, kind: str = "binary") -> None:
     """Create the accumulated table, partitioned by pickup day, if absent."""
     ensure_table(spark, table, target_schema(service, kind), location, [DAY],
-                 comment=f"accumulated {service} trips, one row per loaded file row")
+                 comment=f"accumulated {service} trips, one row per loaded file row",
+                 column_comments=LOAD_COLUMN_COMMENTS)
 
 
 def load_month(spark: SparkSession, raw_month: DataFrame, table: str, location: str, service: str,
