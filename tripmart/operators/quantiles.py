@@ -19,7 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
+# Sketch accuracy: the returned value's rank is within n / accuracy of the
+# target rank (0.1% of n), which keeps one sketch per group small even when
+# there are millions of groups (routes times months).
+DEFAULT_ACCURACY = 1_000
 
 
 def _levels(levels) -> list[tuple[int, int]]:
