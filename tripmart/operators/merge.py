@@ -86,7 +86,6 @@ def insert_new_rows(spark: SparkSession, batch: DataFrame, table: str, key: str
     if day:
         out = rebalance_on(spark, out, day)
     out.write.insertInto(table)
-    spark.catalog.refreshTable(table)
 
 
 def rebalance_on(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
