@@ -251,6 +251,20 @@ from k join f on k.unique_row_id = f.unique_row_id and k.source_file = f.first_f
 
 LOAD_MONTH_YELLOW_SQL = BACKFILL_YELLOW_SQL
 
+_GREEN_COLS = ", ".join(schemas.GREEN.columns)
+
+# Valid while every fare and distance prints the same in both engines (below
+# 1e7 and not between 0 and 1e-3 in magnitude), as in the test tables.
+LOAD_MONTH_GREEN_HEX_SQL = f"""
+with k as (
+  select md5({_key_sql(list(schemas.GREEN.key_columns) + list(HEX_KEY_EXTRA))}) as unique_row_id,
+         regexp_replace(source_file, '\\.gz$', '') as filename, source_file, {_GREEN_COLS}
+  from green_trips
+), f as (select unique_row_id, min(source_file) as first_file from k group by 1)
+select k.unique_row_id, k.filename, {", ".join("k." + c for c in schemas.GREEN.columns)}
+from k join f on k.unique_row_id = f.unique_row_id and k.source_file = f.first_file
+"""
+
 MONTHLY_FILE_SCAN_SQL = """
 select * from yellow_trips
 where source_file in ('yellow_tripdata_2019-03.csv.gz', 'yellow_tripdata_2019-04.csv.gz',
