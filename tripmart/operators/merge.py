@@ -63,7 +63,9 @@ def stored_keys(spark: SparkSession, table: str, key: str, day: str | None, days
         if any(d is None for d in days):
             cond = cond | F.col(day).isNull()
         stored = stored.filter(cond)
-    return stored.select(key)
+    # one row per stored key: a key stored many times (repeats inside a file)
+    # collapses map-side instead of skewing the anti-join
+    return stored.select(key).distinct()
 
 
 def insert_new_rows(spark: SparkSession, batch: DataFrame, table: str, key: str = "unique_row_id",
