@@ -60,14 +60,17 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hourly_trip_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and mean total per service, pickup weekday and hour."""
     return hourly_trip_profile(_facts(spark, root))
 
 
 def run_tip_share_by_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Tip percent of fares per service, pickup month and payment label."""
     return tip_share_by_payment(_facts(spark, root))
 
 
 def run_hvfhv_operator_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
+    """High-volume trips per licence, pickup month and pickup borough."""
     return operator_monthly_trips(read_trips(spark, root, "fhvhv"), read_zones(spark, root))
 
 

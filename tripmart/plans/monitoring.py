@@ -62,6 +62,7 @@ def run_file_timeliness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fhv_base_monthly_trips(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
+    """FHV trips of one year (default 2019) per base and pickup month."""
     return base_monthly_trips(read_trips(spark, root, "fhv"), year)
 
 

@@ -121,20 +121,24 @@ def _dim_fhv_month(spark: SparkSession, root: str, year: int, month: int) -> Dat
 
 
 def run_monthly_fare_percentiles(spark: SparkSession, root: str, year: int = 2020, month: int = 4) -> DataFrame:
+    """Approximate fare p90/p95/p97 per service for one month (default 2020-04), as text."""
     return monthly_fare_percentiles(_facts(spark, root), year, month)
 
 
 def run_monthly_fare_percentiles_exact(spark: SparkSession, root: str, year: int = 2020,
                                        month: int = 4) -> DataFrame:
+    """Exact discrete fare quantiles per service for one month (default 2020-04)."""
     return monthly_fare_percentiles(_facts(spark, root), year, month, exact=True, formatted=False)
 
 
 def run_continuous_fare_percentiles(spark: SparkSession, root: str, year: int = 2020,
                                     month: int = 4) -> DataFrame:
+    """Interpolated fare p90/p95/p97 per service for one month (default 2020-04)."""
     return continuous_fare_percentiles(_facts(spark, root), year, month)
 
 
 def run_valid_fare_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate fare percentiles per taxi type and month over valid cash trips."""
     return valid_fare_percentiles(stage_green(read_trips(spark, root, "green")),
                                   stage_yellow(read_trips(spark, root, "yellow")))
 
@@ -146,6 +150,7 @@ def run_route_travel_time_p90(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_route_travel_time_p90_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Exact discrete p90 trip duration per month and zone pair of 2019 FHV trips."""
     dim = dim_fhv_trips(fact_fhv_trips(stage_fhv(read_trips(spark, root, "fhv")), read_zones(spark, root)))
     return route_travel_time_p90(dim, exact=True)
 

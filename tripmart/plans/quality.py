@@ -185,27 +185,33 @@ def _staged(spark: SparkSession, root: str):
 
 
 def run_check_unique_tripid(spark: SparkSession, root: str) -> DataFrame:
+    """Trip IDs occurring more than once per staged model."""
     return unique_tripid_failures(*_staged(spark, root))
 
 
 def run_check_not_null_tripid(spark: SparkSession, root: str) -> DataFrame:
+    """Null trip IDs per staged model."""
     return null_tripid_counts(*_staged(spark, root))
 
 
 def run_check_zone_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Staged zone IDs missing from the zone lookup, with counts."""
     return zone_relationship_failures(*_staged(spark, root), read_zones(spark, root))
 
 
 def run_check_payment_type_values(spark: SparkSession, root: str) -> DataFrame:
+    """Staged payment codes outside 1 to 6, with counts."""
     return payment_type_failures(*_staged(spark, root))
 
 
 def run_check_revenue_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly zone revenue rows with a null total."""
     green, yellow = _staged(spark, root)
     return revenue_null_count(monthly_zone_revenue(fact_trips(green, yellow, read_zones(spark, root))))
 
 
 def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One status row per data test of the model build."""
     green, yellow = _staged(spark, root)
     zones = read_zones(spark, root)
     revenue = monthly_zone_revenue(fact_trips(green, yellow, zones))
@@ -214,6 +220,7 @@ def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_load_audit(spark: SparkSession, root: str, service: str = "green",
                    start: tuple[int, int] = (2019, 1), end: tuple[int, int] = (2020, 12)) -> DataFrame:
+    """Rows per monthly file against the expected months; absent files flagged."""
     return load_audit(spark, read_trips(spark, root, service), expected_monthly_files(service, start, end))
 
 

@@ -180,22 +180,27 @@ def run_monthly_location_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Positive trip totals per taxi type, pickup year and quarter."""
     return quarterly_revenue(*_staged(spark, root))
 
 
 def run_best_worst_quarter(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
+    """Best and worst quarter of one year (default 2020) per taxi type."""
     return best_worst_quarter(quarterly_revenue(*_staged(spark, root)), year)
 
 
 def run_quarterly_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly revenue against the same quarter one year earlier."""
     return quarterly_yoy_growth(quarterly_revenue(*_staged(spark, root)))
 
 
 def run_daily_trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue per pickup day over raw yellow trips."""
     return daily_trip_summary(read_trips(spark, root, "yellow"))
 
 
 def run_payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per service and payment type over staged green and yellow trips."""
     return payment_type_mix(*_staged(spark, root))
 
 
@@ -209,6 +214,7 @@ def run_service_trip_counts(spark: SparkSession, root: str, year: int = 2019, mo
 
 def run_recent_trips(spark: SparkSession, root: str, days_back: int = 30,
                      as_of: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+    """Fact rows picked up in the last ``days_back`` days before ``as_of`` (default 2020-12-31)."""
     zones = read_zones(spark, root)
     return recent_trips(fact_trips(*_staged(spark, root), zones), days_back, as_of)
 

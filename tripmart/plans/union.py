@@ -37,4 +37,5 @@ def union_common_columns(green: DataFrame, yellow: DataFrame, column: str = "ser
 
 
 def run_union_common_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Raw green and yellow trips aligned on their shared columns and stacked."""
     return union_common_columns(read_trips(spark, root, "green"), read_trips(spark, root, "yellow"))
