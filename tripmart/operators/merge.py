@@ -38,7 +38,13 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location:
 
 
 def truncate(spark: SparkSession, name: str) -> None:
-    """Empty a table (external tables included) by overwriting it with no rows."""
+    """Empty an unpartitioned table (external ones included) by overwriting it with no rows.
+
+    Partitioned tables are refused: under dynamic partition overwrite an empty
+    overwrite would leave every partition in place.
+    """
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise ValueError(f"{name} is partitioned; truncate drops only unpartitioned landing tables")
     table = spark.table(name)
     spark.createDataFrame([], table.schema).write.insertInto(name, overwrite=True)
 
