@@ -49,14 +49,21 @@ def read_days(table: DataFrame, day: str, first, last) -> DataFrame:
 class DailySummary:
     """A stored per-day trip summary over an append-only trip table.
 
-    The trip table is partitioned by pickup day. After rows are appended,
-    ``refresh`` recomputes only the days those rows touch (reading only their
-    partitions) and rewrites the small summary as a new version next to the
-    previous one, then points the table at it.
+    The trip table is partitioned by pickup day; the summary table by month
+    (``trip_month``, the first day of the month). After rows are appended,
+    ``refresh`` recomputes only the days they touch, reading only those source
+    partitions, merges them with the stored days of the same months, and
+    overwrites just those month partitions (dynamic partition overwrite).
     """
 
-    def __init__(self, spark: SparkSession, source: str, summary: str, pickup: str, day: str = "pickup_date"):
+    COLUMNS = ["trip_date", "total_trips", "total_revenue"]
+
+    def __init__(self, spark: SparkSession, source: str, summary: str, pickup: str, location: str,
+                 day: str = "pickup_date"):
         self.spark, self.source, self.summary, self.pickup, self.day = spark, source, summary, pickup, day
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {summary} (trip_date date, total_trips bigint, "
+                  f"total_revenue double, trip_month date) USING parquet PARTITIONED BY (trip_month) "
+                  f"LOCATION '{location}'")
 
     def append(self, rows: DataFrame, days: list | None = None) -> list | None:
         """Append trips to the source table; returns the days they touch (given or computed)."""
@@ -69,38 +76,43 @@ class DailySummary:
     def _compute(self, days: list | None) -> DataFrame:
         src = self.spark.table(self.source)
         if days is not None:
-            present = [d for d in days if d is not None]
-            cond = F.col(self.day).isin(*present) if present else F.lit(False)
-            if any(d is None for d in days):
-                cond = cond | F.col(self.day).isNull()
-            src = src.filter(cond)
+            src = src.filter(_in_days(F.col(self.day), days))
         return daily_trip_summary(src, self.pickup)
 
+    def _write(self, rows: DataFrame, mode: str) -> DataFrame:
+        out = rows.select(*self.COLUMNS, F.trunc("trip_date", "month").alias("trip_month"))
+        # Spark stages the new files and swaps the partitions at commit, so the
+        # job may read the partitions it overwrites
+        (out.repartition("trip_month").write.option("partitionOverwriteMode", mode)
+         .insertInto(self.summary, overwrite=True))
+        return self.read()
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.summary).select(*self.COLUMNS)
+
     def rebuild(self) -> DataFrame:
-        """Recompute the whole summary from the source table."""
-        return self._publish(self._compute(None))
+        """Recompute the whole summary from the source table, replacing every month."""
+        return self._write(self._compute(None), "static")
 
     def refresh(self, days: list | None) -> DataFrame:
-        """Recompute the touched days and keep every other stored day as it is."""
+        """Recompute the touched days; other stored days of their months are kept as they are."""
         if days is None:
             return self.rebuild()
-        fresh = self._compute(days)
-        kept = self.spark.table(self.summary).join(fresh.select("trip_date"), ["trip_date"], "left_anti") \
-            if self.spark.catalog.tableExists(self.summary) else None
+        months = sorted({d.replace(day=1) for d in days if d is not None})
         null_day = any(d is None for d in days)
-        if kept is not None and null_day:
-            kept = kept.filter(F.col("trip_date").isNotNull())
-        return self._publish(fresh if kept is None else kept.unionByName(fresh))
+        stored = self.spark.table(self.summary).filter(_in_days(F.col("trip_month"), months + [None] * null_day))
+        untouched = ~F.coalesce(_in_days(F.col("trip_date"), days), F.lit(False))
+        merged = stored.filter(untouched).select(*self.COLUMNS).unionByName(self._compute(days))
+        return self._write(merged, "dynamic")
+
 
-    def _publish(self, df: DataFrame) -> DataFrame:
-        location = new_location(self.spark, self.summary)
-        df.repartition(1).write.parquet(location)
-        if self.spark.catalog.tableExists(self.summary):
-            self.spark.sql(f"ALTER TABLE {self.summary} SET LOCATION '{location}'")
-            self.spark.catalog.refreshTable(self.summary)
-        else:
-            self.spark.catalog.createTable(self.summary, path=location, source="parquet")
-        return self.spark.table(self.summary)
+def _in_days(col, days: list):
+    """``col`` is one of ``days``; a None in ``days`` matches a null ``col``."""
+    present = [d for d in days if d is not None]
+    cond = col.isin(*present) if present else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | col.isNull()
+    return cond
 
 
 # ---- jobs over a data folder -------------------------------------------------
@@ -126,7 +138,7 @@ def run_materialized_daily_summary(spark: SparkSession, root: str, source: str =
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema.fields)
     spark.sql(f"CREATE TABLE {source} ({cols}, pickup_date date) USING parquet PARTITIONED BY (pickup_date) "
               f"LOCATION '{new_location(spark, source)}'")
-    view = DailySummary(spark, source, summary, schemas.YELLOW.pickup)
+    view = DailySummary(spark, source, summary, schemas.YELLOW.pickup, new_location(spark, summary))
     result = None
     touched_by_file = days_by_file(raw, "yellow")
     for name in sorted(touched_by_file):
