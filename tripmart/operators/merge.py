@@ -6,6 +6,10 @@ of the days it contains: the merge reads just those partitions (partition
 pruning), anti-joins the batch against their keys and appends what is new.
 Rows repeated inside the batch all go in; a key already stored is skipped; a
 replayed batch adds nothing.
+
+Plain Parquet appends are not transactional, so one writer per table runs at a
+time. If a job dies while committing, part of a batch may be stored; running
+the same batch again adds exactly the missing keys.
 """
 
 from __future__ import annotations
