@@ -54,3 +54,22 @@ def test_monthly_fare_rank_error(spark, sf_mid):
     for r in rows:
         groups.setdefault(r.service_type, []).append(r.fare_amount)
     _check(groups, approx)
+
+
+def test_valid_fare_rank_error(spark, sf_mid):
+    green = staging.stage_green(read_trips(spark, sf_mid, "green"))
+    yellow = staging.stage_yellow(read_trips(spark, sf_mid, "yellow"))
+    out = percentiles.valid_fare_percentiles(green, yellow, formatted=False)
+    approx = {(r.taxi_type, r.year, r.month): r.fare_p90 for r in out.collect()}
+    rows = []
+    for label, df in (("Green Taxi", green), ("Yellow Taxi", yellow)):
+        rows += [((label, r.y, r.m), r.fare_amount) for r in
+                 df.filter((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0)
+                           & F.col("payment_type_description").isin("Cash", "Credit Card"))
+                 .select(F.year("pickup_datetime").alias("y"), F.month("pickup_datetime").alias("m"),
+                         "fare_amount").collect()]
+    groups = {}
+    for key, fare in rows:
+        groups.setdefault(key, []).append(fare)
+    assert set(groups) == set(approx)
+    _check(groups, approx)
