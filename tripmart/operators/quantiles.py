@@ -8,8 +8,9 @@ discrete quantile at that level is the smallest value v with at least
   map-side, so a large group never travels whole to one task. Its rank error is
   at most ``n / accuracy``.
 * ``discrete_quantiles`` is exact. It counts rows per (group, value) with a
-  map-side combined aggregate, then takes running counts over each group's
-  distinct values, so memory grows with the number of distinct values, not rows.
+  map-side combined aggregate, then computes each group's running counts as a
+  distributed prefix sum over range-partitioned slices, so no task ever holds a
+  whole group.
 * ``continuous_percentiles`` interpolates linearly between neighbours at
   position ``p * (n - 1)`` (Spark's ``percentile``).
 """
@@ -45,27 +46,70 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[st
     return grouped.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
+def _same_keys(left: str, right: str, keys: list[str]):
+    """Null-safe equality of ``keys`` between two aliased frames."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return cond
+
+
 def discrete_quantiles(df: DataFrame, keys: list[str], value: str,
                        levels: dict[str, tuple[int, int]]) -> DataFrame:
     """Exact discrete quantiles per group; null for a group without values.
 
-    Groups whose values are all null still appear, with null results.
+    The running count of each group's sorted values is a distributed prefix
+    sum, so no group has to fit in one task, however many rows or distinct
+    values it holds:
+
+    1. rows are counted per (group, value), combined map-side;
+    2. the counted values are range-partitioned on (group, value), which
+       splits a large group into consecutive slices across tasks;
+    3. each task takes running counts within its slices, and a small table of
+       slice totals gives each slice its offset (the rows of the same group in
+       earlier slices) and the group's n;
+    4. the first value whose offset plus running count reaches
+       ``ceil(k * n / d)`` is picked with a map-side combined ``min``.
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
-    counted = F.when(F.col(value).isNotNull(), F.col("_rows")).otherwise(F.lit(0))
-    running = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    cum = counts.select(*keys, value,
-                        F.sum(counted).over(running).alias("_cum"),
-                        F.sum(counted).over(whole).alias("_n"))
+    spark = df.sparkSession
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    slices = int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
+
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = (counts.repartitionByRange(slices, *[F.col(k).asc_nulls_first() for k in keys],
+                                        F.col(value).asc_nulls_last())
+              .withColumn("_slice", F.spark_partition_id()))
+    counted = F.when(F.col(value).isNotNull(), F.col("_c")).otherwise(F.lit(0))
+    in_slice = Window.partitionBy("_slice", *keys)
+    running = in_slice.orderBy(F.col(value).asc_nulls_last()).rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    local = ranged.select(*keys, value, "_slice", F.sum(counted).over(running).alias("_local"),
+                          F.sum(counted).over(in_slice).alias("_slice_rows"))
+    # Slice numbers belong to one computation of the range partitioning, and
+    # three steps below read these rows: save them once to the checkpoint
+    # folder, which also runs the input plan only once.
+    local = local.checkpoint(eager=True)
+    groups = local.select(*keys).distinct()
+
+    totals = local.groupBy("_slice", *keys).agg(F.max("_slice_rows").alias("_slice_rows"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *keys,
+                            F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)).alias("_offset"),
+                            F.sum("_slice_rows").over(Window.partitionBy(*keys)).alias("_n"))
+
+    placed = (local.filter(F.col(value).isNotNull()).alias("l")
+              .join(offsets.alias("o"), (F.col("l._slice") == F.col("o._slice")) & _same_keys("l", "o", keys))
+              .select(*[F.col(f"l.{k}").alias(k) for k in keys], F.col(f"l.{value}").alias(value),
+                      (F.col("o._offset") + F.col("l._local")).alias("_cum"), F.col("o._n").alias("_n")))
     aggs = []
     for name, (k, d) in zip(levels, _levels(levels.values())):
-        # ceil(k * n / d) in exact integer arithmetic
         target = F.expr(f"(_n * {k} + {d - 1}) div {d}")
-        hit = F.col(value).isNotNull() & (F.col("_n") > 0) & (F.col("_cum") >= target)
-        aggs.append(F.min(F.when(hit, F.col(value))).alias(name))
-    return cum.groupBy(*keys).agg(*aggs)
+        aggs.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
+    picked = placed.groupBy(*keys).agg(*aggs)
+
+    # groups whose values are all null pick no value; they get null results
+    return (groups.alias("g").join(picked.alias("p"), _same_keys("g", "p", keys), "left")
+            .select(*[F.col(f"g.{k}").alias(k) for k in keys], *[F.col(f"p.{name}").alias(name) for name in levels]))
 
 
 def continuous_percentiles(df: DataFrame, keys: list[str], value: str,
