@@ -24,11 +24,16 @@ from tripmart.sources.csv import TIME_FORMAT
 
 
 def file_stream(spark: SparkSession, source_dir: str, service: str, max_files_per_batch: int | None = None,
-                pattern: str | None = None) -> DataFrame:
-    """Stream of rows from CSV files landing in ``source_dir``, with ``source_file``."""
+                pattern: str | None = None, mode: str = "FAILFAST") -> DataFrame:
+    """Stream of rows from CSV files landing in ``source_dir``, with ``source_file``.
+
+    ``FAILFAST`` (default) stops the stream on a malformed line, so a bad file
+    is fixed and replayed rather than loaded in part; ``PERMISSIVE`` loads
+    what parses and leaves the rest null.
+    """
     svc = schemas.service(service)
     reader = (spark.readStream.schema(svc.schema).option("header", True)
-              .option("timestampNTZFormat", TIME_FORMAT).option("mode", "FAILFAST"))
+              .option("timestampNTZFormat", TIME_FORMAT).option("mode", mode))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if pattern:
@@ -50,14 +55,15 @@ def merge_batch(spark: SparkSession, table: str, service: str, kind: str = "bina
 
 
 def incremental_file_load(spark: SparkSession, source_dir: str, service: str, table: str, location: str,
-                          checkpoint: str, max_files_per_batch: int | None = None, kind: str = "binary"):
+                          checkpoint: str, max_files_per_batch: int | None = None, kind: str = "binary",
+                          mode: str = "FAILFAST"):
     """Load every file not yet seen, then stop (``availableNow``); returns the finished query.
 
     Run it on a schedule or after files land; each run resumes from the
     checkpoint.
     """
     create_target(spark, table, location, service, kind)
-    query = (file_stream(spark, source_dir, service, max_files_per_batch)
+    query = (file_stream(spark, source_dir, service, max_files_per_batch, mode=mode)
              .writeStream.foreachBatch(merge_batch(spark, table, service, kind))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
