@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.session import shared_dir
+
 # Sketch accuracy: the returned value's rank is within n / accuracy of the
 # target rank (0.1% of n), which keeps one sketch per group small even when
 # there are millions of groups (routes times months).
@@ -88,6 +90,7 @@ def discrete_quantiles(df: DataFrame, keys: list[str], value: str,
     # Slice numbers belong to one computation of the range partitioning, and
     # three steps below read these rows: save them once to the checkpoint
     # folder, which also runs the input plan only once.
+    shared_dir(spark)
     local = local.checkpoint(eager=True)
     groups = local.select(*keys).distinct()
 
