@@ -327,3 +327,10 @@ def test_stage_fhv_fails_on_text_zone_even_without_ansi(spark):
             staging.stage_fhv(fhv).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_command_line_lists_every_job():
+    from tripmart.__main__ import jobs
+    names = jobs()
+    assert {"monthly_zone_revenue", "model_build", "load_month", "backfill_months"} <= set(names)
+    assert all(fn.__doc__ for fn in names.values())
