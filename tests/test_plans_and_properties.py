@@ -89,3 +89,17 @@ def test_hex_key_loads_equal_hex_backfill(spark, sf_small):
     assert dict(loaded.dtypes)["unique_row_id"] == "string"
     assert loaded.count() == expected.count()
     assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
+
+
+def test_reload_after_the_catalog_forgets_the_table_adds_nothing(spark, sf_small):
+    # a later process starts with an empty catalog but the same table folder
+    raw = read_trips(spark, sf_small, "yellow", declared=True)
+    first = loading.delivered_files(raw)[0]
+    month = raw.filter(F.col("source_file") == first)
+    spark.sql("DROP TABLE IF EXISTS prop_reload")
+    location = new_location(spark, "prop_reload")
+    loading.load_month(spark, month, "prop_reload", location, "yellow")
+    stored = loading.loaded_rows(spark, "prop_reload", "yellow").count()
+    spark.sql("DROP TABLE prop_reload")
+    loading.load_month(spark, month, "prop_reload", location, "yellow")
+    assert loading.loaded_rows(spark, "prop_reload", "yellow").count() == stored

@@ -26,7 +26,14 @@ MAX_PRUNING_DAYS = 20_000
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
                  partition_by: list[str] | None = None, comment: str | None = None,
                  column_comments: dict[str, str] | None = None) -> None:
-    """Create a Parquet table at ``location`` if it does not exist yet, with optional descriptions."""
+    """Create a Parquet table at ``location`` if it does not exist yet, with optional descriptions.
+
+    When the table is new to the catalog but its folder already holds
+    partitions (written by an earlier process), those partitions are
+    registered, so the data stored there is seen.
+    """
+    if spark.catalog.tableExists(name):
+        return
     column_comments = column_comments or {}
 
     def column(f: T.StructField) -> str:
@@ -39,6 +46,12 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location:
     note = f" COMMENT '{comment}'" if comment else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts}"
               f" LOCATION '{location}'{note}")
+    if partition_by:
+        try:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+        except Exception as exc:  # a new, still empty location has nothing to register
+            if "does not exist" not in str(exc):
+                raise
 
 
 def truncate(spark: SparkSession, name: str) -> None:

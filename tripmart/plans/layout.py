@@ -6,9 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart import schemas
-from tripmart.operators.merge import batch_days, rebalance_on
+from tripmart.operators.merge import batch_days, ensure_table, rebalance_on
 from tripmart.plans.loading import days_by_file
 from tripmart.plans.revenue import daily_trip_summary
 from tripmart.session import new_location
@@ -61,9 +62,10 @@ class DailySummary:
     def __init__(self, spark: SparkSession, source: str, summary: str, pickup: str, location: str,
                  day: str = "pickup_date"):
         self.spark, self.source, self.summary, self.pickup, self.day = spark, source, summary, pickup, day
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {summary} (trip_date date, total_trips bigint, "
-                  f"total_revenue double, trip_month date) USING parquet PARTITIONED BY (trip_month) "
-                  f"LOCATION '{location}'")
+        schema = T.StructType([T.StructField("trip_date", T.DateType()), T.StructField("total_trips", T.LongType()),
+                               T.StructField("total_revenue", T.DoubleType()),
+                               T.StructField("trip_month", T.DateType())])
+        ensure_table(spark, summary, schema, location, ["trip_month"])
 
     def append(self, rows: DataFrame, days: list | None = None) -> list | None:
         """Append trips to the source table; returns the days they touch (given or computed)."""
