@@ -80,6 +80,22 @@ def route_travel_time_p90(dim_fhv: DataFrame, exact: bool = False) -> DataFrame:
     return approx_quantiles(rows, ROUTE_KEYS, "trip_duration", TRAVEL_LEVEL)
 
 
+BOROUGH_KEYS = ["trip_year", "trip_month", "pickup_borough", "dropoff_borough"]
+
+
+def borough_travel_time_p90(dim_fhv: DataFrame) -> DataFrame:
+    """Exact p90 trip duration (90/101 discrete, whole seconds) per month and borough pair.
+
+    A coarser view of the route report: every trip between two boroughs in a
+    month counts, so a few busy pairs hold most trips; the exact quantile
+    splits such groups across tasks.
+    """
+    rows = dim_fhv.select(
+        F.col("year").alias("trip_year"), F.col("month").alias("trip_month"), "pickup_borough", "dropoff_borough",
+        duration_seconds("pickup_datetime", "dropoff_datetime").alias("trip_duration"))
+    return discrete_quantiles(rows, BOROUGH_KEYS, "trip_duration", TRAVEL_LEVEL)
+
+
 def nth_slowest_route(p90: DataFrame, pickup_zones: DataFrame, year: int, month: int, n: int = 2) -> DataFrame:
     """For each listed pickup zone name, the route ranked ``n`` by p90 duration.
 
@@ -155,6 +171,12 @@ def run_route_travel_time_p90_exact(spark: SparkSession, root: str) -> DataFrame
     return route_travel_time_p90(dim, exact=True)
 
 
+def run_borough_travel_time_p90(spark: SparkSession, root: str) -> DataFrame:
+    """Exact p90 trip duration per month and borough pair of 2019 FHV trips."""
+    dim = dim_fhv_trips(fact_fhv_trips(stage_fhv(read_trips(spark, root, "fhv")), read_zones(spark, root)))
+    return borough_travel_time_p90(dim)
+
+
 # Locations whose zone names are the default pickup zones of the route reports.
 DEFAULT_NTH_ROUTE_LOCATIONS = (1, 211, 263)
 DEFAULT_ROUTES_FROM_LOCATION = 132
@@ -249,3 +271,19 @@ where trip_year = 2019 and trip_month = 11
   and pickup_zone = (select zone from zones where locationid = 132)
 order by p90_trip_duration desc nulls last, dropoff_zone asc, dropoff_locationid
 """
+
+_BOROUGH_KEYS_SQL = "trip_year, trip_month, pickup_borough, dropoff_borough"
+
+_BOROUGH_ROWS_SQL = f"""
+select year as trip_year, month as trip_month, pickup_borough, dropoff_borough,
+       date_diff('second', pickup_datetime, dropoff_datetime) as trip_duration
+from ({DIM_FHV_TRIPS_SQL})
+"""
+
+BOROUGH_TRAVEL_TIME_P90_SQL = f"""
+with groups as (select distinct {_BOROUGH_KEYS_SQL} from ({_BOROUGH_ROWS_SQL})),
+q as ({_discrete_sql(_BOROUGH_ROWS_SQL, _BOROUGH_KEYS_SQL, "trip_duration", TRAVEL_LEVEL)})
+select g.trip_year, g.trip_month, g.pickup_borough, g.dropoff_borough,
+       cast(q.p90_trip_duration as bigint) as p90_trip_duration
+from groups g left join q using ({_BOROUGH_KEYS_SQL})
+"""
