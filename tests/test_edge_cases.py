@@ -334,3 +334,10 @@ def test_command_line_lists_every_job():
     names = jobs()
     assert {"monthly_zone_revenue", "model_build", "load_month", "backfill_months"} <= set(names)
     assert all(fn.__doc__ for fn in names.values())
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark, sf_small, tmp_path):
+    from tripmart.__main__ import main
+    out = str(tmp_path / "segments")
+    assert main(["run", "distance_segments", "--root", sf_small, "--output", out]) == 0
+    assert spark.read.parquet(out).columns == ["segment", "trips"]
