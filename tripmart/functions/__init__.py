@@ -1,0 +1 @@
+"""Column expressions: keys, codes, casts, time ranges and their SQL-function forms."""

@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, CSV files, lakes, reports and JDBC."""
