@@ -1,9 +1,7 @@
-"""Joins to small dimensions, broadcast only behind a checked size bound.
+"""Joins to small dimensions.
 
-The zone lookup is a fixed dimension of a few hundred rows. Before it is
-broadcast its row count is checked against a bound; above the bound the join
-falls back to an ordinary shuffle join that Spark (and adaptive execution)
-plans itself.
+No join is forced to broadcast: Spark compares the dimension's size in bytes with
+``spark.sql.autoBroadcastJoinThreshold`` and, above it, shuffles instead.
 """
 
 from __future__ import annotations
@@ -11,22 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` if it holds at most ``max_rows`` rows, else ``dim``.
-
-    The check reads at most ``max_rows + 1`` rows of the dimension.
-    """
-    size = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if size <= max_rows else dim
-
-
 def lookup_join(df: DataFrame, dim: DataFrame, df_key: str | Column, dim_key: str,
-                columns: dict[str, str], how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                columns: dict[str, str], how: str = "inner") -> DataFrame:
     """Attach ``columns`` (dim column -> new name) of the matching dimension row.
 
     Only the key and the requested columns of the dimension are read.
@@ -34,7 +18,6 @@ def lookup_join(df: DataFrame, dim: DataFrame, df_key: str | Column, dim_key: st
     df_key = F.col(df_key) if isinstance(df_key, str) else df_key
     side = dim.select(F.col(dim_key).alias("_dim_key"),
                       *[F.col(src).alias(dst) for src, dst in columns.items()])
-    side = bounded_broadcast(side, max_rows)
     return df.join(side, df_key == F.col("_dim_key"), how).drop("_dim_key")
 
 

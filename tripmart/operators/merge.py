@@ -1,8 +1,9 @@
 """Insert-only merge into an accumulated table, and the earliest-file rule.
 
-The accumulated tables are Parquet tables partitioned by pickup day. A row's
-load key includes its pickup time, so a batch can only collide with stored rows
-of the days it contains: the merge reads just those partitions (partition
+The accumulated tables are Parquet tables partitioned by the day of the pickup
+time, or of the dropoff time where the pickup is missing. Rows with equal load keys
+have equal such days, so a batch can only collide with stored rows of the days it
+contains: the merge reads just those partitions (partition
 pruning), anti-joins the batch against their keys and appends what is new.
 Rows repeated inside the batch all go in; a key already stored is skipped; a
 replayed batch adds nothing.
@@ -18,10 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Above this many distinct days in one batch the day list is not used for
-# pruning and the merge compares against the whole table.
-MAX_PRUNING_DAYS = 20_000
-
 
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
                  partition_by: list[str] | None = None, comment: str | None = None,
@@ -66,12 +63,9 @@ def truncate(spark: SparkSession, name: str) -> None:
     spark.createDataFrame([], table.schema).write.insertInto(name, overwrite=True)
 
 
-def batch_days(days_source: DataFrame, day: str) -> list | None:
-    """Distinct days of a batch (a list bounded by the calendar), or None if too many."""
-    days = days_source.select(day).distinct().limit(MAX_PRUNING_DAYS + 1).collect()
-    if len(days) > MAX_PRUNING_DAYS:
-        return None
-    return [r[0] for r in days]
+def batch_days(days_source: DataFrame, day: str) -> list:
+    """Distinct days of a batch; the calendar bounds the list."""
+    return [r[0] for r in days_source.select(day).distinct().collect()]
 
 
 def stored_keys(spark: SparkSession, table: str, key: str, day: str | None, days: list | None) -> DataFrame:

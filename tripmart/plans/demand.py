@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart import schemas
 from tripmart.functions.time import month_start
 from tripmart.operators.joins import lookup_join
 from tripmart.plans.facts import FACT_TRIPS_SQL, fact_trips
@@ -52,8 +53,33 @@ def operator_monthly_trips(hvfhv: DataFrame, zones: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
+def airport_trip_share(trips: DataFrame, zones: DataFrame, service: str) -> DataFrame:
+    """Share of trips that start or end in an airport zone, per pickup month of one service.
+
+    Rows that agree on the trip key are one trip, however often it was delivered.
+    """
+    svc = schemas.service(service)
+    airports = zones.filter("service_zone = 'Airports'").select(F.col("locationid").alias("zone"))
+    trip = trips.select(*svc.key_columns).distinct()
+    for end in ("pulocationid", "dolocationid"):
+        trip = trip.join(airports.select(F.col("zone").alias(f"{end}_airport")), F.col(end) == F.col(f"{end}_airport"),
+                         "left")
+    at_airport = F.count_if(F.coalesce("pulocationid_airport", "dolocationid_airport").isNotNull())
+    return (trip.groupBy(F.lit(service.capitalize()).alias("service_type"),
+                         F.date_trunc("month", svc.pickup).cast("timestamp_ntz").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trips"), at_airport.alias("airport_trips"))
+            .withColumn("airport_share", F.col("airport_trips") / F.col("trips")))
+
+
 # ---- jobs over a data folder -------------------------------------------------
 
+def run_airport_trip_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of taxi trips that start or end in an airport zone, per service and pickup month."""
+    zones = read_zones(spark, root)
+    yellow, green = (airport_trip_share(read_trips(spark, root, s), zones, s) for s in ("yellow", "green"))
+    return yellow.unionByName(green)
+
+
 def _facts(spark: SparkSession, root: str) -> DataFrame:
     return fact_trips(stage_green(read_trips(spark, root, "green")),
                       stage_yellow(read_trips(spark, root, "yellow")), read_zones(spark, root))
@@ -97,3 +123,19 @@ select h.hvfhs_license_num, cast(date_trunc('month', h.pickup_datetime) as times
 from hvfhv_trips h left join zones z on h.pulocationid = z.locationid
 group by all
 """
+
+AIRPORT_TRIP_SHARE_SQL = """
+with trips as (
+  select distinct 'Yellow' as service_type, vendorid, tpep_pickup_datetime as pickup, tpep_dropoff_datetime as dropoff,
+         pulocationid, dolocationid
+  from yellow_trips
+  union all
+  select distinct 'Green', vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, pulocationid, dolocationid
+  from green_trips
+), airports as (select locationid from zones where service_zone = 'Airports')
+select service_type, cast(date_trunc('month', pickup) as timestamp) as pickup_month, count(*) as trips,
+       count(*) filter (where pulocationid in (from airports) or dolocationid in (from airports)) as airport_trips,
+       count(*) filter (where pulocationid in (from airports) or dolocationid in (from airports)) / count(*)
+           as airport_share
+from trips group by all
+"""

@@ -10,9 +10,9 @@ from pyspark.sql import types as T
 
 from tripmart import schemas
 from tripmart.operators.merge import batch_days, ensure_table, rebalance_on
-from tripmart.plans.loading import days_by_file
+from tripmart.plans.loading import days_by_file, split_by_file
 from tripmart.plans.revenue import daily_trip_summary
-from tripmart.session import new_location
+from tripmart.session import new_location, shared_dir
 from tripmart.sources.tables import read_trips, write_table
 
 
@@ -32,12 +32,12 @@ def clustered_table(spark: SparkSession, df: DataFrame, name: str, ts: str, day:
                     location: str | None = None) -> DataFrame:
     """Store ``df`` partitioned by the day of ``ts`` and ordered by ``cluster`` within each day.
 
-    Range partitioning on (day, cluster) gives each day's files disjoint,
-    ascending ranges of ``cluster``, and sorting within partitions orders each
+    Range partitioning on (day, cluster, time) gives each day's files ascending
+    ranges of ``cluster``, splits one that holds most of a day, and sorting within partitions orders each
     file; Parquet min/max statistics then let a cluster filter skip row groups.
     """
     out = (df.withColumn(day, F.to_date(ts))
-           .repartitionByRange(day, cluster)
+           .repartitionByRange(day, cluster, ts)
            .sortWithinPartitions(day, cluster))
     return write_table(out, spark, name, partition_by=[day], location=location)
 
@@ -67,7 +67,7 @@ class DailySummary:
                                T.StructField("trip_month", T.DateType())])
         ensure_table(spark, summary, schema, location, ["trip_month"])
 
-    def append(self, rows: DataFrame, days: list | None = None) -> list | None:
+    def append(self, rows: DataFrame, days: list | None = None) -> list:
         """Append trips to the source table; returns the days they touch (given or computed)."""
         if days is None:
             days = batch_days(rows.select(F.to_date(self.pickup).alias(self.day)), self.day)
@@ -82,11 +82,21 @@ class DailySummary:
         return daily_trip_summary(src, self.pickup)
 
     def _write(self, rows: DataFrame, mode: str) -> DataFrame:
-        out = rows.select(*self.COLUMNS, F.trunc("trip_date", "month").alias("trip_month"))
-        # Spark stages the new files and swaps the partitions at commit, so the
-        # job may read the partitions it overwrites
-        (out.repartition("trip_month").write.option("partitionOverwriteMode", mode)
-         .insertInto(self.summary, overwrite=True))
+        """Overwrite the months in ``rows`` (``dynamic``) or the whole table (``static``).
+
+        The rows are computed and stored first, as a job may not read what it
+        overwrites. ``insertInto`` goes by the session's mode alone, so that is
+        set for the write and put back.
+        """
+        shared_dir(self.spark)
+        out = rows.select(*self.COLUMNS, F.trunc("trip_date", "month").alias("trip_month")).checkpoint()
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, mode)
+        try:
+            out.repartition("trip_month").write.insertInto(self.summary, overwrite=True)
+        finally:
+            self.spark.conf.set(setting, before)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -96,10 +106,8 @@ class DailySummary:
         """Recompute the whole summary from the source table, replacing every month."""
         return self._write(self._compute(None), "static")
 
-    def refresh(self, days: list | None) -> DataFrame:
+    def refresh(self, days: list) -> DataFrame:
         """Recompute the touched days; other stored days of their months are kept as they are."""
-        if days is None:
-            return self.rebuild()
         months = sorted({d.replace(day=1) for d in days if d is not None})
         null_day = any(d is None for d in days)
         stored = self.spark.table(self.summary).filter(_in_days(F.col("trip_month"), months + [None] * null_day))
@@ -134,7 +142,7 @@ def run_clustered_dropoff_trips(spark: SparkSession, root: str) -> DataFrame:
 def run_materialized_daily_summary(spark: SparkSession, root: str, source: str = "yellow_trips_daily_source",
                                    summary: str = "yellow_daily_summary") -> DataFrame:
     """Grow a day-partitioned yellow table file by file, refreshing the stored summary each time."""
-    raw = read_trips(spark, root, "yellow")
+    raw = split_by_file(spark, read_trips(spark, root, "yellow"))
     for name in (source, summary):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema.fields)
@@ -142,7 +150,7 @@ def run_materialized_daily_summary(spark: SparkSession, root: str, source: str =
               f"LOCATION '{new_location(spark, source)}'")
     view = DailySummary(spark, source, summary, schemas.YELLOW.pickup, new_location(spark, summary))
     result = None
-    touched_by_file = days_by_file(raw, "yellow")
+    touched_by_file = days_by_file(raw, F.to_date(schemas.YELLOW.pickup))
     for name in sorted(touched_by_file):
         touched = view.append(raw.filter(F.col("source_file") == name), touched_by_file[name])
         result = view.refresh(touched)

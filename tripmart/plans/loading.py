@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tripmart import schemas
 from tripmart.functions.keys import row_key
-from tripmart.operators.merge import earliest_file_rows, ensure_table, insert_new_rows, truncate
+from tripmart.operators.merge import earliest_file_rows, ensure_table, insert_new_rows, rebalance_on, truncate
 from tripmart.session import new_location
 from tripmart.sources.csv import csv_scan_typed
 from tripmart.sources.tables import read_trips
@@ -33,14 +33,27 @@ def key_columns(service: str, kind: str = "binary") -> list[str]:
     return cols + list(HEX_KEY_EXTRA) if kind == "hex" else cols
 
 
+def load_day(service: str) -> F.Column:
+    """Day a row is stored under: that of its pickup, or of its dropoff where it has none.
+
+    The load key writes a missing time as nothing, so rows that differ only in
+    which of the two times is missing share a key; this day is equal for them.
+    """
+    svc = schemas.service(service)
+    return F.to_date(F.coalesce(F.col(svc.pickup), F.col(svc.dropoff))).alias(DAY)
+
+
 def file_name_without_gz(col) -> F.Column:
     return F.regexp_replace(col, r"\.gz$", "")
 
 
 def read_month_files(spark: SparkSession, paths: str | list[str], service: str) -> DataFrame:
-    """Read monthly CSV files with the declared layout; ``source_file`` names each row's file."""
+    """Read monthly CSV files with the declared layout; ``source_file`` names each row's file.
+
+    A value that does not parse fails the read, so no field turns into null unseen.
+    """
     svc = schemas.service(service)
-    df = csv_scan_typed(spark, paths, svc.schema)
+    df = csv_scan_typed(spark, paths, svc.schema, mode="FAILFAST")
     return df.select(*svc.columns, F.col("_metadata.file_name").alias("source_file"))
 
 
@@ -78,7 +91,7 @@ def stamp(raw: DataFrame, service: str, kind: str = "binary") -> DataFrame:
         row_key(key_columns(service, kind), output=kind).alias("unique_row_id"),
         file_name_without_gz(F.col("source_file")).alias("filename"),
         *svc.columns,
-        F.to_date(svc.pickup).alias(DAY),
+        load_day(service),
     )
 
 
@@ -94,7 +107,7 @@ def target_schema(service: str, kind: str = "binary") -> T.StructType:
 LOAD_COLUMN_COMMENTS = {
     "unique_row_id": "MD5 of the trip key fields; a row whose key is stored already is not inserted again",
     "filename": "monthly file the row was first loaded from, without .gz",
-    DAY: "calendar day of the pickup time; partition column",
+    DAY: "calendar day of the pickup time, or of the dropoff time where that is missing; partition column",
 }
 
 
@@ -112,8 +125,7 @@ def load_month(spark: SparkSession, raw_month: DataFrame, table: str, location:
     ``days`` may give the pickup days the month's rows touch, when known.
     """
     create_target(spark, table, location, service, kind)
-    svc = schemas.service(service)
-    days_source = raw_month.select(F.to_date(svc.pickup).alias(DAY))
+    days_source = raw_month.select(load_day(service))
     insert_new_rows(spark, stamp(raw_month, service, kind), table, days_source=days_source, days=days)
 
 
@@ -139,9 +151,8 @@ def backfill(spark: SparkSession, raw: DataFrame, table: str, location: str, ser
     already stored, so running the backfill again adds nothing.
     """
     create_target(spark, table, location, service, kind)
-    svc = schemas.service(service)
     kept = earliest_file_rows(stamp(raw, service, kind))
-    insert_new_rows(spark, kept, table, days_source=raw.select(F.to_date(svc.pickup).alias(DAY)))
+    insert_new_rows(spark, kept, table, days_source=raw.select(load_day(service)))
 
 
 def select_months(df: DataFrame, service: str, months: list[tuple[int, int]]) -> DataFrame:
@@ -164,15 +175,20 @@ def delivered_files(raw: DataFrame) -> list[str]:
     return sorted(r[0] for r in raw.select("source_file").distinct().collect())
 
 
-def days_by_file(raw: DataFrame, service: str) -> dict[str, list]:
-    """Pickup days each delivered file touches, from one aggregate over all files.
+def split_by_file(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Store raw rows partitioned by ``source_file``, so that loading file by file reads each row once."""
+    location = new_location(spark, "raw_by_file")
+    rebalance_on(spark, raw, "source_file").write.partitionBy("source_file").parquet(location)
+    return spark.read.schema(raw.schema).parquet(location)
+
+
+def days_by_file(raw: DataFrame, day: F.Column) -> dict[str, list]:
+    """Days (``day``) that each delivered file touches, from one aggregate over all files.
 
     The result is metadata bounded by files times calendar days, so it is
     fetched to the driver once instead of once per file.
     """
-    svc = schemas.service(service)
-    rows = (raw.groupBy("source_file").agg(F.collect_set(F.to_date(svc.pickup)).alias("days"),
-                                           F.max(F.col(svc.pickup).isNull()).alias("null_day"))
+    rows = (raw.groupBy("source_file").agg(F.collect_set(day).alias("days"), F.max(day.isNull()).alias("null_day"))
             .collect())
     return {r.source_file: list(r.days) + ([None] if r.null_day else []) for r in rows}
 
@@ -188,8 +204,8 @@ def loaded_rows(spark: SparkSession, table: str, service: str, kind: str = "bina
 def run_load_month(spark: SparkSession, root: str, files: list[str] | None = None,
                    table: str = "yellow_tripdata") -> DataFrame:
     """Load yellow monthly files one after another (default: every file, in name order)."""
-    raw = read_trips(spark, root, "yellow", declared=True)
-    touched = days_by_file(raw, "yellow")
+    raw = split_by_file(spark, read_trips(spark, root, "yellow", declared=True))
+    touched = days_by_file(raw, load_day("yellow"))
     files = files if files is not None else sorted(touched)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     location = new_location(spark, table)
@@ -202,8 +218,8 @@ def run_load_month(spark: SparkSession, root: str, files: list[str] | None = Non
 def run_load_month_hex_key(spark: SparkSession, root: str, files: list[str] | None = None,
                            table: str = "green_tripdata") -> DataFrame:
     """Load green monthly files through a landing table, keyed by the seven-field hex digest."""
-    raw = read_trips(spark, root, "green", declared=True)
-    touched = days_by_file(raw, "green")
+    raw = split_by_file(spark, read_trips(spark, root, "green", declared=True))
+    touched = days_by_file(raw, load_day("green"))
     files = files if files is not None else sorted(touched)
     landing = f"{table}_staging"
     for name in (table, landing):

@@ -4,6 +4,8 @@ trips per FHV dispatching base and month.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,18 @@ def file_timeliness(trips: DataFrame, service: str) -> DataFrame:
                  F.count_if(F.col("_pickup").isNull()).alias("rows_no_pickup")))
 
 
+def duration_outliers(trips: DataFrame, service: str) -> DataFrame:
+    """Per monthly file: rows, rows that end before they start, and rows longer than 24 hours.
+
+    Rows without a pickup or dropoff time count in ``trips`` alone.
+    """
+    svc = schemas.service(service)
+    pickup, dropoff = F.col(svc.pickup), F.col(svc.dropoff)
+    return (trips.groupBy(F.lit(service).alias("service"), "source_file")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(dropoff < pickup).alias("negative_trips"),
+                 F.count_if(dropoff > pickup + F.expr("interval 24 hours")).alias("over_day_trips")))
+
+
 def base_monthly_trips(fhv: DataFrame, year: int = 2019) -> DataFrame:
     """FHV trips per dispatching base and pickup month of one year.
 
@@ -52,6 +66,11 @@ def base_monthly_trips(fhv: DataFrame, year: int = 2019) -> DataFrame:
 
 # ---- jobs over a data folder -------------------------------------------------
 
+def run_duration_outliers_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per delivered file whose duration is negative or longer than a day, to watch clock errors."""
+    return reduce(DataFrame.unionByName, [duration_outliers(read_trips(spark, root, s), s) for s in SERVICES])
+
+
 def run_file_timeliness(spark: SparkSession, root: str) -> DataFrame:
     """Timeliness of every delivered file of every service."""
     out = None
@@ -90,3 +109,10 @@ from fhv_trips
 where pickup_datetime >= timestamp '2019-01-01' and pickup_datetime < timestamp '2020-01-01'
 group by all
 """
+
+DURATION_OUTLIERS_BY_FILE_SQL = "\nunion all\n".join(f"""
+select '{name}' as service, source_file, count(*) as trips,
+       count(*) filter (where {schemas.service(name).dropoff} < {schemas.service(name).pickup}) as negative_trips,
+       count(*) filter (where {schemas.service(name).dropoff} > {schemas.service(name).pickup} + interval 24 hours)
+           as over_day_trips
+from {schemas.service(name).table} group by source_file""" for name in SERVICES)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.codes import percent_text
 from tripmart.functions.time import duration_seconds, in_period
-from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.quantiles import approx_quantiles, continuous_percentiles, discrete_quantiles
 from tripmart.plans.facts import (DIM_FHV_TRIPS_SQL, FACT_TRIPS_SQL, build_dim_fhv_trips, dim_fhv_trips,
                                   fact_fhv_trips, fact_trips)
@@ -103,7 +102,7 @@ def nth_slowest_route(p90: DataFrame, pickup_zones: DataFrame, year: int, month:
     p90 descending (nulls last), then dropoff zone name; zones with fewer than
     ``n`` routes give no row.
     """
-    names = bounded_broadcast(pickup_zones.select(F.col("zone").alias("_name")).distinct())
+    names = pickup_zones.select(F.col("zone").alias("_name")).distinct()
     rows = (p90.filter((F.col("trip_year") == year) & (F.col("trip_month") == month))
             .join(names, F.col("pickup_zone") == F.col("_name"), "left_semi"))
     order = Window.partitionBy("pickup_zone").orderBy(F.col("p90_trip_duration").desc_nulls_last(),

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import bounded_broadcast
 from tripmart.plans.facts import fact_trips
 from tripmart.plans.revenue import MONTHLY_ZONE_REVENUE_SQL, monthly_zone_revenue
 from tripmart.plans.staging import STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_green, stage_yellow
@@ -36,7 +35,7 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 
 def check_relationship(df: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Rows whose non-null ``column`` has no equal ``key`` in ``parent``."""
-    keys = bounded_broadcast(parent.select(F.col(key).alias("_parent_key")).distinct())
+    keys = parent.select(F.col(key).alias("_parent_key")).distinct()
     return (df.filter(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 
@@ -70,7 +69,7 @@ def zone_relationship_failures(green_staged: DataFrame, yellow_staged: DataFrame
 
     Both ID columns are unpivoted into one stream, so each model is read once.
     """
-    keys = bounded_broadcast(zones.select(F.col("locationid").cast("bigint").alias("_zone")).distinct())
+    keys = zones.select(F.col("locationid").cast("bigint").alias("_zone")).distinct()
     parts = []
     for name, df in _models(green_staged, yellow_staged):
         ids = df.select(F.lit(name).alias("model"),
@@ -117,7 +116,7 @@ def _status_rows(df: DataFrame) -> DataFrame:
 def quality_report(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame,
                    revenue: DataFrame) -> DataFrame:
     """One status row per data test of the model build (eleven tests)."""
-    zone_keys = bounded_broadcast(zones.select(F.col("locationid").cast("bigint").alias("_zone")).distinct())
+    zone_keys = zones.select(F.col("locationid").cast("bigint").alias("_zone")).distinct()
     rows = []
     for name, df in _models(green_staged, yellow_staged):
         dup = (check_unique(df, "tripid").agg(F.count(F.lit(1)).alias("failures"))

@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.operators.merge import earliest_file_rows, insert_new_rows
-from tripmart.plans.loading import DAY, create_target, stamp
+from tripmart.plans.loading import create_target, load_day, stamp
 from tripmart.sources.csv import TIME_FORMAT
 
 
+# Files count as new however old their modification time is; by default a stream skips those a week behind.
+ANY_AGE = "36500d"
+
+
 def file_stream(spark: SparkSession, source_dir: str, service: str, max_files_per_batch: int | None = None,
                 pattern: str | None = None, mode: str = "FAILFAST") -> DataFrame:
     """Stream of rows from CSV files landing in ``source_dir``, with ``source_file``.
@@ -33,7 +37,8 @@ def file_stream(spark: SparkSession, source_dir: str, service: str, max_files_pe
     """
     svc = schemas.service(service)
     reader = (spark.readStream.schema(svc.schema).option("header", True)
-              .option("timestampNTZFormat", TIME_FORMAT).option("mode", mode))
+              .option("timestampNTZFormat", TIME_FORMAT).option("mode", mode)
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if pattern:
@@ -44,11 +49,9 @@ def file_stream(spark: SparkSession, source_dir: str, service: str, max_files_pe
 
 def merge_batch(spark: SparkSession, table: str, service: str, kind: str = "binary"):
     """``foreachBatch`` function: earliest-file rule, then insert-only merge."""
-    svc = schemas.service(service)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         kept = earliest_file_rows(stamp(batch, service, kind))
-        days = batch.select(F.to_date(svc.pickup).alias(DAY))
+        days = batch.select(load_day(service))
         insert_new_rows(spark, kept, table, days_source=days)
 
     return apply
