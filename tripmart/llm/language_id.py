@@ -197,12 +197,18 @@ class LanguageModels:
 def learn_languages(labelled: DataFrame) -> LanguageModels:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    A sample is enough: per language the ``SAMPLE_TEXTS`` texts whose ``doc_id``
-    hashes lowest, and of each the first ``SAMPLE_CHARACTERS`` characters. Rows
+    A sample is enough: per language ``SAMPLE_TEXTS`` texts chosen by the hash of
+    ``doc_id``, and of each the first ``SAMPLE_CHARACTERS`` characters. Only a few
+    times as many rows are sorted to choose them, however large the table. Rows
     without a language are not used.
     """
+    counts = labelled.filter("lang is not null").groupBy("lang").count().collect()
+    steps = 1 << 30
+    share = F.create_map(*[F.lit(v) for r in counts
+                           for v in (r["lang"], min(steps, 8 * SAMPLE_TEXTS * steps // r["count"]))])
+    low_hash = F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share[F.col("lang")] if counts else F.lit(False)
     lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "part")
-    sample = (labelled.filter("lang is not null and text is not null")
+    sample = (labelled.filter("lang is not null and text is not null").filter(low_hash)
               .select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("part"))
               .withColumn("at", F.row_number().over(lowest)).filter(F.col("at") <= SAMPLE_TEXTS))
     texts: dict[str, list[str]] = {}
