@@ -84,15 +84,20 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks.
 
     A sample is enough: per label the ``SAMPLE_TEXTS`` documents whose ``doc_id``
-    hashes lowest, and of each the first ``SAMPLE_CHARACTERS`` characters.
+    hashes lowest, and of each the first ``SAMPLE_CHARACTERS`` characters. Only a
+    few times as many labels are sorted to choose them, however many there are.
     """
-    lowest = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labels.filter("quality in (0, 1)").select("doc_id", "quality").distinct()
+    marked = labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    counts = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
+    steps = 1 << 30
+    good_share, bad_share = (min(steps, 8 * SAMPLE_TEXTS * steps // max(1, counts.get(q, 0))) for q in (1, 0))
+    low_hash = F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < F.when(F.col("quality") == 1, good_share).otherwise(bad_share)
+    lowest = Window.partitionBy("quality").orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(steps)), "doc_id")
+    sample = (marked.filter(low_hash).distinct()
               .withColumn("at", F.row_number().over(lowest)).filter(F.col("at") <= SAMPLE_TEXTS))
     rows = (docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("part")).filter("part is not null")
             .join(F.broadcast(sample), "doc_id").orderBy("at", "doc_id", "part").collect())
     good, bad = ([r["part"] for r in rows if r["quality"] == q] for q in (1, 0))
-    counts = {r["quality"]: r["count"] for r in labels.filter("quality in (0, 1)").groupBy("quality").count().collect()}
     return QualityModel(good, bad, counts.get(1, 0) / max(1, counts.get(0, 0)))
 
 
