@@ -95,14 +95,16 @@ def edited_with_next(docs: DataFrame) -> DataFrame:
     first), or by all that it has. Returns ``doc_id``, ``n_chars``,
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``
     and ``near_next``. Null texts count as empty; rows that share a ``doc_id``
-    follow each other in order of their text.
+    follow each other in order of a hash of their text.
 
-    Spark sorts the documents over many partitions. A partition's last document
+    Spark sorts the documents over many partitions; it samples the sort columns to
+    choose the borders, so these hold no text. A partition's last document
     waits for the first one of the next partition, which is joined to it later.
     """
-    order = [F.col("doc_id").desc(), F.col("text").desc()]
+    order = [F.col("doc_id").desc(), F.col("text_hash").desc()]
     ranged = (docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-              .repartitionByRange(*order).sortWithinPartitions(*order))
+              .withColumn("text_hash", F.xxhash64("text"))
+              .repartitionByRange(*order).sortWithinPartitions(*order, "text"))
     rows = stored(ranged.mapInArrow(_edit_partition, ", ".join(f"{f.name} {_SQL_TYPES[f.type]}" for f in _EDITED)))
 
     first = rows.filter("first_text is not null").select("part", "first_text", F.col("fingerprint").alias("first_print"))
