@@ -65,3 +65,8 @@ def month_start(ts: str | Column) -> Column:
 def duration_seconds(start: str | Column, end: str | Column) -> Column:
     """Signed whole seconds from ``start`` to ``end``; null if either is null."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))
+
+
+def quarter_label(ts: str | Column) -> Column:
+    """Calendar quarter as text such as ``2019/Q1``; null if ``ts`` is null."""
+    return F.concat(F.year(_col(ts)).cast("string"), F.lit("/Q"), F.quarter(_col(ts)).cast("string"))

@@ -9,6 +9,8 @@ and gives the table that loading them one by one in file-name order gives.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,7 +117,7 @@ def create_target(spark: SparkSession, table: str, location: str, service: str,
     """Create the accumulated table, partitioned by pickup day, if absent."""
     ensure_table(spark, table, target_schema(service, kind), location, [DAY],
                  comment=f"accumulated {service} trips, one row per loaded file row",
-                 column_comments=LOAD_COLUMN_COMMENTS)
+                 column_comments=schemas.COLUMN_COMMENTS | LOAD_COLUMN_COMMENTS)
 
 
 def load_month(spark: SparkSession, raw_month: DataFrame, table: str, location: str, service: str,
@@ -155,6 +157,29 @@ def backfill(spark: SparkSession, raw: DataFrame, table: str, location: str, ser
     insert_new_rows(spark, kept, table, days_source=raw.select(load_day(service)))
 
 
+def load_with_report(spark: SparkSession, raw: DataFrame, table: str, location: str, service: str) -> DataFrame:
+    """Load all files of ``raw`` into ``table`` and return what each file added in this run.
+
+    Returns ``service``, ``source_file``, ``rows_delivered``, ``rows_inserted`` and
+    ``rows_known``. Files loaded before add nothing and still have their row.
+    """
+    def stored() -> dict[str, int]:
+        """Rows stored per file: one short entry for each monthly file."""
+        spark.catalog.refreshTable(table)
+        return {r["filename"]: r["count"] for r in spark.table(table).groupBy("filename").count().collect()}
+
+    create_target(spark, table, location, service)
+    before = stored()
+    backfill(spark, raw, table, location, service)
+    added = [(name, n - before.get(name, 0)) for name, n in stored().items()]
+    inserted = spark.createDataFrame(added, "filename string, rows_inserted bigint")
+    return (raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_delivered"))
+            .withColumn("filename", file_name_without_gz(F.col("source_file"))).join(inserted, "filename", "left")
+            .withColumn("rows_inserted", F.coalesce("rows_inserted", F.lit(0).cast("bigint")))
+            .select(F.lit(service).alias("service"), "source_file", "rows_delivered", "rows_inserted",
+                    (F.col("rows_delivered") - F.col("rows_inserted")).alias("rows_known")))
+
+
 def select_months(df: DataFrame, service: str, months: list[tuple[int, int]]) -> DataFrame:
     """Rows of the named monthly files (selection by file, not by pickup time)."""
     svc = schemas.service(service)
@@ -201,6 +226,17 @@ def loaded_rows(spark: SparkSession, table: str, service: str, kind: str = "bina
 
 # ---- jobs over a data folder -------------------------------------------------
 
+def run_trip_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every yellow, green and FHV file into new accumulated tables; rows delivered and stored per file."""
+    reports = []
+    for service in ("yellow", "green", "fhv"):
+        table = f"{service}_trip_warehouse"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        reports.append(load_with_report(spark, read_trips(spark, root, service, declared=True), table,
+                                        new_location(spark, table), service))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def run_load_month(spark: SparkSession, root: str, files: list[str] | None = None,
                    table: str = "yellow_tripdata") -> DataFrame:
     """Load yellow monthly files one after another (default: every file, in name order)."""
@@ -286,3 +322,11 @@ select * from yellow_trips
 where source_file in ('yellow_tripdata_2019-03.csv.gz', 'yellow_tripdata_2019-04.csv.gz',
                       'yellow_tripdata_2019-05.csv.gz')
 """
+
+TRIP_WAREHOUSE_LOAD_SQL = "\nunion all\n".join(f"""
+select '{name}' as service, source_file, count(*) as rows_delivered,
+       count(*) filter (where source_file = first_file) as rows_inserted,
+       count(*) filter (where source_file > first_file) as rows_known
+from (select source_file, min(source_file) over (partition by {_key_sql(list(schemas.service(name).key_columns))})
+          as first_file from {schemas.service(name).table})
+group by source_file""" for name in ("yellow", "green", "fhv"))

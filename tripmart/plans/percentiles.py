@@ -181,6 +181,25 @@ DEFAULT_NTH_ROUTE_LOCATIONS = (1, 211, 263)
 DEFAULT_ROUTES_FROM_LOCATION = 132
 
 
+def run_percentile_report_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fare percentiles and the second-slowest route of every zone as tables for dashboards.
+
+    Returns what the tables ``monthly_fare_percentiles`` (April 2020) and
+    ``nth_slowest_route`` (November 2019) hold. A second run replaces them.
+    """
+    fares = write_table(monthly_fare_percentiles(_facts(spark, root), 2020, 4), spark, "monthly_fare_percentiles")
+    p90 = route_travel_time_p90(_dim_fhv_month(spark, root, 2019, 11), exact=True)
+    routes = write_table(nth_slowest_route(p90, read_zones(spark, root).select("zone"), 2019, 11), spark,
+                         "nth_slowest_route")
+    listed = fares.unpivot("service_type", list(FARE_LEVELS), "item", "fare").select(
+        F.lit("monthly_fare_percentiles").alias("report"), F.col("service_type").alias("subject"), "item", "fare",
+        F.lit(None).cast("bigint").alias("trip_duration"))
+    return listed.unionByName(routes.select(
+        F.lit("nth_slowest_route").alias("report"), F.col("pickup_zone").alias("subject"),
+        F.col("dropoff_zone").alias("item"), F.lit(None).cast("string").alias("fare"),
+        F.col("p90_trip_duration").cast("bigint").alias("trip_duration")))
+
+
 def run_nth_slowest_route(spark: SparkSession, root: str, year: int = 2019, month: int = 11, n: int = 2,
                           pickup_zones: list[str] | None = None) -> DataFrame:
     """Second-slowest route per listed pickup zone (default: names of locations 1, 211, 263)."""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.time import in_period, month_start, ts_literal
+from tripmart.functions.time import in_period, month_start, quarter_label, ts_literal
 from tripmart.plans.facts import FACT_FHV_TRIPS_SQL, FACT_TRIPS_SQL, build_fact_trips, fact_fhv_trips, fact_trips
 from tripmart.plans.staging import STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_fhv, stage_green, stage_yellow
 from tripmart.plans.union import union_common_columns
@@ -113,20 +113,38 @@ def best_worst_quarter(quarterly: DataFrame, year: int = 2020) -> DataFrame:
 def quarterly_yoy_growth(quarterly: DataFrame) -> DataFrame:
     """Percent change against the same quarter of exactly the previous year.
 
-    A missing or zero prior year gives null growth; a gap year is never
-    skipped over (a self-join on ``trip_year - 1``, not a ``lag``).
+    A missing or zero prior year gives null growth, and so does a gap year. Each
+    quarter is sent to its own year and to the next one, so one more aggregate of
+    the few quarterly rows brings both together and the trips are read once.
     """
-    prior = quarterly.select(
-        "taxi_type", "quarter",
-        (F.col("trip_year") + 1).alias("trip_year"),
-        F.col("quarterly_revenue").alias("prior_year_revenue"),
-    )
-    joined = quarterly.join(prior, ["taxi_type", "trip_year", "quarter"], "left")
-    current = F.col("quarterly_revenue").cast("double")
-    before = F.col("prior_year_revenue").cast("double")
-    growth = F.when(before != 0, (current - before) / before * 100)
-    return joined.select("taxi_type", "trip_year", "quarter", "quarterly_revenue",
-                         "prior_year_revenue", growth.alias("yoy_growth_pct"))
+    current, prior = F.col("quarterly_revenue"), F.when(F.col("trip_year").isNotNull(), F.col("quarterly_revenue"))
+    nothing = F.lit(None).cast(MONEY)
+    sent = quarterly.select("taxi_type", "quarter", F.inline(F.array(
+        F.struct(F.col("trip_year"), current.alias("quarterly_revenue"), nothing.alias("prior_year_revenue")),
+        F.struct((F.col("trip_year") + 1).alias("trip_year"), nothing.alias("quarterly_revenue"),
+                 prior.alias("prior_year_revenue")))))
+    both = (sent.groupBy("taxi_type", "trip_year", "quarter")
+            .agg(F.max("quarterly_revenue").alias("quarterly_revenue"),
+                 F.max("prior_year_revenue").alias("prior_year_revenue"))
+            .filter("quarterly_revenue is not null"))
+    now, before = F.col("quarterly_revenue").cast("double"), F.col("prior_year_revenue").cast("double")
+    return both.withColumn("yoy_growth_pct", F.when(before != 0, (now - before) / before * 100))
+
+
+def quarterly_revenue_range(trips: DataFrame) -> DataFrame:
+    """Least and most revenue per taxi type and quarter that the choice among duplicate rows allows.
+
+    ``trips`` has ``taxi_type``, ``vendorid``, ``pickup_datetime`` and
+    ``total_amount``. Rows of one vendor and pickup time are candidates for one
+    trip, worth their total or, if that is not positive, nothing. Staging keeps
+    one candidate, so reported revenue lies between the two sums.
+    """
+    worth = F.when(F.col("total_amount") > 0, F.col("total_amount").cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+    each = (trips.filter("vendorid is not null").groupBy("taxi_type", "vendorid", "pickup_datetime")
+            .agg(F.min(worth).alias("least"), F.max(worth).alias("most")))
+    return (each.groupBy("taxi_type", quarter_label("pickup_datetime").alias("year_quarter"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("least") < F.col("most")).alias("open_trips"),
+                 F.sum("least").cast(MONEY).alias("lowest_revenue"), F.sum("most").cast(MONEY).alias("highest_revenue")))
 
 
 def daily_trip_summary(trips: DataFrame, pickup: str = "tpep_pickup_datetime") -> DataFrame:
@@ -167,6 +185,15 @@ def _staged(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return stage_green(read_trips(spark, root, "green")), stage_yellow(read_trips(spark, root, "yellow"))
 
 
+def run_quarterly_revenue_range(spark: SparkSession, root: str) -> DataFrame:
+    """How far quarterly taxi revenue depends on the choice among duplicate rows."""
+    green, yellow = (read_trips(spark, root, name).select(
+        F.lit(label).alias("taxi_type"), "vendorid", F.col(pickup).alias("pickup_datetime"), "total_amount")
+        for name, label, pickup in (("green", "Green Taxi", "lpep_pickup_datetime"),
+                                    ("yellow", "Yellow Taxi", "tpep_pickup_datetime")))
+    return quarterly_revenue_range(green.unionByName(yellow))
+
+
 def run_monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Flagship report: stage, store the facts, then store the monthly zone revenue table."""
     facts = build_fact_trips(spark, root)
@@ -342,3 +369,19 @@ select tripid, vendorid, service_type, pickup_locationid, dropoff_locationid, pi
 from ({FACT_TRIPS_SQL})
 where pickup_datetime >= timestamp '2020-12-01'
 """
+
+QUARTERLY_REVENUE_RANGE_SQL = """
+with candidates as (
+  select 'Green Taxi' as taxi_type, vendorid, lpep_pickup_datetime as pickup, total_amount from green_trips
+  union all select 'Yellow Taxi', vendorid, tpep_pickup_datetime, total_amount from yellow_trips
+),
+trips as (
+  select taxi_type, pickup, min(worth) as least, max(worth) as most
+  from (select *, cast(case when total_amount > 0 then total_amount else 0 end as decimal(38,9)) as worth
+        from candidates where vendorid is not null)
+  group by taxi_type, vendorid, pickup
+)
+select taxi_type, year(pickup) || '/Q' || quarter(pickup) as year_quarter, count(*) as trips,
+       count(*) filter (where least < most) as open_trips, sum(least) as lowest_revenue, sum(most) as highest_revenue
+from trips group by all
+"""

@@ -41,6 +41,38 @@ HVFHV_DDL = (
 ZONES_DDL = "locationid int, borough string, zone string, service_zone string"
 
 
+# What the columns of the trip files mean, for descriptions of stored tables.
+COLUMN_COMMENTS = {
+    "vendorid": "code of the company whose meter recorded the trip",
+    "lpep_pickup_datetime": "time the meter was started",
+    "lpep_dropoff_datetime": "time the meter was stopped",
+    "tpep_pickup_datetime": "time the meter was started",
+    "tpep_dropoff_datetime": "time the meter was stopped",
+    "pickup_datetime": "time the trip began",
+    "dropoff_datetime": "time the trip ended",
+    "passenger_count": "passengers, as the driver entered them",
+    "trip_distance": "miles driven by the meter",
+    "ratecodeid": "code of the rate in force at the end of the trip",
+    "store_and_fwd_flag": "Y if the trip was stored in the vehicle before it was sent",
+    "pulocationid": "zone where the trip began",
+    "dolocationid": "zone where the trip ended",
+    "payment_type": "code of how the passenger paid",
+    "fare_amount": "dollars by time and distance",
+    "extra": "dollars of rush-hour and night surcharges",
+    "mta_tax": "dollars of transport tax",
+    "tip_amount": "dollars of card tips; cash tips are not recorded",
+    "tolls_amount": "dollars of tolls paid",
+    "ehail_fee": "dollars for hailing by app",
+    "improvement_surcharge": "dollars of improvement surcharge",
+    "total_amount": "dollars charged in all, without cash tips",
+    "congestion_surcharge": "dollars of congestion surcharge",
+    "trip_type": "1 for a street hail, 2 for a dispatched trip",
+    "dispatching_base_num": "licence of the base that dispatched the trip",
+    "affiliated_base_number": "licence of the base the vehicle belongs to",
+    "sr_flag": "1 for a shared ride",
+}
+
+
 def ddl_schema(ddl: str) -> T.StructType:
     """Parse a ``name type, ...`` list into a StructType."""
     fields = []
