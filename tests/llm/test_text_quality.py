@@ -81,6 +81,17 @@ def test_rules_reject_symbols_among_prose(documents):
     assert not kept[-1] and sum(kept) > 15
 
 
+@pytest.mark.parametrize("n_words", [60, 150, 400, 3000])
+def test_rules_reject_prose_without_common_words(documents, n_words):
+    rare = [w for w in ENGLISH if w not in quality_rules.COMMON_WORDS]
+    usual = 12 * ["the", "of", "and", "to"] + rare
+    texts = [_prose(usual + [f"{a}{b}" for a in rare for b in rare], n) for n in (60, 150, 400) for _ in range(40)]
+    without = _prose([f"{a}{b}" for a in rare for b in rare], n_words)
+    rows = quality_rules.judge_documents(documents([*texts, without])).orderBy("doc_id").collect()
+    assert not rows[-1]["base_failed"] and not rows[-1]["kept"]
+    assert sum(r["kept"] for r in rows) > 0.8 * len(texts)
+
+
 def test_edited_fingerprints_stay_near(documents):
     texts = [_prose([f"{a}{b}" for a in ENGLISH for b in GERMAN], 300) for _ in range(12)] + [None, "", "é"]
     rows = {r["doc_id"]: r for r in fuzzy_hash.edited_with_next(documents(texts)).collect()}

@@ -4,8 +4,9 @@ A document must pass two base rules: enough words, and no more than half of them
 in word triples that repeat. Then its histograms of character classes and of
 common words are compared with those of each language in the table by
 Jensen-Shannon distance. It is kept if it is near one language in both. Short
-documents have rough histograms, so common words count from ``MIN_COMMON_WORDS``
-words on, and characters count for all that pass the base rules.
+documents have rough histograms of words, so how near is near there follows from
+the spread of the language's own documents of that length. A document without a
+single common word is never near a language whose documents usually have some.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from tripmart.llm.batches import stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_COMMON_WORDS = 200
 MAX_CHARACTER_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.45
+WORD_SPREAD = 2  # Word distances may exceed the upper quartile by so many times the distance between the quartiles.
+MIN_SPREAD_DOCUMENTS = 30  # Fewer documents of one language and length do not show their spread.
 
 BLANK = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
@@ -86,23 +87,68 @@ def _with_rest(shares: Column) -> Column:
     return F.concat(shares, F.array((1 - F.aggregate(shares, F.lit(0.0), lambda a, s: a + s)).cast("float")))
 
 
-def jensen_shannon(shares: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance, from 0 to 1, of an array column to a fixed distribution."""
+def jensen_shannon(shares: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance, from 0 to 1, of two array columns that each sum to 1."""
     def term(p: Column, m: Column) -> Column:
         return F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
 
-    terms = F.zip_with(shares, F.array(*map(F.lit, reference)),
+    terms = F.zip_with(shares, reference,
                        lambda p, q: term(p, (p + q) / 2) + term(q, (p + q) / 2))
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, t: a + t) / 2, F.lit(0.0)))
 
 
-def language_references(facts: DataFrame) -> list[tuple[list[float], list[float]]]:
+def _numbers(values: list[float]) -> Column:
+    return F.array(*map(F.lit, values))
+
+
+def language_references(facts: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Mean histograms of each language over documents that pass the base rules: one short row per language."""
     passed = facts.filter(~base_failed() & F.col("lang").isNotNull())
     means = [F.avg(F.col(name)[i]).alias(f"{name}_{i}") for name, n in
              (("characters", len(CHARACTER_CLASSES) + 1), ("common_words", len(COMMON_WORDS) + 1)) for i in range(n)]
-    rows = passed.groupBy("lang").agg(*means).drop("lang").collect()
-    return [(list(r)[:len(CHARACTER_CLASSES) + 1], list(r)[len(CHARACTER_CLASSES) + 1:]) for r in rows]
+    n = len(CHARACTER_CLASSES) + 1
+    return {lang: (means[:n], means[n:]) for lang, *means in passed.groupBy("lang").agg(*means).collect()}
+
+
+def length_class() -> Column:
+    """Binary digits of the number of words: documents of one class differ in length by less than a factor of two."""
+    return F.length(F.bin("n_words"))
+
+
+def word_limits(facts: DataFrame, references: dict[str, tuple[list[float], list[float]]]) -> dict[str, list[float]]:
+    """Largest word distance of each language by length class, from the spread of its own documents.
+
+    It stays below the distance of a text without common words, unless that is
+    usual for the language at that length: then there is no limit. Classes with
+    few documents take the limit of the next shorter one. Copies count once, so
+    that they do not make the spread look small.
+    """
+    if not references:
+        return {}
+    words = F.create_map(*[c for lang, (_, shares) in references.items() for c in (F.lit(lang), _numbers(shares))])
+    without = F.array(*[F.lit(0.0)] * len(COMMON_WORDS), F.lit(1.0))
+    own = words[F.col("lang")]
+    rows = (facts.filter(~base_failed() & F.col("lang").isNotNull())
+            .select("lang", length_class().alias("length"), jensen_shannon(F.col("common_words"), own).alias("distance"),
+                    jensen_shannon(without, own).alias("without"))
+            .distinct()
+            .rollup("lang", "length").agg(F.count("*").alias("n"), F.max("without").alias("without"),
+                                          F.percentile_approx("distance", [0.25, 0.5, 0.75]).alias("quartiles"))
+            .filter("lang is not null").collect())
+    found = {(r["lang"], r["length"]): r for r in rows}
+    classes, limits = range(max(r["length"] or 0 for r in rows) + 1), {}
+    for lang in references:
+        limit, limits[lang] = float("inf"), []
+        for length in [None, *classes]:
+            row = found.get((lang, length))
+            if row and (length is None or row["n"] >= MIN_SPREAD_DOCUMENTS):
+                low, middle, high = row["quartiles"]
+                below = 0.999 * row["without"]
+                spread = high + WORD_SPREAD * (high - low) if length is not None else below
+                limit = min(spread, below) if middle < below else float("inf")
+            if length is not None:
+                limits[lang].append(max(limit, 1e-6))
+    return limits
 
 
 def base_failed() -> Column:
@@ -119,10 +165,15 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     base rules decide alone and the distances are null.
     """
     facts = stored(text_facts(docs))
-    near = [F.struct((F.greatest(c / MAX_CHARACTER_DISTANCE, F.when(F.col("n_words") >= MIN_COMMON_WORDS, w)
-                                 / MAX_WORD_DISTANCE)).alias("excess"), c.alias("characters"), w.alias("words"))
-            for c, w in ((jensen_shannon(F.col("characters"), a), jensen_shannon(F.col("common_words"), b))
-                         for a, b in language_references(facts))]
+    references = language_references(facts)
+    limits = word_limits(facts, references)
+    near = []
+    for lang, (characters, words) in references.items():
+        c, w = (jensen_shannon(F.col(name), _numbers(shares))
+                for name, shares in (("characters", characters), ("common_words", words)))
+        limit = _numbers(limits[lang])[F.least(length_class(), F.lit(len(limits[lang]) - 1))]
+        near.append(F.struct(F.greatest(c / MAX_CHARACTER_DISTANCE, w / limit).alias("excess"), c.alias("characters"),
+                             w.alias("words")))
     nearest = F.array_min(F.array(*near)) if near else F.lit(None).cast(
         "struct<excess: double, characters: double, words: double>")
     return (facts.withColumn("nearest", nearest).withColumn("base_failed", base_failed())
