@@ -18,9 +18,14 @@ from tripmart.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like one of the languages the table names; texts without letters go."""
+    """Documents that read like one of the languages the table names; texts without letters go.
+
+    Where the table names no language, all texts with letters stay.
+    """
     let_workers_import(spark)
     models = language_id.learn_languages(docs)
+    if not models.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(language_id.language_column(F.col("text"), models)["accepted"])
 
 

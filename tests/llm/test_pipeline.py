@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tripmart.llm import language_id
 
 RNG = random.Random(2)
 WORDS = [a + b for a in ("ra", "mo", "ti", "lu", "ken", "so") for b in ("ne", "la", "rit", "do", "mas", "vi", "per")]
@@ -16,6 +17,16 @@ def _text(n=150):
     return " ".join(RNG.choice(WORDS) for _ in range(n))
 
 
+def test_tables_without_languages(spark, documents):
+    unlabelled = documents(["Some words.", "12 34", None], lang=None)
+    for docs in (documents([]), unlabelled):
+        models = language_id.learn_languages(docs)
+        found = docs.select(language_id.language_column(F.col("text"), models).alias("f")).select("f.*").collect()
+        assert [tuple(r) for r in found] == [("und", 0.0, None, False)] * docs.count()
+    assert corpus_pipeline.keep_known_languages(spark, documents([]), "").count() == 0
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()] == [0]
+
+
 def test_stages_take_effect_and_keep_columns(spark, documents, tokenizer_dir):
     copy, passage = _text(), _text(60)
     texts = [_text() for _ in range(20)] + [copy, copy, _text() + " " + passage, _text() + " " + passage, "12 34", None]

@@ -114,7 +114,7 @@ class LanguageModels:
             line = np.concatenate([np.zeros(ORDER, np.uint32), *(codes[name][::2])])
             seen.append([gram_hashes(line, n)[ORDER - 1:] for n in range(ORDER + 1)])
         self.levels: list[Level] = []
-        for n in range(1, ORDER + 1):
+        for n in range(1, ORDER + 1 if self.languages else 1):
             self.levels.append(self._level(n, seen, discount))
         self.usual = np.ones((len(self.languages), 2))
         for i, name in enumerate(self.languages):
@@ -221,7 +221,7 @@ def language_column(text: Column, models: LanguageModels) -> Column:
     """``lang``, ``confidence``, ``cross_entropy`` and ``accepted`` of a text column.
 
     Texts without letters and null texts get the language ``und``, confidence 0
-    and are not accepted.
+    and are not accepted. So do all texts where the models know no language.
     """
     @F.pandas_udf("lang string, confidence double, cross_entropy double, accepted boolean")
     def identify(texts: pd.Series) -> pd.DataFrame:
