@@ -50,6 +50,14 @@ def test_quality_held_out_accuracy():
     assert 0 <= model.score(None) == model.score("") <= 1
 
 
+def test_quality_of_long_texts_equals_that_of_their_parts():
+    words = [f"{a}{b}" for a in ENGLISH for b in GERMAN]
+    good, bad = ([_prose(half) for _ in range(300)] for half in (words[::2], words[1::2]))
+    model = quality_model.QualityModel(good[:150], bad[:150])
+    assert model.difference(" ".join(bad[150:] * 10)) < 0.7 * model.difference(" ".join(bad[150:155])) < 0
+    assert model.score(" ".join(bad[150:] * 10)) < 0.1 and model.score(" ".join(good[150:] * 10)) > 0.9
+
+
 def test_learning_uses_labelled_documents_alone(spark, documents):
     docs = documents([_prose(ENGLISH) for _ in range(20)] + ["### " * 50] * 20)
     labels = spark.createDataFrame([(i, int(i < 20)) for i in range(40)] + [(99, None)], "doc_id bigint, quality int")
