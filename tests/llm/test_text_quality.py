@@ -120,3 +120,16 @@ def test_licences_by_likeness(documents):
     rows = licenses.find_licenses(documents(texts)).orderBy("doc_id").collect()
     assert [r["license"] for r in rows] == ["MIT", "GPL-3.0", None, None, None, None]
     assert licenses.find_licenses(documents([])).count() == 0
+
+
+def test_related_licences_and_full_texts():
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES, texts=licenses.full_texts())
+    for name, text in licenses.TEMPLATES + licenses.full_texts():
+        for around in (text, f"{_prose(ENGLISH)}\n{text}\n{_prose(ENGLISH)}"):
+            assert {n for _, n in scanner.scan(around)} == {name}, text[:80]
+    texts = dict(licenses.full_texts())
+    both = texts["MIT"] + _prose(ENGLISH) + "\n\n" + texts["Apache-2.0"] + texts["MIT"]
+    assert sorted(n for _, n in scanner.scan(both)) == ["Apache-2.0", "MIT", "MIT"]
+    assert not list(scanner.scan("This work is licensed under the GNU General Public License, version 7."))
+    affero = texts["GPL-3.0"].replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC", 1)
+    assert [n for _, n in scanner.scan(affero)] == ["AGPL-3.0"]
