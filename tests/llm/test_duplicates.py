@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
 import xxhash
 
-from tripmart.llm import components, simhash, substring_dedup
+from tripmart.llm import components, queries, simhash, substring_dedup
 
 RNG = random.Random(5)
 WORDS = [f"w{i}" for i in range(400)]
@@ -97,3 +98,10 @@ def test_untouched_text_and_columns_stay(documents):
     out = substring_dedup.without_repeated_passages(docs)
     assert out.columns == docs.columns
     assert [r["text"] for r in out.orderBy("doc_id").collect()] == ["one  two\n three ", None]
+
+
+def test_digest_keeps_the_space_before_a_line_separator(spark, documents, tmp_path):
+    text = "some words \u2028"
+    documents([text + " "]).write.parquet(str(tmp_path / "documents.parquet"))
+    row = queries.text_without_repeats(spark, str(tmp_path)).first()
+    assert row["kept_sha256"] == hashlib.sha256(text.encode()).hexdigest()

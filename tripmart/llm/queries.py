@@ -76,7 +76,7 @@ def text_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of every document, how many repeat earlier passages of 20 words or more, and a digest of the rest."""
     parsed = substring_dedup.remove_repeated_passages(_documents(spark, sf_dir), min_words=20)
     blank = r"[\x20\x09-\x0D]+"
-    kept = F.regexp_replace(F.regexp_replace("kept_text", blank, " "), "^ | $", "")
+    kept = F.regexp_replace(F.regexp_replace("kept_text", blank, " "), r"^ | \z", "")
     return parsed.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
