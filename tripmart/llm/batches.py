@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +16,26 @@ from tripmart.session import shared_dir
 
 
 class Memo(dict):
-    """Values computed once per distinct key; emptied when it holds ``limit`` keys.
+    """Values computed once per distinct key; emptied when keys and values fill ``max_bytes``.
 
     The limit bounds a worker's memory and never changes a result: a forgotten
-    key is computed again.
+    key is computed again. A key that would fill a hundredth alone is not kept.
     """
 
-    def __init__(self, compute: Callable, limit: int = 300_000):
+    def __init__(self, compute: Callable, max_bytes: int = 100_000_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.max_bytes, self.held = compute, max_bytes, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        value = self.compute(key)
+        size = getsizeof(key) + getsizeof(value) + 100
+        if 100 * size > self.max_bytes:
+            return value
+        if self.held + size > self.max_bytes:
             self.clear()
-        value = self[key] = self.compute(key)
+            self.held = 0
+        self.held += size
+        self[key] = value
         return value
 
 

@@ -1,17 +1,20 @@
-"""The operators of this subpackage, applied to the ``documents`` table of a data folder."""
+"""The operators of this subpackage, applied to the tables of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import (byte_level, fuzzy_hash, language_id, licenses, packing, quality_model, quality_rules, simhash,
-                          substring_dedup, token_counts)
+from tripmart.llm import (byte_level, fuzzy_hash, importance, language_id, licenses, packing, quality_model,
+                          quality_rules, simhash, substring_dedup, token_counts, url_filters, vector_codes)
 from tripmart.llm.batches import let_workers_import
 from tripmart.sources.tables import read_table
 
 CAPACITY = 2048
 
+# Sections of the web that are taken or left whatever links say.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     let_workers_import(spark)
@@ -60,10 +63,10 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one sequence."""
+    docs = _documents(spark, sf_dir)
     count = token_counts.token_count(F.col("text"), byte_level.default_path("word_bpe_49k.json"))
-    return (_documents(spark, sf_dir)
-            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-                    count.alias("n_tokens"))
+    return (docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+                        count.alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > CAPACITY))
 
 
@@ -82,8 +85,9 @@ def text_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_level_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded to byte-level tokens and decoded again, as digests."""
+    docs = _documents(spark, sf_dir)
     coded = byte_level.round_trip_column(F.col("text"), byte_level.default_path("byte_bpe_multi_50k.tiktoken"))
-    return (_documents(spark, sf_dir).select("doc_id", coded.alias("coded"))
+    return (docs.select("doc_id", coded.alias("coded"))
             .select("doc_id", "coded.n_tokens", F.sha2("coded.ids", 256).alias("ids_sha256"),
                     F.sha2("coded.decoded", 256).alias("decoded_sha256")))
 
@@ -91,3 +95,20 @@ def byte_level_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules.judge_documents(_documents(spark, sf_dir))
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A twentieth of all documents, drawn in favour of those that read like the benchmark texts."""
+    docs = _documents(spark, sf_dir)
+    return importance.draw_like_target(docs, read_table(spark, sf_dir, "benchmark"), percent=5, min_words=20)
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which web pages to take, by address rules and by the company their hosts keep."""
+    return url_filters.judge_pages(read_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def vector_codes_by_label(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as sixteen bytes, with the error this makes per vector and per label."""
+    let_workers_import(spark)
+    return vector_codes.compress_vectors(read_table(spark, sf_dir, "embeddings"))
