@@ -53,3 +53,8 @@ def sf_small():
 @pytest.fixture(scope="session")
 def sf_mid():
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf_odd():
+    return data_dir("odd")

@@ -250,17 +250,15 @@ def test_materialize_kinds(spark):
 
 
 def test_insert_only_merge_keeps_batch_repeats_and_ignores_replays(spark, tmp_path):
-    from tripmart.operators.merge import ensure_table, insert_new_rows
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("unique_row_id", T.StringType()), T.StructField("v", T.IntegerType()),
-                           T.StructField("pickup_date", T.DateType())])
-    spark.sql("DROP TABLE IF EXISTS merge_target")
-    ensure_table(spark, "merge_target", schema, str(tmp_path / "target"), ["pickup_date"])
+    from tripmart.operators.merge import AccumulatedTable
+    from tripmart.schemas import ddl_schema
+    schema = ddl_schema("unique_row_id string, v int, source_file string, pickup_month date")
+    target = AccumulatedTable(spark, "merge_target", str(tmp_path / "target"), schema)
     d = dt.date(2019, 1, 1)
-    insert_new_rows(spark, spark.createDataFrame([("a", 1, d)], schema), "merge_target")
-    batch = spark.createDataFrame([("a", 2, d), ("b", 3, d), ("b", 3, d), ("c", 4, None)], schema)
+    target.merge(spark.createDataFrame([("a", 1, "f1", d)], schema))
+    batch = spark.createDataFrame([("a", 2, "f2", d), ("b", 3, "f2", d), ("b", 3, "f2", d), ("c", 4, "f2", None)], schema)
     for _ in range(2):
-        insert_new_rows(spark, batch, "merge_target")
+        target.merge(batch)
         got = sorted((r.unique_row_id, r.v) for r in spark.table("merge_target").collect())
         assert got == [("a", 1), ("b", 3), ("b", 3), ("c", 4)]
 

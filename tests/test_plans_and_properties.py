@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tripmart.operators.merge import forget
 from tripmart.plans import facts, layout, loading, revenue, staging
 from tripmart.session import new_location
 from tripmart.sources.tables import read_trips, read_zones
@@ -100,6 +101,6 @@ def test_reload_after_the_catalog_forgets_the_table_adds_nothing(spark, sf_small
     location = new_location(spark, "prop_reload")
     loading.load_month(spark, month, "prop_reload", location, "yellow")
     stored = loading.loaded_rows(spark, "prop_reload", "yellow").count()
-    spark.sql("DROP TABLE prop_reload")
+    forget(spark, "prop_reload")
     loading.load_month(spark, month, "prop_reload", location, "yellow")
     assert loading.loaded_rows(spark, "prop_reload", "yellow").count() == stored

@@ -1,45 +1,50 @@
 """Insert-only merge into an accumulated table, and the earliest-file rule.
 
-The accumulated tables are Parquet tables partitioned by the day of the pickup
-time, or of the dropoff time where the pickup is missing. Rows with equal load keys
-have equal such days, so a batch can only collide with stored rows of the days it
-contains: the merge reads just those partitions (partition
-pruning), anti-joins the batch against their keys and appends what is new.
-Rows repeated inside the batch all go in; a key already stored is skipped; a
-replayed batch adds nothing.
-
-Plain Parquet appends are not transactional, so one writer per table runs at a
-time. If a job dies while committing, part of a batch may be stored; running
-the same batch again adds exactly the missing keys.
+An accumulated table is three things under one location:
+
+* ``<name>_rows``, a Parquet table that only grows. Every load writes its rows under its
+  own ``load_id``, so nothing stored is ever changed;
+* ``<name>_loads``, one record per load and file, written last and as a single file. A
+  load counts from the moment its record is there;
+* ``<name>``, a view of the rows whose load has a record.
+
+A load that stops halfway leaves rows that no record names: readers never see them, later loads
+don't compare with them, and running the load again stores all of its rows, repeats included.
+
+Stored rows are bucketed by their key and partitioned by month, so a load reads only the
+keys of its own months and shuffles none of them. One writer per table runs at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _comment(column_comments: dict[str, str] | None, name: str) -> str:
+    text = (column_comments or {}).get(name)
+    return " COMMENT '" + text.replace("'", "\\'") + "'" if text else ""
+
+
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
                  partition_by: list[str] | None = None, comment: str | None = None,
-                 column_comments: dict[str, str] | None = None) -> None:
+                 column_comments: dict[str, str] | None = None, buckets: tuple[str, int] | None = None) -> None:
     """Create a Parquet table at ``location`` if it does not exist yet, with optional descriptions.
 
+    ``buckets`` names a column to bucket by and the number of buckets.
+
     When the table is new to the catalog but its folder already holds
     partitions (written by an earlier process), those partitions are
     registered, so the data stored there is seen.
     """
     if spark.catalog.tableExists(name):
         return
-    column_comments = column_comments or {}
-
-    def column(f: T.StructField) -> str:
-        text = column_comments.get(f.name)
-        note = " COMMENT '" + text.replace("'", "\\'") + "'" if text else ""
-        return f"`{f.name}` {f.dataType.simpleString()}{note}"
-
-    cols = ", ".join(column(f) for f in schema.fields)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}{_comment(column_comments, f.name)}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    parts += f" CLUSTERED BY ({buckets[0]}) INTO {buckets[1]} BUCKETS" if buckets else ""
     note = f" COMMENT '{comment}'" if comment else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts}"
               f" LOCATION '{location}'{note}")
@@ -68,45 +73,6 @@ def batch_days(days_source: DataFrame, day: str) -> list:
     return [r[0] for r in days_source.select(day).distinct().collect()]
 
 
-def stored_keys(spark: SparkSession, table: str, key: str, day: str | None, days: list | None) -> DataFrame:
-    """Keys stored in ``table``, read only from the given day partitions."""
-    # files may have been added by another session (a streaming batch), so
-    # list the table afresh
-    spark.catalog.refreshTable(table)
-    stored = spark.table(table)
-    if day and days is not None:
-        present = [d for d in days if d is not None]
-        cond = F.col(day).isin(*present) if present else F.lit(False)
-        if any(d is None for d in days):
-            cond = cond | F.col(day).isNull()
-        stored = stored.filter(cond)
-    # one row per stored key: a key stored many times (repeats inside a file)
-    # collapses map-side instead of skewing the anti-join
-    return stored.select(key).distinct()
-
-
-def insert_new_rows(spark: SparkSession, batch: DataFrame, table: str, key: str = "unique_row_id",
-                    day: str | None = "pickup_date", days_source: DataFrame | None = None,
-                    days: list | None = None) -> None:
-    """Append the rows of ``batch`` whose ``key`` the table does not hold yet.
-
-    ``batch`` must have the table's columns. ``days_source`` may give the days
-    more cheaply than ``batch`` (any frame with the ``day`` column covering the
-    batch's days), or ``days`` may list them outright. Rows are written with
-    one rebalance on the day column so each day partition gets few, evenly
-    sized files.
-    """
-    if day and days is None:
-        days = batch_days(days_source if days_source is not None else batch, day)
-    existing = stored_keys(spark, table, key, day, days)
-    new = batch.join(existing, key, "left_anti")
-    columns = spark.table(table).columns
-    out = new.select(*columns)
-    if day:
-        out = rebalance_on(spark, out, day)
-    out.write.insertInto(table)
-
-
 def rebalance_on(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
     """Spread rows over the session's shuffle partitions by ``column`` before a partitioned write.
 
@@ -119,8 +85,9 @@ def rebalance_on(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", int(setting), column)
 
 
-def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str = "filename") -> DataFrame:
-    """Rows whose file is the earliest (smallest name) holding their key.
+def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str = "filename",
+                       known: DataFrame | None = None) -> DataFrame:
+    """Rows whose file is the earliest (smallest name) holding their key, unless ``known`` has the key.
 
     Every row of that file is kept, repeats included; the key's rows in later
     files are dropped. The first file per key comes from a map-side combined
@@ -129,4 +96,93 @@ def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str
     execution splits a skewed join partition).
     """
     first = df.groupBy(key).agg(F.min(file_col).alias(file_col))
+    if known is not None:
+        first = first.join(known, key, "left_anti")
     return df.join(first, [key, file_col], "left_semi")
+
+
+class AccumulatedTable:
+    """A table that monthly files are added to, each row once.
+
+    ``schema`` holds ``key``, ``file_col`` and ``month``, a date that equal keys share; null is a month too.
+    """
+
+    LOAD_RECORD = ("load_id string, source_file string, rows_delivered bigint, rows_inserted bigint, "
+                   "loaded_at timestamp")
+
+    def __init__(self, spark: SparkSession, name: str, location: str, schema: T.StructType,
+                 key: str = "unique_row_id", file_col: str = "source_file", month: str = "pickup_month",
+                 buckets: int | None = None, comment: str | None = None, column_comments: dict[str, str] | None = None):
+        self.spark, self.name, self.key, self.file_col, self.month = spark, name, key, file_col, month
+        self.rows, self.loads, self.columns = f"{name}_rows", f"{name}_loads", schema.fieldNames()
+        self.buckets = buckets or _shuffle_partitions(spark)
+        stored = T.StructType([f for f in schema.fields if f.name != month]
+                              + [T.StructField("load_id", T.StringType()), schema[month]])
+        ensure_table(spark, self.rows, stored, f"{location}/rows", ["load_id", month], comment, column_comments,
+                     (key, self.buckets))
+        ensure_table(spark, self.loads, T.StructType.fromDDL(self.LOAD_RECORD), f"{location}/loads",
+                     comment=f"finished loads of {name}")
+        if not spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{c}`{_comment(column_comments, c)}" for c in self.columns)
+            spark.sql(f"CREATE VIEW {name} ({columns}) AS SELECT {', '.join(f'`{c}`' for c in self.columns)} "
+                      f"FROM {self.rows} WHERE load_id IN (SELECT load_id FROM {self.loads})")
+
+    def _refreshed(self, table: str) -> DataFrame:
+        """The table with its files listed afresh, as another session may have added some."""
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
+
+    def read(self) -> DataFrame:
+        """All rows of finished loads."""
+        for table in (self.rows, self.loads):
+            self.spark.catalog.refreshTable(table)
+        return self.spark.table(self.name)
+
+    def known_keys(self, months: list) -> DataFrame:
+        """Distinct keys that finished loads stored in these months; read and counted without a shuffle."""
+        finished = [r[0] for r in self._refreshed(self.loads).select("load_id").distinct().collect()]
+        month = F.col(self.month)
+        stored = self._refreshed(self.rows).filter(
+            F.col("load_id").isin(finished) & (month.isin([m for m in months if m is not None])
+                                               | (month.isNull() if None in months else F.lit(False))))
+        return stored.select(self.key).distinct()
+
+    def merge(self, batch: DataFrame) -> list[dict]:
+        """Store the rows of ``batch`` whose key no finished load and no earlier file of the batch holds.
+
+        Returns one record per delivered file, also for those that add nothing. Files and months are
+        few, so their names and counts pass through the driver.
+        """
+        delivered = (batch.groupBy(self.file_col).agg(F.count(F.lit(1)).alias("n"), F.collect_set(self.month).alias("m"),
+                                                      F.count_if(F.col(self.month).isNull()).alias("no_month")).collect())
+        months = {m for r in delivered for m in r["m"]} | ({None} if any(r["no_month"] for r in delivered) else set())
+        if not delivered:
+            return []
+        load_id = uuid.uuid4().hex
+        new = earliest_file_rows(batch, self.key, self.file_col, self.known_keys(list(months)))
+        (new.withColumn("load_id", F.lit(load_id)).select(*self.spark.table(self.rows).columns)
+         .hint("rebalance", self.buckets, self.key).write.insertInto(self.rows))
+        inserted = {r[self.file_col]: r["count"] for r in self._refreshed(self.rows).filter(F.col("load_id") == load_id)
+                    .groupBy(self.file_col).count().collect()}
+        records = [{"source_file": r[self.file_col], "rows_delivered": r["n"],
+                    "rows_inserted": inserted.get(r[self.file_col], 0)} for r in delivered]
+        self._publish(load_id, records)
+        return records
+
+    def _publish(self, load_id: str, records: list[dict]) -> None:
+        rows = [(load_id, r["source_file"], r["rows_delivered"], r["rows_inserted"]) for r in records]
+        layout = self.LOAD_RECORD.rsplit(",", 1)[0]
+        (self.spark.createDataFrame(rows, layout).withColumn("loaded_at", F.current_timestamp()).coalesce(1)
+         .write.insertInto(self.loads))
+
+
+def forget(spark: SparkSession, name: str) -> None:
+    """Take an accumulated table out of the catalog; its files stay."""
+    spark.sql(f"DROP VIEW IF EXISTS {name}")
+    for table in (f"{name}_rows", f"{name}_loads"):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism

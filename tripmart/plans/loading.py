@@ -3,8 +3,10 @@
 A monthly load reads one file with the service's declared layout, stamps each
 row with its file name and a load key, creates the target table if absent and
 inserts only rows whose key the table lacks (see ``operators.merge``). A rerun
-of a loaded file adds nothing. A backfill loads a range of months in one scan
+of a loaded file adds nothing; a rerun of a load that stopped halfway gives what an
+undisturbed load gives. A backfill loads a range of months in one scan
 and gives the table that loading them one by one in file-name order gives.
+Files are told apart by their full name, so ``x.csv`` and ``x.csv.gz`` are two files.
 """
 
 from __future__ import annotations
@@ -17,12 +19,12 @@ from pyspark.sql import types as T
 
 from tripmart import schemas
 from tripmart.functions.keys import row_key
-from tripmart.operators.merge import earliest_file_rows, ensure_table, insert_new_rows, rebalance_on, truncate
+from tripmart.operators.merge import AccumulatedTable, ensure_table, forget, rebalance_on, truncate
 from tripmart.session import new_location
 from tripmart.sources.csv import csv_scan_typed
 from tripmart.sources.tables import read_trips
 
-DAY = "pickup_date"
+MONTH = "pickup_month"
 
 # Fields of the seven-field hex load key (green loads): the five-field trip
 # key plus fare and distance, so a corrected fare becomes a new row.
@@ -35,14 +37,14 @@ def key_columns(service: str, kind: str = "binary") -> list[str]:
     return cols + list(HEX_KEY_EXTRA) if kind == "hex" else cols
 
 
-def load_day(service: str) -> F.Column:
-    """Day a row is stored under: that of its pickup, or of its dropoff where it has none.
+def load_month_column(service: str) -> F.Column:
+    """Month a row is stored under: that of its pickup, or of its dropoff where it has none.
 
     The load key writes a missing time as nothing, so rows that differ only in
-    which of the two times is missing share a key; this day is equal for them.
+    which of the two times is missing share a key; this month is equal for them.
     """
     svc = schemas.service(service)
-    return F.to_date(F.coalesce(F.col(svc.pickup), F.col(svc.dropoff))).alias(DAY)
+    return F.to_date(F.date_trunc("month", F.coalesce(F.col(svc.pickup), F.col(svc.dropoff)))).alias(MONTH)
 
 
 def file_name_without_gz(col) -> F.Column:
@@ -84,64 +86,58 @@ def strict_copy(spark: SparkSession, path: str, landing: str, location: str, ser
 
 
 def stamp(raw: DataFrame, service: str, kind: str = "binary") -> DataFrame:
-    """Add ``unique_row_id``, ``filename`` and the pickup day to raw rows.
+    """Add ``unique_row_id``, ``filename`` and the storage month to raw rows.
 
     ``raw`` holds the service's raw columns and ``source_file``.
     """
-    svc = schemas.service(service)
+    file_name = F.coalesce("source_file", F.lit(""))
     return raw.select(
         row_key(key_columns(service, kind), output=kind).alias("unique_row_id"),
-        file_name_without_gz(F.col("source_file")).alias("filename"),
-        *svc.columns,
-        load_day(service),
+        file_name_without_gz(file_name).alias("filename"),
+        *schemas.service(service).columns,
+        file_name.alias("source_file"),
+        load_month_column(service),
     )
 
 
 def target_schema(service: str, kind: str = "binary") -> T.StructType:
-    svc = schemas.service(service)
     key_type = T.BinaryType() if kind == "binary" else T.StringType()
     fields = [T.StructField("unique_row_id", key_type), T.StructField("filename", T.StringType())]
-    fields += list(svc.schema.fields) + [T.StructField(DAY, T.DateType())]
-    return T.StructType(fields)
+    fields += list(schemas.service(service).schema.fields)
+    return T.StructType(fields + [T.StructField("source_file", T.StringType()), T.StructField(MONTH, T.DateType())])
 
 
 # Descriptions of the columns the loads add to the raw layout.
 LOAD_COLUMN_COMMENTS = {
     "unique_row_id": "MD5 of the trip key fields; a row whose key is stored already is not inserted again",
     "filename": "monthly file the row was first loaded from, without .gz",
-    DAY: "calendar day of the pickup time, or of the dropoff time where that is missing; partition column",
+    "source_file": "full name of that file",
+    "load_id": "load that stored the row",
+    MONTH: "month of the pickup time, or of the dropoff time where that is missing; partition column",
 }
 
 
-def create_target(spark: SparkSession, table: str, location: str, service: str, kind: str = "binary") -> None:
-    """Create the accumulated table, partitioned by pickup day, if absent."""
-    ensure_table(spark, table, target_schema(service, kind), location, [DAY],
-                 comment=f"accumulated {service} trips, one row per loaded file row",
-                 column_comments=schemas.COLUMN_COMMENTS | LOAD_COLUMN_COMMENTS)
+def accumulated_trips(spark: SparkSession, table: str, location: str, service: str,
+                      kind: str = "binary") -> AccumulatedTable:
+    """The accumulated table of a service, created if absent."""
+    return AccumulatedTable(spark, table, location, target_schema(service, kind), month=MONTH,
+                            comment=f"accumulated {service} trips, one row per loaded file row",
+                            column_comments=schemas.COLUMN_COMMENTS | LOAD_COLUMN_COMMENTS)
 
 
 def load_month(spark: SparkSession, raw_month: DataFrame, table: str, location: str, service: str,
-               kind: str = "binary", days: list | None = None) -> None:
-    """Insert-only merge of one month's rows into ``table``.
-
-    ``days`` may give the pickup days the month's rows touch, when known.
-    """
-    create_target(spark, table, location, service, kind)
-    days_source = raw_month.select(load_day(service))
-    insert_new_rows(spark, stamp(raw_month, service, kind), table, days_source=days_source, days=days)
+               kind: str = "binary") -> None:
+    """Insert-only merge of one month's rows into ``table``."""
+    accumulated_trips(spark, table, location, service, kind).merge(stamp(raw_month, service, kind))
 
 
 def load_month_via_landing(spark: SparkSession, raw_month: DataFrame, landing: str, landing_location: str,
-                           table: str, location: str, service: str, kind: str = "hex",
-                           days: list | None = None) -> None:
+                           table: str, location: str, service: str, kind: str = "hex") -> None:
     """Truncate and refill a landing table with one file, then merge it into ``table``."""
     stamped = stamp(raw_month, service, kind)
     ensure_table(spark, landing, stamped.schema, landing_location)
-    truncate(spark, landing)
-    stamped.write.insertInto(landing)
-    create_target(spark, table, location, service, kind)
-    landed = spark.table(landing)
-    insert_new_rows(spark, landed, table, days_source=landed.select(DAY), days=days)
+    stamped.write.insertInto(landing, overwrite=True)
+    accumulated_trips(spark, table, location, service, kind).merge(spark.table(landing))
 
 
 def backfill(spark: SparkSession, raw: DataFrame, table: str, location: str, service: str,
@@ -149,12 +145,10 @@ def backfill(spark: SparkSession, raw: DataFrame, table: str, location: str, ser
     """Load many monthly files in one run, as if loaded one by one in name order.
 
     For each key only the rows of the earliest file holding it are kept
-    (repeats inside that file included), then the insert-only merge skips keys
-    already stored, so running the backfill again adds nothing.
+    (repeats inside that file included), and keys already stored are skipped,
+    so running the backfill again adds nothing.
     """
-    create_target(spark, table, location, service, kind)
-    kept = earliest_file_rows(stamp(raw, service, kind))
-    insert_new_rows(spark, kept, table, days_source=raw.select(load_day(service)))
+    load_month(spark, raw, table, location, service, kind)
 
 
 def load_with_report(spark: SparkSession, raw: DataFrame, table: str, location: str, service: str) -> DataFrame:
@@ -163,27 +157,17 @@ def load_with_report(spark: SparkSession, raw: DataFrame, table: str, location:
     Returns ``service``, ``source_file``, ``rows_delivered``, ``rows_inserted`` and
     ``rows_known``. Files loaded before add nothing and still have their row.
     """
-    def stored() -> dict[str, int]:
-        """Rows stored per file: one short entry for each monthly file."""
-        spark.catalog.refreshTable(table)
-        return {r["filename"]: r["count"] for r in spark.table(table).groupBy("filename").count().collect()}
-
-    create_target(spark, table, location, service)
-    before = stored()
-    backfill(spark, raw, table, location, service)
-    added = [(name, n - before.get(name, 0)) for name, n in stored().items()]
-    inserted = spark.createDataFrame(added, "filename string, rows_inserted bigint")
-    return (raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_delivered"))
-            .withColumn("filename", file_name_without_gz(F.col("source_file"))).join(inserted, "filename", "left")
-            .withColumn("rows_inserted", F.coalesce("rows_inserted", F.lit(0).cast("bigint")))
-            .select(F.lit(service).alias("service"), "source_file", "rows_delivered", "rows_inserted",
-                    (F.col("rows_delivered") - F.col("rows_inserted")).alias("rows_known")))
+    records = accumulated_trips(spark, table, location, service).merge(stamp(raw, service))
+    rows = [(service, r["source_file"], r["rows_delivered"], r["rows_inserted"],
+             r["rows_delivered"] - r["rows_inserted"]) for r in records]
+    return spark.createDataFrame(
+        rows, "service string, source_file string, rows_delivered bigint, rows_inserted bigint, rows_known bigint")
 
 
 def select_months(df: DataFrame, service: str, months: list[tuple[int, int]]) -> DataFrame:
-    """Rows of the named monthly files (selection by file, not by pickup time)."""
+    """Rows of the named monthly files, compressed or not (selection by file, not by pickup time)."""
     svc = schemas.service(service)
-    names = [svc.file_name(y, m) for y, m in months]
+    names = [svc.file_name(y, m, suffix) for y, m in months for suffix in (".csv", ".csv.gz")]
     return df.filter(F.col("source_file").isin(*names))
 
 
@@ -219,9 +203,10 @@ def days_by_file(raw: DataFrame, day: F.Column) -> dict[str, list]:
 
 
 def loaded_rows(spark: SparkSession, table: str, service: str, kind: str = "binary") -> DataFrame:
-    """The accumulated table as stored, without the partition day."""
-    spark.catalog.refreshTable(table)
-    return spark.table(table).select(*[f.name for f in target_schema(service, kind).fields if f.name != DAY])
+    """The rows of all finished loads: key, file name and the raw columns."""
+    for stored in (f"{table}_rows", f"{table}_loads"):
+        spark.catalog.refreshTable(stored)
+    return spark.table(table).select("unique_row_id", "filename", *schemas.service(service).columns)
 
 
 # ---- jobs over a data folder -------------------------------------------------
@@ -231,7 +216,7 @@ def run_trip_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     reports = []
     for service in ("yellow", "green", "fhv"):
         table = f"{service}_trip_warehouse"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        forget(spark, table)
         reports.append(load_with_report(spark, read_trips(spark, root, service, declared=True), table,
                                         new_location(spark, table), service))
     return reduce(DataFrame.unionByName, reports)
@@ -241,13 +226,10 @@ def run_load_month(spark: SparkSession, root: str, files: list[str] | None = Non
                    table: str = "yellow_tripdata") -> DataFrame:
     """Load yellow monthly files one after another (default: every file, in name order)."""
     raw = split_by_file(spark, read_trips(spark, root, "yellow", declared=True))
-    touched = days_by_file(raw, load_day("yellow"))
-    files = files if files is not None else sorted(touched)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    forget(spark, table)
     location = new_location(spark, table)
-    for name in files:
-        load_month(spark, raw.filter(F.col("source_file") == name), table, location, "yellow",
-                   days=touched.get(name, []))
+    for name in files if files is not None else delivered_files(raw):
+        load_month(spark, raw.filter(F.col("source_file") == name), table, location, "yellow")
     return loaded_rows(spark, table, "yellow")
 
 
@@ -255,15 +237,13 @@ def run_load_month_hex_key(spark: SparkSession, root: str, files: list[str] | No
                            table: str = "green_tripdata") -> DataFrame:
     """Load green monthly files through a landing table, keyed by the seven-field hex digest."""
     raw = split_by_file(spark, read_trips(spark, root, "green", declared=True))
-    touched = days_by_file(raw, load_day("green"))
-    files = files if files is not None else sorted(touched)
     landing = f"{table}_staging"
-    for name in (table, landing):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    forget(spark, table)
+    spark.sql(f"DROP TABLE IF EXISTS {landing}")
     location, landing_location = new_location(spark, table), new_location(spark, landing)
-    for name in files:
+    for name in files if files is not None else delivered_files(raw):
         load_month_via_landing(spark, raw.filter(F.col("source_file") == name), landing, landing_location,
-                               table, location, "green", kind="hex", days=touched.get(name, []))
+                               table, location, "green", kind="hex")
     return loaded_rows(spark, table, "green", kind="hex")
 
 
@@ -271,7 +251,7 @@ def run_backfill_months(spark: SparkSession, root: str, start: tuple[int, int] =
                         end: tuple[int, int] = (2020, 12), table: str = "yellow_tripdata_backfill") -> DataFrame:
     """Backfill yellow files of a month range into an empty table in one run."""
     raw = select_months(read_trips(spark, root, "yellow", declared=True), "yellow", month_range(start, end))
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    forget(spark, table)
     backfill(spark, raw, table, new_location(spark, table), "yellow")
     return loaded_rows(spark, table, "yellow")
 

@@ -9,7 +9,7 @@ always accepted, and the merge compares against the whole stored table.
 Inside one micro-batch several files may arrive together; the earliest-file
 rule keeps, for each key, only the rows of the smallest file name, as loading
 the files one by one in name order would. A batch that is replayed after a
-failure adds nothing, because its keys are already stored.
+failure adds nothing if its load was finished, and is stored whole if it was not.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.operators.merge import earliest_file_rows, insert_new_rows
-from tripmart.plans.loading import create_target, load_day, stamp
+from tripmart.operators.merge import AccumulatedTable
+from tripmart.plans.loading import accumulated_trips, stamp
 from tripmart.sources.csv import TIME_FORMAT
 
 
@@ -47,12 +47,12 @@ def file_stream(spark: SparkSession, source_dir: str, service: str, max_files_pe
     return stream.select(*svc.columns, F.col("_metadata.file_name").alias("source_file"))
 
 
-def merge_batch(spark: SparkSession, table: str, service: str, kind: str = "binary"):
-    """``foreachBatch`` function: earliest-file rule, then insert-only merge."""
+def merge_batch(table: AccumulatedTable, service: str, kind: str = "binary"):
+    """``foreachBatch`` function: merge the batch, reading its files once."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        kept = earliest_file_rows(stamp(batch, service, kind))
-        days = batch.select(load_day(service))
-        insert_new_rows(spark, kept, table, days_source=days)
+        rows = stamp(batch, service, kind).persist()
+        table.merge(rows)
+        rows.unpersist()
 
     return apply
 
@@ -65,9 +65,9 @@ def incremental_file_load(spark: SparkSession, source_dir: str, service: str, ta
     Run it on a schedule or after files land; each run resumes from the
     checkpoint.
     """
-    create_target(spark, table, location, service, kind)
+    target = accumulated_trips(spark, table, location, service, kind)
     query = (file_stream(spark, source_dir, service, max_files_per_batch, mode=mode)
-             .writeStream.foreachBatch(merge_batch(spark, table, service, kind))
+             .writeStream.foreachBatch(merge_batch(target, service, kind))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
