@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -104,3 +105,17 @@ def test_reload_after_the_catalog_forgets_the_table_adds_nothing(spark, sf_small
     forget(spark, "prop_reload")
     loading.load_month(spark, month, "prop_reload", location, "yellow")
     assert loading.loaded_rows(spark, "prop_reload", "yellow").count() == stored
+
+
+def test_quarterly_revenue_reads_its_own_and_the_compared_columns(spark, sf_small):
+    plan = _plan(revenue.run_quarterly_revenue(spark, sf_small))
+    read = {c for scan in re.findall(r"FileScan parquet \[([^]]*)", plan) for c in re.findall(r"(\w+)#", scan)}
+    assert read == {"vendorid", "lpep_pickup_datetime", "tpep_pickup_datetime", "payment_type", "pulocationid",
+                    "dolocationid", "total_amount"}
+
+
+def test_fewer_staged_columns_come_from_the_same_rows(spark, sf_small):
+    raw = read_trips(spark, sf_small, "yellow")
+    for columns in (["tripid", "total_amount"], ["tripid", "dropoff_datetime", "fare_amount"], ["tripid"]):
+        some, whole = staging.stage_yellow(raw, columns), staging.stage_yellow(raw).select(columns)
+        assert some.exceptAll(whole).isEmpty() and whole.exceptAll(some).isEmpty()

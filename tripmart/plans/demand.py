@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tripmart import schemas
 from tripmart.functions.time import month_start
 from tripmart.operators.joins import lookup_join
-from tripmart.plans.facts import FACT_TRIPS_SQL, fact_trips
-from tripmart.plans.staging import stage_green, stage_yellow
+from tripmart.plans.facts import FACT_TRIPS_SQL, taxi_facts
 from tripmart.sources.tables import read_trips, read_zones
 
 
@@ -80,19 +79,15 @@ def run_airport_trip_share(spark: SparkSession, root: str) -> DataFrame:
     return yellow.unionByName(green)
 
 
-def _facts(spark: SparkSession, root: str) -> DataFrame:
-    return fact_trips(stage_green(read_trips(spark, root, "green")),
-                      stage_yellow(read_trips(spark, root, "yellow")), read_zones(spark, root))
-
-
 def run_hourly_trip_profile(spark: SparkSession, root: str) -> DataFrame:
     """Trips and mean total per service, pickup weekday and hour."""
-    return hourly_trip_profile(_facts(spark, root))
+    return hourly_trip_profile(taxi_facts(spark, root, ["pickup_datetime", "total_amount"]))
 
 
 def run_tip_share_by_payment(spark: SparkSession, root: str) -> DataFrame:
     """Tip percent of fares per service, pickup month and payment label."""
-    return tip_share_by_payment(_facts(spark, root))
+    return tip_share_by_payment(taxi_facts(
+        spark, root, ["pickup_datetime", "payment_type_description", "fare_amount", "tip_amount"]))
 
 
 def run_hvfhv_operator_monthly_trips(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.joins import known_zone_route_join
 from tripmart.plans.staging import (STAGE_FHV_2019_SQL, STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_fhv,
-                                    stage_green, stage_yellow)
+                                    stage_green, stage_yellow, staged_taxi_trips)
 from tripmart.sources.tables import publish_view, read_trips, read_zones, write_table
 
 
@@ -38,9 +38,13 @@ def tag_service(staged: DataFrame, label: str, column: str = "service_type") ->
 
 
 def fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame) -> DataFrame:
-    """Staged green and yellow trips tagged by service, with borough and zone at both ends."""
+    """Staged green and yellow trips tagged by service, with borough and zone at both ends.
+
+    Staged trips need their two location IDs; of the other columns, those that are there are kept.
+    """
     both = tag_service(green_staged, "Green").unionByName(tag_service(yellow_staged, "Yellow"))
-    return known_zone_route_join(both, zones).select(*FACT_COLUMNS)
+    facts = known_zone_route_join(both, zones)
+    return facts.select(*[c for c in FACT_COLUMNS if c in facts.columns])
 
 
 FHV_FACT_COLUMNS = [
@@ -89,6 +93,12 @@ def build_dim_fhv_trips(spark: SparkSession, root: str, year: int = 2019,
     return write_table(dim_fhv_trips(facts), spark, "dim_fhv_trips")
 
 
+def taxi_facts(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Taxi facts computed on the fly; ``columns`` names the staged columns wanted besides the location IDs."""
+    wanted = None if columns is None else [*columns, "pickup_locationid", "dropoff_locationid"]
+    return fact_trips(*staged_taxi_trips(spark, root, wanted), read_zones(spark, root))
+
+
 def run_dim_zones(spark: SparkSession, root: str) -> DataFrame:
     """Zone dimension, stored as the ``dim_zones`` table."""
     return build_dim_zones(spark, root)

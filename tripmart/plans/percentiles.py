@@ -15,9 +15,9 @@ from tripmart.functions.codes import percent_text
 from tripmart.functions.time import duration_seconds, in_period
 from tripmart.operators.quantiles import approx_quantiles, continuous_percentiles, discrete_quantiles
 from tripmart.plans.facts import (DIM_FHV_TRIPS_SQL, FACT_TRIPS_SQL, build_dim_fhv_trips, dim_fhv_trips,
-                                  fact_fhv_trips, fact_trips)
+                                  fact_fhv_trips, taxi_facts)
 from tripmart.plans.revenue import tagged_staging
-from tripmart.plans.staging import stage_fhv, stage_green, stage_yellow
+from tripmart.plans.staging import stage_fhv, staged_taxi_trips
 from tripmart.sources.tables import read_trips, read_zones, write_table
 
 # Fare levels: the 90th, 95th and 97th boundaries of a 101-bucket split.
@@ -123,9 +123,8 @@ def routes_from_zone(p90: DataFrame, pickup_zone: str, year: int, month: int) ->
 
 # ---- jobs over a data folder -------------------------------------------------
 
-def _facts(spark: SparkSession, root: str) -> DataFrame:
-    return fact_trips(stage_green(read_trips(spark, root, "green")),
-                      stage_yellow(read_trips(spark, root, "yellow")), read_zones(spark, root))
+def _fares(spark: SparkSession, root: str) -> DataFrame:
+    return taxi_facts(spark, root, ["pickup_datetime", "fare_amount"])
 
 
 def _dim_fhv_month(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
@@ -137,25 +136,25 @@ def _dim_fhv_month(spark: SparkSession, root: str, year: int, month: int) -> Dat
 
 def run_monthly_fare_percentiles(spark: SparkSession, root: str, year: int = 2020, month: int = 4) -> DataFrame:
     """Approximate fare p90/p95/p97 per service for one month (default 2020-04), as text."""
-    return monthly_fare_percentiles(_facts(spark, root), year, month)
+    return monthly_fare_percentiles(_fares(spark, root), year, month)
 
 
 def run_monthly_fare_percentiles_exact(spark: SparkSession, root: str, year: int = 2020,
                                        month: int = 4) -> DataFrame:
     """Exact discrete fare quantiles per service for one month (default 2020-04)."""
-    return monthly_fare_percentiles(_facts(spark, root), year, month, exact=True, formatted=False)
+    return monthly_fare_percentiles(_fares(spark, root), year, month, exact=True, formatted=False)
 
 
 def run_continuous_fare_percentiles(spark: SparkSession, root: str, year: int = 2020,
                                     month: int = 4) -> DataFrame:
     """Interpolated fare p90/p95/p97 per service for one month (default 2020-04)."""
-    return continuous_fare_percentiles(_facts(spark, root), year, month)
+    return continuous_fare_percentiles(_fares(spark, root), year, month)
 
 
 def run_valid_fare_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate fare percentiles per taxi type and month over valid cash trips."""
-    return valid_fare_percentiles(stage_green(read_trips(spark, root, "green")),
-                                  stage_yellow(read_trips(spark, root, "yellow")))
+    return valid_fare_percentiles(*staged_taxi_trips(
+        spark, root, ["pickup_datetime", "fare_amount", "trip_distance", "payment_type_description"]))
 
 
 def run_route_travel_time_p90(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +186,7 @@ def run_percentile_report_tables(spark: SparkSession, root: str) -> DataFrame:
     Returns what the tables ``monthly_fare_percentiles`` (April 2020) and
     ``nth_slowest_route`` (November 2019) hold. A second run replaces them.
     """
-    fares = write_table(monthly_fare_percentiles(_facts(spark, root), 2020, 4), spark, "monthly_fare_percentiles")
+    fares = write_table(monthly_fare_percentiles(_fares(spark, root), 2020, 4), spark, "monthly_fare_percentiles")
     p90 = route_travel_time_p90(_dim_fhv_month(spark, root, 2019, 11), exact=True)
     routes = write_table(nth_slowest_route(p90, read_zones(spark, root).select("zone"), 2019, 11), spark,
                          "nth_slowest_route")

@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.plans.facts import fact_trips
+from tripmart import schemas
+from tripmart.plans.facts import fact_trips, taxi_facts
+from tripmart.plans.loading import month_range
 from tripmart.plans.revenue import MONTHLY_ZONE_REVENUE_SQL, monthly_zone_revenue
-from tripmart.plans.staging import STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_green, stage_yellow
+from tripmart.plans.staging import STAGE_GREEN_SQL, STAGE_YELLOW_SQL, staged_taxi_trips
 from tripmart.sources.lake import file_year_month
-from tripmart.sources.tables import read_trips, read_zones
+from tripmart.sources.tables import read_trips, read_zones, write_table
 
 # Accepted payment type codes.
 ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5, 6]
 ZONE_COLUMNS = ["pickup_locationid", "dropoff_locationid"]
+# What the test of the revenue report needs of each trip.
+REVENUE_COLUMNS = ["pickup_datetime", "total_amount"]
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -115,50 +119,43 @@ def _status_rows(df: DataFrame) -> DataFrame:
 
 def quality_report(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame,
                    revenue: DataFrame) -> DataFrame:
-    """One status row per data test of the model build (eleven tests)."""
-    zone_keys = zones.select(F.col("locationid").cast("bigint").alias("_zone")).distinct()
-    rows = []
+    """One status row per data test of the model build (eleven tests).
+
+    All tests of both staged models come from one pass: rows are flagged, counted per trip ID, and
+    those counts are added up per model.
+    """
+    columns = ["tripid", "payment_type", *ZONE_COLUMNS]
+    flagged = None
     for name, df in _models(green_staged, yellow_staged):
-        dup = (check_unique(df, "tripid").agg(F.count(F.lit(1)).alias("failures"))
-               .select(F.lit(name).alias("model"), F.lit("unique").alias("test"),
-                       F.lit("tripid").alias("column_name"), "failures"))
-        rows.append(dup)
-        flagged = df.select("tripid", "payment_type", *ZONE_COLUMNS)
-        for column in ZONE_COLUMNS:
-            flagged = (flagged.join(zone_keys.withColumnRenamed("_zone", f"_{column}_zone"),
-                                    F.col(column) == F.col(f"_{column}_zone"), "left"))
-        bad_payment = F.when(~F.col("payment_type").isin(*ACCEPTED_PAYMENT_TYPES), F.col("payment_type"))
-        counts = flagged.agg(
-            F.count_if(F.col("tripid").isNull()).alias("not_null"),
-            *[F.count_if(F.col(c).isNotNull() & F.col(f"_{c}_zone").isNull()).alias(c) for c in ZONE_COLUMNS],
-            F.count_distinct(bad_payment).alias("accepted_values"),
-        )
-        stacked = counts.select(F.explode(F.array(
-            F.struct(F.lit("not_null").alias("test"), F.lit("tripid").alias("column_name"),
-                     F.col("not_null").alias("failures")),
-            *[F.struct(F.lit("relationships").alias("test"), F.lit(c).alias("column_name"),
-                       F.col(c).alias("failures")) for c in ZONE_COLUMNS],
-            F.struct(F.lit("accepted_values").alias("test"), F.lit("payment_type").alias("column_name"),
-                     F.col("accepted_values").alias("failures")),
-        )).alias("_t")).select(F.lit(name).alias("model"), "_t.test", "_t.column_name", "_t.failures")
-        rows.append(stacked)
-    rows.append(revenue_null_count(revenue).select(
+        tagged = df.select(F.lit(name).alias("model"), *columns)
+        flagged = tagged if flagged is None else flagged.unionByName(tagged)
+    keys = zones.select(F.col("locationid").cast("bigint").alias("_zone")).distinct()
+    for column in ZONE_COLUMNS:
+        flagged = flagged.join(keys.withColumnRenamed("_zone", f"_{column}"), F.col(column) == F.col(f"_{column}"), "left")
+    bad_payment = F.when(~F.col("payment_type").isin(*ACCEPTED_PAYMENT_TYPES), F.col("payment_type"))
+    per_trip = flagged.groupBy("model", "tripid").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set(bad_payment).alias("payment_type"),
+        *[F.count_if(F.col(c).isNotNull() & F.col(f"_{c}").isNull()).alias(c) for c in ZONE_COLUMNS])
+    no_id = F.col("tripid").isNull()
+    # One row of zero counts per model keeps models without rows in the report.
+    none = F.array([F.struct(F.lit(name).alias("model"), F.lit(None).cast("string").alias("tripid"),
+                             F.lit(0).cast("bigint").alias("n"), F.array().cast("array<bigint>").alias("payment_type"),
+                             *[F.lit(0).cast("bigint").alias(c) for c in ZONE_COLUMNS])
+                    for name, _ in _models(green_staged, yellow_staged)])
+    per_trip = per_trip.unionByName(zones.sparkSession.range(1).select(F.inline(none)))
+    counts = per_trip.groupBy("model").agg(
+        F.count_if(~no_id & (F.col("n") > 1)).alias("unique"), F.sum(F.when(no_id, F.col("n")).otherwise(0)).alias("not_null"),
+        # codes are few, so the set of bad ones is small
+        F.size(F.array_distinct(F.flatten(F.collect_set("payment_type")))).alias("accepted_values"),
+        *[F.sum(c).alias(c) for c in ZONE_COLUMNS])
+    tests = [("unique", "tripid", "unique"), ("not_null", "tripid", "not_null"),
+             ("accepted_values", "payment_type", "accepted_values"), *[("relationships", c, c) for c in ZONE_COLUMNS]]
+    rows = counts.select("model", F.inline(F.array([
+        F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"), F.col(count).cast("bigint").alias("failures"))
+        for test, column, count in tests])))
+    return _status_rows(rows.unionByName(revenue_null_count(revenue).select(
         F.lit("monthly_zone_revenue").alias("model"), F.lit("not_null").alias("test"),
-        F.lit("revenue_monthly_total_amount").alias("column_name"), F.col("null_rows").alias("failures")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return _status_rows(out)
-
-
-def expected_monthly_files(service: str, start: tuple[int, int], end: tuple[int, int]) -> list[str]:
-    """File names of every month from ``start`` to ``end`` (inclusive), as (year, month)."""
-    names = []
-    year, month = start
-    while (year, month) <= end:
-        names.append(f"{service}_tripdata_{year:04d}-{month:02d}.csv.gz")
-        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
-    return names
+        F.lit("revenue_monthly_total_amount").alias("column_name"), F.col("null_rows").alias("failures"))))
 
 
 def load_audit(spark: SparkSession, trips: DataFrame, expected: list[str]) -> DataFrame:
@@ -179,39 +176,35 @@ def load_audit(spark: SparkSession, trips: DataFrame, expected: list[str]) -> Da
 
 # ---- jobs over a data folder -------------------------------------------------
 
-def _staged(spark: SparkSession, root: str):
-    return stage_green(read_trips(spark, root, "green")), stage_yellow(read_trips(spark, root, "yellow"))
-
-
 def run_check_unique_tripid(spark: SparkSession, root: str) -> DataFrame:
     """Trip IDs occurring more than once per staged model."""
-    return unique_tripid_failures(*_staged(spark, root))
+    return unique_tripid_failures(*staged_taxi_trips(spark, root, ["tripid"]))
 
 
 def run_check_not_null_tripid(spark: SparkSession, root: str) -> DataFrame:
     """Null trip IDs per staged model."""
-    return null_tripid_counts(*_staged(spark, root))
+    return null_tripid_counts(*staged_taxi_trips(spark, root, ["tripid"]))
 
 
 def run_check_zone_relationship(spark: SparkSession, root: str) -> DataFrame:
     """Staged zone IDs missing from the zone lookup, with counts."""
-    return zone_relationship_failures(*_staged(spark, root), read_zones(spark, root))
+    return zone_relationship_failures(*staged_taxi_trips(spark, root, ZONE_COLUMNS), read_zones(spark, root))
 
 
 def run_check_payment_type_values(spark: SparkSession, root: str) -> DataFrame:
     """Staged payment codes outside 1 to 6, with counts."""
-    return payment_type_failures(*_staged(spark, root))
+    return payment_type_failures(*staged_taxi_trips(spark, root, ["payment_type"]))
 
 
 def run_check_revenue_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Monthly zone revenue rows with a null total."""
-    green, yellow = _staged(spark, root)
-    return revenue_null_count(monthly_zone_revenue(fact_trips(green, yellow, read_zones(spark, root))))
+    return revenue_null_count(monthly_zone_revenue(taxi_facts(spark, root, REVENUE_COLUMNS)))
 
 
 def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """One status row per data test of the model build."""
-    green, yellow = _staged(spark, root)
+    """One status row per data test of the model build; trips are staged once and stored."""
+    green, yellow = (write_table(df, spark, f"tested_{name}_trips") for name, df in zip(
+        ("green", "yellow"), staged_taxi_trips(spark, root, [*REVENUE_COLUMNS, *ZONE_COLUMNS, "tripid", "payment_type"])))
     zones = read_zones(spark, root)
     revenue = monthly_zone_revenue(fact_trips(green, yellow, zones))
     return quality_report(green, yellow, zones, revenue)
@@ -220,7 +213,8 @@ def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def run_load_audit(spark: SparkSession, root: str, service: str = "green",
                    start: tuple[int, int] = (2019, 1), end: tuple[int, int] = (2020, 12)) -> DataFrame:
     """Rows per monthly file against the expected months; absent files flagged."""
-    return load_audit(spark, read_trips(spark, root, service), expected_monthly_files(service, start, end))
+    return load_audit(spark, read_trips(spark, root, service),
+                      [schemas.service(service).file_name(*month) for month in month_range(start, end)])
 
 
 # ---- reference SQL (DuckDB dialect) ------------------------------------------

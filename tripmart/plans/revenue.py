@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.time import in_period, month_start, quarter_label, ts_literal
-from tripmart.plans.facts import FACT_FHV_TRIPS_SQL, FACT_TRIPS_SQL, build_fact_trips, fact_fhv_trips, fact_trips
-from tripmart.plans.staging import STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_fhv, stage_green, stage_yellow
+from tripmart.plans.facts import FACT_FHV_TRIPS_SQL, FACT_TRIPS_SQL, build_fact_trips, fact_fhv_trips, taxi_facts
+from tripmart.plans.staging import STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_fhv, staged_taxi_trips
 from tripmart.plans.union import union_common_columns
 from tripmart.sources.lake import report_write
 from tripmart.sources.tables import read_trips, read_zones, write_table
@@ -39,18 +39,19 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
     """Revenue per pickup zone name, pickup month and service.
 
     Zone IDs sharing a name merge into one row. Sums are exact decimals; the
-    trip count counts non-null trip IDs; means skip nulls.
+    trip count counts non-null trip IDs; means skip nulls. Columns that ``facts``
+    lacks give no figure.
     """
     keys = [F.col("pickup_zone").alias("revenue_zone"),
             month_start("pickup_datetime").alias("revenue_month"),
             F.col("service_type")]
-    aggs = [F.sum(src).alias(dst) for src, dst in ZONE_REVENUE_SUMS]
-    aggs += [
-        F.count("tripid").alias("total_monthly_trips"),
-        F.avg(F.col("passenger_count").cast("double")).alias("avg_monthly_passenger_count"),
-        F.avg("trip_distance").cast("double").alias("avg_monthly_trip_distance"),
+    figures = [(src, F.sum(src).alias(dst)) for src, dst in ZONE_REVENUE_SUMS]
+    figures += [
+        ("tripid", F.count("tripid").alias("total_monthly_trips")),
+        ("passenger_count", F.avg(F.col("passenger_count").cast("double")).alias("avg_monthly_passenger_count")),
+        ("trip_distance", F.avg("trip_distance").cast("double").alias("avg_monthly_trip_distance")),
     ]
-    return facts.groupBy(*keys).agg(*aggs)
+    return facts.groupBy(*keys).agg(*[figure for src, figure in figures if src in facts.columns])
 
 
 LOCATION_REVENUE_SUMS = [
@@ -181,8 +182,7 @@ def recent_trips(facts: DataFrame, days_back: int = 30, as_of: dt.date | None =
 
 # ---- jobs over a data folder -------------------------------------------------
 
-def _staged(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return stage_green(read_trips(spark, root, "green")), stage_yellow(read_trips(spark, root, "yellow"))
+QUARTERLY_COLUMNS = ["pickup_datetime", "total_amount"]
 
 
 def run_quarterly_revenue_range(spark: SparkSession, root: str) -> DataFrame:
@@ -208,17 +208,17 @@ def run_monthly_location_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def run_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Positive trip totals per taxi type, pickup year and quarter."""
-    return quarterly_revenue(*_staged(spark, root))
+    return quarterly_revenue(*staged_taxi_trips(spark, root, QUARTERLY_COLUMNS))
 
 
 def run_best_worst_quarter(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
     """Best and worst quarter of one year (default 2020) per taxi type."""
-    return best_worst_quarter(quarterly_revenue(*_staged(spark, root)), year)
+    return best_worst_quarter(quarterly_revenue(*staged_taxi_trips(spark, root, QUARTERLY_COLUMNS)), year)
 
 
 def run_quarterly_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly revenue against the same quarter one year earlier."""
-    return quarterly_yoy_growth(quarterly_revenue(*_staged(spark, root)))
+    return quarterly_yoy_growth(quarterly_revenue(*staged_taxi_trips(spark, root, QUARTERLY_COLUMNS)))
 
 
 def run_daily_trip_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -228,22 +228,21 @@ def run_daily_trip_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
     """Trips per service and payment type over staged green and yellow trips."""
-    return payment_type_mix(*_staged(spark, root))
+    return payment_type_mix(*staged_taxi_trips(spark, root, ["payment_type", "payment_type_description"]))
 
 
 def run_service_trip_counts(spark: SparkSession, root: str, year: int = 2019, month: int = 7) -> DataFrame:
     """Counts per service for one month; the month filter reaches the trip scans."""
-    zones = read_zones(spark, root)
-    taxi = fact_trips(*_staged(spark, root), zones)
-    fhv = fact_fhv_trips(stage_fhv(read_trips(spark, root, "fhv")), zones)
+    taxi = taxi_facts(spark, root, ["pickup_datetime"])
+    fhv = fact_fhv_trips(stage_fhv(read_trips(spark, root, "fhv")), read_zones(spark, root))
     return service_trip_counts(taxi, fhv, year, month)
 
 
 def run_recent_trips(spark: SparkSession, root: str, days_back: int = 30,
                      as_of: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
     """Fact rows picked up in the last ``days_back`` days before ``as_of`` (default 2020-12-31)."""
-    zones = read_zones(spark, root)
-    return recent_trips(fact_trips(*_staged(spark, root), zones), days_back, as_of)
+    staged = ["tripid", "vendorid", "pickup_datetime", "dropoff_datetime", "total_amount"]
+    return recent_trips(taxi_facts(spark, root, staged), days_back, as_of)
 
 
 # ---- reference SQL (DuckDB dialect) ------------------------------------------

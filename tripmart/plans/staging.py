@@ -34,6 +34,18 @@ _STAGED_RAW = {
                "improvement_surcharge", "total_amount"],
 }
 
+# Among rows of one vendor and pickup time, the one whose columns sort first in this order stays
+# (nulls first). Columns that most reports need come first: a report then compares rows by
+# the columns up to its last one, reads no others, and still gets values of the same row.
+_COMPARED_FIRST = ["payment_type", "pulocationid", "dolocationid", "total_amount", "fare_amount", "tip_amount",
+                   "trip_distance"]
+
+
+def _comparison_order(service: str) -> list[str]:
+    return _COMPARED_FIRST + [c for c in _STAGED_RAW[service]
+                              if c not in _COMPARED_FIRST and c not in ("vendorid", schemas.service(service).pickup)]
+
+
 STAGED_COLUMNS = [
     "tripid", "vendorid", "ratecodeid", "pickup_locationid", "dropoff_locationid", "pickup_datetime",
     "dropoff_datetime", "store_and_fwd_flag", "passenger_count", "trip_distance", "trip_type",
@@ -42,57 +54,57 @@ STAGED_COLUMNS = [
 ]
 
 
-def stage_taxi(raw: DataFrame, service: str) -> DataFrame:
-    """Stage raw green or yellow trips (21 columns, one row per vendor and pickup time)."""
+def stage_taxi(raw: DataFrame, service: str, columns: list[str] | None = None) -> DataFrame:
+    """Stage raw green or yellow trips, one row per vendor and pickup time.
+
+    ``columns`` names the staged columns wanted (default: all 21); raw columns that they don't need are not read.
+    """
     svc = schemas.service(service)
     if service not in _STAGED_RAW:
         raise ValueError("taxi staging is defined for green and yellow trips")
     pickup, dropoff = svc.pickup, svc.dropoff
-    kept = raw.select(*_STAGED_RAW[service]).filter(F.col("vendorid").isNotNull())
+    columns = [c for c in STAGED_COLUMNS if columns is None or c in columns]
+    raw_names = {"pickup_locationid": "pulocationid", "dropoff_locationid": "dolocationid", "dropoff_datetime": dropoff,
+                 "payment_type_description": "payment_type"}
+    order = _comparison_order(service)
+    needed = 1 + max((order.index(name) for name in (raw_names.get(c, c) for c in columns) if name in order), default=-1)
+    kept = raw.select("vendorid", pickup, *order[:needed]).filter(F.col("vendorid").isNotNull())
     survivors = one_row_per_key(kept, ["vendorid", pickup])
 
+    payment = F.coalesce(F.col("payment_type").cast("bigint"), F.lit(0).cast("bigint"))
+    staged = {
+        "tripid": surrogate_key(["vendorid", pickup]),
+        "pickup_locationid": F.col("pulocationid").cast("bigint"),
+        "dropoff_locationid": F.col("dolocationid").cast("bigint"),
+        "pickup_datetime": F.col(pickup),
+        "dropoff_datetime": F.col(dropoff),
+        "store_and_fwd_flag": F.col("store_and_fwd_flag"),
+        "payment_type": payment,
+        "payment_type_description": payment_description(payment),
+        **{c: F.col(c).cast("bigint") for c in ("vendorid", "ratecodeid", "passenger_count")},
+        **{c: strict_cast(c, MONEY, c) for c in ("trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount",
+                                                 "tolls_amount", "improvement_surcharge", "total_amount")},
+    }
     if service == "green":
-        trip_type = F.col("trip_type").try_cast("bigint")
-        ehail_fee = strict_cast("ehail_fee", MONEY, "ehail_fee")
+        staged |= {"trip_type": F.col("trip_type").try_cast("bigint"),
+                   "ehail_fee": strict_cast("ehail_fee", MONEY, "ehail_fee")}
     else:
-        trip_type = F.lit(1).cast("bigint")
-        ehail_fee = F.lit(0).cast(MONEY)
-    payment = F.coalesce(F.col("payment_type").cast("bigint"), F.lit(0).cast("bigint"))
+        staged |= {"trip_type": F.lit(1).cast("bigint"), "ehail_fee": F.lit(0).cast(MONEY)}
+    return survivors.select(*[staged[c].alias(c) for c in columns])
 
-    def money(c: str):
-        return strict_cast(c, MONEY, c).alias(c)
-
-    return survivors.select(
-        surrogate_key(["vendorid", pickup]).alias("tripid"),
-        F.col("vendorid").cast("bigint").alias("vendorid"),
-        F.col("ratecodeid").cast("bigint").alias("ratecodeid"),
-        F.col("pulocationid").cast("bigint").alias("pickup_locationid"),
-        F.col("dolocationid").cast("bigint").alias("dropoff_locationid"),
-        F.col(pickup).alias("pickup_datetime"),
-        F.col(dropoff).alias("dropoff_datetime"),
-        F.col("store_and_fwd_flag"),
-        F.col("passenger_count").cast("bigint").alias("passenger_count"),
-        money("trip_distance"),
-        trip_type.alias("trip_type"),
-        money("fare_amount"),
-        money("extra"),
-        money("mta_tax"),
-        money("tip_amount"),
-        money("tolls_amount"),
-        ehail_fee.alias("ehail_fee"),
-        money("improvement_surcharge"),
-        money("total_amount"),
-        payment.alias("payment_type"),
-        payment_description(payment).alias("payment_type_description"),
-    )
+
+def stage_green(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return stage_taxi(raw, "green", columns)
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
-    return stage_taxi(raw, "green")
+def stage_yellow(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return stage_taxi(raw, "yellow", columns)
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
-    return stage_taxi(raw, "yellow")
+def staged_taxi_trips(spark: SparkSession, root: str, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Staged green and yellow trips of a data folder, with the columns wanted."""
+    return (stage_green(read_trips(spark, root, "green"), columns),
+            stage_yellow(read_trips(spark, root, "yellow"), columns))
 
 
 def test_run_limit(staged: DataFrame, is_test_run: bool = False, rows: int = 100) -> DataFrame:
@@ -166,12 +178,12 @@ def run_stage_test_run_sample(spark: SparkSession, root: str, is_test_run: bool
 
 # ---- reference SQL (DuckDB dialect) ------------------------------------------
 # Staged trips stated in plain SQL over the raw tables. The survivor of each
-# (vendor, pickup time) is the row whose remaining columns, in file order, sort
-# first with nulls first, the same rule ``one_row_per_key`` applies.
+# (vendor, pickup time) is the row whose remaining columns, in comparison order,
+# sort first with nulls first, the same rule ``stage_taxi`` applies.
 
-def _staged_taxi_sql(table: str, prefix: str, raw_columns: list[str], green: bool) -> str:
+def _staged_taxi_sql(table: str, prefix: str, green: bool) -> str:
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
-    order = ", ".join(f"{c} asc nulls first" for c in raw_columns if c not in ("vendorid", pickup))
+    order = ", ".join(f"{c} asc nulls first" for c in _comparison_order("green" if green else "yellow"))
     money = "decimal(38,9)"
     trip_type = ("case when regexp_full_match(trim(trip_type), '[+-]?[0-9]+') "
                  "then cast(trim(trip_type) as bigint) end") if green else "cast(1 as bigint)"
@@ -209,8 +221,8 @@ def _staged_taxi_sql(table: str, prefix: str, raw_columns: list[str], green: boo
     """
 
 
-STAGE_GREEN_SQL = _staged_taxi_sql("green_trips", "lpep", _STAGED_RAW["green"], True)
-STAGE_YELLOW_SQL = _staged_taxi_sql("yellow_trips", "tpep", _STAGED_RAW["yellow"], False)
+STAGE_GREEN_SQL = _staged_taxi_sql("green_trips", "lpep", True)
+STAGE_YELLOW_SQL = _staged_taxi_sql("yellow_trips", "tpep", False)
 
 STAGE_FHV_2019_SQL = """
 select dispatching_base_num, cast(pulocationid as bigint) as pickup_locationid,
