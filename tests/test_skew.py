@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.dedup import one_row_per_key
 from tripmart.operators.merge import earliest_file_rows
-from tripmart.operators.quantiles import approx_quantiles, discrete_quantiles
+from tripmart.operators.quantiles import (_running_counts, approx_quantiles, continuous_percentiles,
+                                          discrete_quantiles)
 
 ROWS = 300_000
 
@@ -53,3 +54,21 @@ def test_quantiles_of_a_hot_group(spark):
     per_value = n_hot // 1000
     assert exact["hot"] == -(-target // per_value) - 1
     assert abs(approx["hot"] - exact["hot"]) <= 0.01 * 1000
+
+
+def test_interpolated_percentiles_of_a_hot_group(spark):
+    # nearly all values of the hot group differ, so its counts alone fill several slices
+    df = spark.range(ROWS).select(F.when(F.col("id") % 3 > 0, F.lit("hot")).otherwise((F.col("id") % 7).cast("string"))
+                                  .alias("g"), (F.col("id") * 7919 % ROWS / 8).alias("v"))
+    df = df.union(spark.sql("select 'none', cast(null as double)"))
+    levels = {"low": 0.0, "mid": 0.5, "p97": 0.97, "top": 1.0}
+    found = {r.g: tuple(r)[1:] for r in continuous_percentiles(df, ["g"], "v", levels).collect()}
+    expected = {r.g: tuple(r.p) if r.p else (None,) * 4 for r in df.groupBy("g").agg(
+        F.percentile("v", list(levels.values())).alias("p")).collect()}
+    assert found.keys() == expected.keys() and found.pop("none") == expected.pop("none")
+    for group, values in found.items():
+        assert all(abs(a - b) < 1e-6 for a, b in zip(values, expected[group]))
+    counts = spark.conf.get("spark.sql.shuffle.partitions")
+    placed, _ = _running_counts(df.filter("g = 'hot'"), ["g"], "v")
+    sizes = [r["count"] for r in placed.groupBy("_slice").count().collect()]
+    assert max(sizes) < 2 * ROWS // 3 // (int(counts) // 2)

@@ -11,8 +11,8 @@ discrete quantile at that level is the smallest value v with at least
   map-side combined aggregate, then computes each group's running counts as a
   distributed prefix sum over range-partitioned slices, so no task ever holds a
   whole group.
-* ``continuous_percentiles`` interpolates linearly between neighbours at
-  position ``p * (n - 1)`` (Spark's ``percentile``).
+* ``continuous_percentiles`` interpolates linearly between the values at the two
+  ranks next to position ``p * (n - 1)``, found in the same running counts.
 """
 
 from __future__ import annotations
@@ -56,22 +56,18 @@ def _same_keys(left: str, right: str, keys: list[str]):
     return cond
 
 
-def discrete_quantiles(df: DataFrame, keys: list[str], value: str,
-                       levels: dict[str, tuple[int, int]]) -> DataFrame:
-    """Exact discrete quantiles per group; null for a group without values.
+def _running_counts(df: DataFrame, keys: list[str], value: str) -> tuple[DataFrame, DataFrame]:
+    """Each group's distinct values with ``_slice``, ``_cum`` (the rows up to that value) and ``_n`` (the group's rows).
 
-    The running count of each group's sorted values is a distributed prefix
-    sum, so no group has to fit in one task, however many rows or distinct
-    values it holds:
+    The second frame has every group, also those whose values are all null. No group has to fit in
+    one task, however many rows or distinct values it holds:
 
     1. rows are counted per (group, value), combined map-side;
     2. the counted values are range-partitioned on (group, value), which
        splits a large group into consecutive slices across tasks;
     3. each task takes running counts within its slices, and a small table of
        slice totals gives each slice its offset (the rows of the same group in
-       earlier slices) and the group's n;
-    4. the first value whose offset plus running count reaches
-       ``ceil(k * n / d)`` is picked with a map-side combined ``min``.
+       earlier slices) and the group's n.
     """
     spark = df.sparkSession
     setting = spark.conf.get("spark.sql.shuffle.partitions")
@@ -92,7 +88,6 @@ def discrete_quantiles(df: DataFrame, keys: list[str], value: str,
     # folder, which also runs the input plan only once.
     shared_dir(spark)
     local = local.checkpoint(eager=True)
-    groups = local.select(*keys).distinct()
 
     totals = local.groupBy("_slice", *keys).agg(F.max("_slice_rows").alias("_slice_rows"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,23 +97,43 @@ def discrete_quantiles(df: DataFrame, keys: list[str], value: str,
 
     placed = (local.filter(F.col(value).isNotNull()).alias("l")
               .join(offsets.alias("o"), (F.col("l._slice") == F.col("o._slice")) & _same_keys("l", "o", keys))
-              .select(*[F.col(f"l.{k}").alias(k) for k in keys], F.col(f"l.{value}").alias(value),
+              .select(*[F.col(f"l.{k}").alias(k) for k in keys], F.col(f"l.{value}").alias(value), "l._slice",
                       (F.col("o._offset") + F.col("l._local")).alias("_cum"), F.col("o._n").alias("_n")))
-    aggs = []
-    for name, (k, d) in zip(levels, _levels(levels.values())):
-        target = F.expr(f"(_n * {k} + {d - 1}) div {d}")
-        aggs.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
-    picked = placed.groupBy(*keys).agg(*aggs)
+    return placed, local.select(*keys).distinct()
+
 
-    # groups whose values are all null pick no value; they get null results
+def _with_all_groups(picked: DataFrame, groups: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Groups whose values are all null pick no value; they get null results."""
     return (groups.alias("g").join(picked.alias("p"), _same_keys("g", "p", keys), "left")
-            .select(*[F.col(f"g.{k}").alias(k) for k in keys], *[F.col(f"p.{name}").alias(name) for name in levels]))
+            .select(*[F.col(f"g.{k}").alias(k) for k in keys], *[F.col(f"p.{name}").alias(name) for name in names]))
+
+
+def _value_at(rank, value: str):
+    """The smallest value with at least ``rank`` rows up to it; combined map-side."""
+    return F.min(F.when(F.col("_cum") >= rank, F.col(value)))
+
+
+def discrete_quantiles(df: DataFrame, keys: list[str], value: str,
+                       levels: dict[str, tuple[int, int]]) -> DataFrame:
+    """Exact discrete quantiles per group; null for a group without values."""
+    placed, groups = _running_counts(df, keys, value)
+    picked = placed.groupBy(*keys).agg(*[_value_at(F.expr(f"(_n * {k} + {d - 1}) div {d}"), value).alias(name)
+                                         for name, (k, d) in zip(levels, _levels(levels.values()))])
+    return _with_all_groups(picked, groups, keys, list(levels))
 
 
 def continuous_percentiles(df: DataFrame, keys: list[str], value: str,
                            levels: dict[str, float]) -> DataFrame:
-    """Interpolated percentiles per group at position ``p * (n - 1)``."""
-    names = list(levels)
-    agg = F.percentile(F.col(value).cast("double"), list(levels.values())).alias("_p")
-    grouped = df.groupBy(*keys).agg(agg)
-    return grouped.select(*keys, *[F.col("_p")[i].alias(name) for i, name in enumerate(names)])
+    """Interpolated percentiles per group at position ``p * (n - 1)``; null for a group without values."""
+    placed, groups = _running_counts(df, keys, value)
+    figures = [F.max("_n").alias("_n")]
+    for i, p in enumerate(levels.values()):
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        figures += [_value_at(F.floor(position) + 1, value).cast("double").alias(f"_low{i}"),
+                    _value_at(F.ceil(position) + 1, value).cast("double").alias(f"_high{i}")]
+    ends = placed.groupBy(*keys).agg(*figures)
+    picked = ends.select(*keys, *[
+        (F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}"))
+         * (F.lit(float(p)) * (F.col("_n") - 1) - F.floor(F.lit(float(p)) * (F.col("_n") - 1)))).alias(name)
+        for i, (name, p) in enumerate(levels.items())])
+    return _with_all_groups(picked, groups, keys, list(levels))
