@@ -73,3 +73,20 @@ def test_valid_fare_rank_error(spark, sf_mid):
         groups.setdefault(key, []).append(fare)
     assert set(groups) == set(approx)
     _check(groups, approx)
+
+
+def test_stored_sketches_merge_to_months_and_take_a_corrected_day(spark, sf_mid, tmp_path):
+    trips = facts.taxi_facts(spark, sf_mid, ["pickup_datetime", "fare_amount"]).filter(
+        "pickup_datetime >= '2019-03-01' and pickup_datetime < '2019-05-01'")
+    sketches = percentiles.FareSketches(spark, "sketched_fares", str(tmp_path / "sketches"))
+    day = "to_date(pickup_datetime) = date '2019-03-07'"
+    sketches.update(trips.selectExpr("service_type", "pickup_datetime", f"if({day}, 1000000, fare_amount) fare_amount"))
+    sketches.update(trips.filter(day))
+    groups = {}
+    for r in trips.filter("fare_amount > 0").selectExpr("service_type", "trunc(pickup_datetime, 'month') m",
+                                                        "cast(fare_amount as double) v").collect():
+        groups.setdefault((r.service_type, r.m), []).append(r.v)
+    found = {(r.service_type, r.period_start): r for r in sketches.percentiles().collect()}
+    assert {k: r.trips for k, r in found.items()} == {k: len(v) for k, v in groups.items()}
+    _check(groups, {k: r.fare_p90 for k, r in found.items()})
+    _check(groups, {k: r.fare_p97 for k, r in found.items()}, 97)

@@ -11,6 +11,8 @@ discrete quantile at that level is the smallest value v with at least
   map-side combined aggregate, then computes each group's running counts as a
   distributed prefix sum over range-partitioned slices, so no task ever holds a
   whole group.
+* ``value_sketches`` and ``quantiles_of_sketches`` keep that sketch: sketches of days can be stored and later
+  merged to months or years without reading their rows again.
 * ``continuous_percentiles`` interpolates linearly between the values at the two
   ranks next to position ``p * (n - 1)``, found in the same running counts.
 """
@@ -48,6 +50,24 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[st
     return grouped.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
+# Size of a stored sketch: ranks lie within about 0.4% of n, in some 10 KB for each group.
+SKETCH_SIZE = 800
+
+
+def value_sketches(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per group the number of non-null values (``n``) and their mergeable ``sketch``; groups without any are left out."""
+    return (df.filter(F.col(value).isNotNull()).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(F.col(value).cast("double"), SKETCH_SIZE)
+                 .alias("sketch")))
+
+
+def quantiles_of_sketches(sketches: DataFrame, keys: list[str], levels: dict[str, tuple[int, int]]) -> DataFrame:
+    """Merge the sketches of each group; one row with ``n`` and one column per level."""
+    merged = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("_s"))
+    return merged.select(*keys, "n", *[F.kll_sketch_get_quantile_double("_s", F.lit(k / d)).alias(name)
+                                       for name, (k, d) in zip(levels, _levels(levels.values()))])
+
+
 def _same_keys(left: str, right: str, keys: list[str]):
     """Null-safe equality of ``keys`` between two aliased frames."""
     cond = F.lit(True)

@@ -1,29 +1,22 @@
-"""The nightly model build: staging views, dimension and fact tables, reports
-and data tests, in dependency order.
+"""The nightly model build: staging, dimension, fact and report models in dependency order, each tested
+before anything that depends on it is built.
 
-Dependency order::
+A model whose data test of severity ``error`` fails holds its new rows, but every model that depends on
+it, directly or not, is skipped and keeps its earlier rows. Failing tests of severity ``warn`` stop nothing.
 
-    zones seed -> dim_zones
-    green, yellow -> stage_green, stage_yellow (views)
-    fhv -> stage_fhv (view)
-    stage_green + stage_yellow + dim_zones -> fact_trips -> monthly_zone_revenue
-    stage_green + stage_yellow -> quarterly_revenue
-    stage_fhv + dim_zones -> fact_fhv_trips -> dim_fhv_trips -> route_travel_time_p90
-
-Tables are written and read back, so every later model starts from stored
-files instead of recomputing its inputs. After the models, the data tests run;
-a failing test of severity ``error`` fails the build.
+Stored models are read back, so every later model starts from stored files instead of recomputing its inputs.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.plans.facts import (DIM_FHV_TRIPS_SQL, DIM_ZONES_SQL, FACT_FHV_TRIPS_SQL, FACT_TRIPS_SQL,
                                   dim_fhv_trips, dim_zones, fact_fhv_trips, fact_trips)
 from tripmart.plans.percentiles import ROUTE_TRAVEL_TIME_P90_EXACT_SQL, route_travel_time_p90
-from tripmart.plans.quality import quality_report
+from tripmart.plans.quality import revenue_test, staged_tests
 from tripmart.plans.revenue import (MONTHLY_ZONE_REVENUE_SQL, QUARTERLY_REVENUE_SQL, monthly_zone_revenue,
                                     quarterly_revenue)
 from tripmart.plans.staging import (STAGE_FHV_2019_SQL, STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_fhv,
@@ -35,65 +28,87 @@ class DataTestFailure(RuntimeError):
     """Raised when a data test of severity ``error`` fails."""
 
 
-def build_models(spark: SparkSession, root: str, fhv_year: int = 2019) -> dict[str, DataFrame]:
-    """Materialize every model; returns them by name, in build order."""
-    models: dict[str, DataFrame] = {}
-    models["zones"] = write_table(read_zones(spark, root), spark, "taxi_zone_lookup")
-    models["dim_zones"] = write_table(dim_zones(models["zones"]), spark, "dim_zones")
-    # Staged taxi trips feed the facts, the quarterly report and the data
-    # tests. They are computed once into stored files and published as views
-    # over them, so the deduplication shuffle runs once per build.
-    models["stage_green"] = publish_view(
-        write_table(stage_green(read_trips(spark, root, "green")), spark, "stage_green_rows"), "stage_green")
-    models["stage_yellow"] = publish_view(
-        write_table(stage_yellow(read_trips(spark, root, "yellow")), spark, "stage_yellow_rows"), "stage_yellow")
-    models["stage_fhv"] = publish_view(stage_fhv(read_trips(spark, root, "fhv"), fhv_year), "stage_fhv")
-    models["fact_trips"] = write_table(
-        fact_trips(models["stage_green"], models["stage_yellow"], models["dim_zones"]), spark, "fact_trips")
-    models["fact_fhv_trips"] = write_table(
-        fact_fhv_trips(models["stage_fhv"], models["dim_zones"]), spark, "fact_fhv_trips")
-    models["dim_fhv_trips"] = write_table(dim_fhv_trips(models["fact_fhv_trips"]), spark, "dim_fhv_trips")
-    models["monthly_zone_revenue"] = write_table(
-        monthly_zone_revenue(models["fact_trips"]), spark, "monthly_zone_revenue")
-    models["quarterly_revenue"] = write_table(
-        quarterly_revenue(models["stage_green"], models["stage_yellow"]), spark, "quarterly_revenue")
-    models["route_travel_time_p90"] = write_table(
-        route_travel_time_p90(models["dim_fhv_trips"]), spark, "route_travel_time_p90")
-    return models
-
-
-BUILT_MODELS = ["stage_green", "stage_yellow", "stage_fhv", "dim_zones", "fact_trips", "fact_fhv_trips",
-                "dim_fhv_trips", "monthly_zone_revenue", "quarterly_revenue", "route_travel_time_p90"]
-
-
-def run_data_tests(models: dict[str, DataFrame]) -> DataFrame:
-    """Run the data tests; raise ``DataTestFailure`` if an error-severity test fails."""
-    report = quality_report(models["stage_green"], models["stage_yellow"], models["zones"],
-                            models["monthly_zone_revenue"])
-    errors = report.filter(F.col("status") == "error").select("model", "test", "column_name", "failures")
-    failed = errors.collect()
-    if failed:
-        raise DataTestFailure("data tests failed: " + "; ".join(
-            f"{r.model}.{r.column_name} {r.test} ({r.failures})" for r in failed))
-    return report
-
-
-def row_counts(models: dict[str, DataFrame], names: list[str]) -> DataFrame:
-    """One row per model with its row count, computed as a single job."""
-    parts = [models[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"),
-                                                                             "row_count")
-             for name in names]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+# Each model's inputs and the function that makes it from them, in build order. ``green``, ``yellow``, ``fhv``
+# and ``zones`` are the raw tables.
+MODELS = {
+    "stage_green": (["green"], stage_green),
+    "stage_yellow": (["yellow"], stage_yellow),
+    "stage_fhv": (["fhv"], stage_fhv),
+    "dim_zones": (["zones"], dim_zones),
+    "fact_trips": (["stage_green", "stage_yellow", "dim_zones"], fact_trips),
+    "fact_fhv_trips": (["stage_fhv", "dim_zones"], fact_fhv_trips),
+    "dim_fhv_trips": (["fact_fhv_trips"], dim_fhv_trips),
+    "monthly_zone_revenue": (["fact_trips"], monthly_zone_revenue),
+    "quarterly_revenue": (["stage_green", "stage_yellow"], quarterly_revenue),
+    "route_travel_time_p90": (["dim_fhv_trips"], route_travel_time_p90),
+}
+# Models without deduplication or aggregation are views: reading them costs no more than a copy would.
+VIEWS = {"stage_fhv"}
+
+
+class Build(NamedTuple):
+    """What a build left: per model its ``status`` (``built``, ``failed`` or ``skipped``) and the frame with its rows."""
+
+    status: dict[str, str]
+    frames: dict[str, DataFrame]
+    errors: list[str]
+
+    def row_counts(self) -> dict[str, int | None]:
+        """Rows that each model holds; None if it was never built."""
+        return {name: self.frames[name].count() if name in self.frames else None for name in MODELS}
+
+
+def failed_tests(name: str, model: DataFrame, zones: DataFrame) -> list[str]:
+    """The model's data tests of severity ``error`` that fail."""
+    if name in ("stage_green", "stage_yellow"):
+        report = staged_tests([(name, model)], zones)
+    elif name == "monthly_zone_revenue":
+        report = revenue_test(model)
+    else:
+        return []
+    return [f"{r.model}.{r.column_name} {r.test} ({r.failures})" for r in report.filter("status = 'error'").collect()]
+
+
+def build_models(spark: SparkSession, raw: dict[str, DataFrame], earlier: dict[str, DataFrame] | None = None) -> Build:
+    """Build and test every model from the ``raw`` tables; ``earlier`` has the frames of the build before."""
+    frames, status, errors = dict(earlier or {}) | raw, {}, []
+    for name, (inputs, make) in MODELS.items():
+        if any(status.get(needed, "built") != "built" for needed in inputs):
+            status[name] = "skipped"
+            continue
+        model = make(*[frames[needed] for needed in inputs])
+        frames[name] = publish_view(model, name) if name in VIEWS else write_table(model, spark, name)
+        found = failed_tests(name, frames[name], raw["zones"])
+        status[name] = "failed" if found else "built"
+        errors += found
+    return Build(status, frames, errors)
+
+
+def raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The raw tables of a data folder, the zone lookup loaded as a table of its own."""
+    zones = write_table(read_zones(spark, root), spark, "taxi_zone_lookup")
+    return {service: read_trips(spark, root, service) for service in ("green", "yellow", "fhv")} | {"zones": zones}
 
 
 def run_model_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build all models, run the data tests, and report each model's row count."""
-    models = build_models(spark, root)
-    run_data_tests(models)
-    return row_counts(models, BUILT_MODELS)
+    """Build and test all models and report each one's row count; fail if an error-severity test does."""
+    build = build_models(spark, raw_tables(spark, root))
+    if build.errors:
+        raise DataTestFailure("data tests failed: " + "; ".join(build.errors))
+    return spark.createDataFrame(list(build.row_counts().items()), "model string, row_count bigint")
+
+
+def builds_compared(spark: SparkSession, root: str, later: dict[str, DataFrame]) -> DataFrame:
+    """Build from a data folder, then again with the tables in ``later`` in place of its own.
+
+    Returns ``run`` (1, 2), ``model``, ``status`` and ``row_count``, what the model holds after that run.
+    """
+    raw = raw_tables(spark, root)
+    first = build_models(spark, raw)
+    second = build_models(spark, raw | later, {n: f for n, f in first.frames.items() if n in MODELS})
+    rows = [(run, name, build.status[name], count) for run, build in ((1, first), (2, second))
+            for name, count in build.row_counts().items()]
+    return spark.createDataFrame(rows, "run int, model string, status string, row_count bigint")
 
 
 # ---- reference SQL (DuckDB dialect) ------------------------------------------

@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.functions.codes import percent_text
 from tripmart.functions.time import duration_seconds, in_period
-from tripmart.operators.quantiles import approx_quantiles, continuous_percentiles, discrete_quantiles
+from tripmart.operators.merge import ensure_table
+from tripmart.operators.quantiles import (approx_quantiles, continuous_percentiles, discrete_quantiles,
+                                          quantiles_of_sketches, value_sketches)
 from tripmart.plans.facts import (DIM_FHV_TRIPS_SQL, FACT_TRIPS_SQL, build_dim_fhv_trips, dim_fhv_trips,
                                   fact_fhv_trips, taxi_facts)
 from tripmart.plans.revenue import tagged_staging
 from tripmart.plans.staging import stage_fhv, staged_taxi_trips
+from tripmart.session import new_location
 from tripmart.sources.tables import read_trips, read_zones, write_table
 
 # Fare levels: the 90th, 95th and 97th boundaries of a 101-bucket split.
@@ -42,6 +46,36 @@ def monthly_fare_percentiles(facts: DataFrame, year: int, month: int, exact: boo
     return _format(out, FARE_LEVELS) if formatted else out
 
 
+class FareSketches:
+    """Stored sketches of fares per service and pickup day, from which percentiles of any longer period follow.
+
+    ``update`` only adds: a day's latest sketch counts. So new or corrected trips of one day cost a read of
+    that day alone, and percentiles never read trips.
+    """
+
+    COLUMNS = "service_type string, n bigint, sketch binary, updated_at timestamp, pickup_date date"
+
+    def __init__(self, spark: SparkSession, table: str, location: str):
+        self.spark, self.table = spark, table
+        ensure_table(spark, table, T.StructType.fromDDL(self.COLUMNS), location, ["pickup_date"],
+                     comment="fares of taxi trips per service and pickup day, as mergeable quantile sketches")
+
+    def update(self, facts: DataFrame) -> None:
+        """Sketch all days of ``facts``, which holds every trip of those days."""
+        rows = facts.filter("fare_amount > 0").withColumn("pickup_date", F.to_date("pickup_datetime"))
+        (value_sketches(rows, ["service_type", "pickup_date"], "fare_amount")
+         .select("service_type", "n", "sketch", F.current_timestamp().alias("updated_at"), "pickup_date")
+         .repartition("pickup_date").write.insertInto(self.table))
+
+    def percentiles(self, period: str = "month") -> DataFrame:
+        """``trips`` and fare percentiles per service and ``period`` (``month``, ``quarter`` or ``year``)."""
+        self.spark.catalog.refreshTable(self.table)
+        newest = self.spark.table(self.table).groupBy("service_type", "pickup_date").agg(
+            F.max_by(F.struct("n", "sketch"), "updated_at").alias("latest"))
+        days = newest.select("service_type", F.trunc("pickup_date", period).alias("period_start"), "latest.*")
+        return quantiles_of_sketches(days, ["service_type", "period_start"], FARE_LEVELS).withColumnRenamed("n", "trips")
+
+
 def continuous_fare_percentiles(facts: DataFrame, year: int, month: int) -> DataFrame:
     """Interpolated fare p90/p95/p97 per service for one pickup month."""
     rows = facts.filter(in_period("pickup_datetime", year, month) & (F.col("fare_amount") > 0))
@@ -151,6 +185,14 @@ def run_continuous_fare_percentiles(spark: SparkSession, root: str, year: int =
     return continuous_fare_percentiles(_fares(spark, root), year, month)
 
 
+def run_fare_percentiles_from_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Store a sketch of fares per service and day, and merge the sketches to monthly percentiles."""
+    spark.sql("DROP TABLE IF EXISTS daily_fare_sketches")
+    sketches = FareSketches(spark, "daily_fare_sketches", new_location(spark, "daily_fare_sketches"))
+    sketches.update(_fares(spark, root))
+    return sketches.percentiles("month")
+
+
 def run_valid_fare_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate fare percentiles per taxi type and month over valid cash trips."""
     return valid_fare_percentiles(*staged_taxi_trips(

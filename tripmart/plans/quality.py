@@ -117,16 +117,14 @@ def _status_rows(df: DataFrame) -> DataFrame:
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
 
 
-def quality_report(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame,
-                   revenue: DataFrame) -> DataFrame:
-    """One status row per data test of the model build (eleven tests).
+def staged_tests(models: list[tuple[str, DataFrame]], zones: DataFrame) -> DataFrame:
+    """One status row per data test of each staged taxi model (five tests a model).
 
-    All tests of both staged models come from one pass: rows are flagged, counted per trip ID, and
-    those counts are added up per model.
+    All tests come from one pass: rows are flagged, counted per trip ID, and those counts are added up per model.
     """
     columns = ["tripid", "payment_type", *ZONE_COLUMNS]
     flagged = None
-    for name, df in _models(green_staged, yellow_staged):
+    for name, df in models:
         tagged = df.select(F.lit(name).alias("model"), *columns)
         flagged = tagged if flagged is None else flagged.unionByName(tagged)
     keys = zones.select(F.col("locationid").cast("bigint").alias("_zone")).distinct()
@@ -141,7 +139,7 @@ def quality_report(green_staged: DataFrame, yellow_staged: DataFrame, zones: Dat
     none = F.array([F.struct(F.lit(name).alias("model"), F.lit(None).cast("string").alias("tripid"),
                              F.lit(0).cast("bigint").alias("n"), F.array().cast("array<bigint>").alias("payment_type"),
                              *[F.lit(0).cast("bigint").alias(c) for c in ZONE_COLUMNS])
-                    for name, _ in _models(green_staged, yellow_staged)])
+                    for name, _ in models])
     per_trip = per_trip.unionByName(zones.sparkSession.range(1).select(F.inline(none)))
     counts = per_trip.groupBy("model").agg(
         F.count_if(~no_id & (F.col("n") > 1)).alias("unique"), F.sum(F.when(no_id, F.col("n")).otherwise(0)).alias("not_null"),
@@ -153,9 +151,20 @@ def quality_report(green_staged: DataFrame, yellow_staged: DataFrame, zones: Dat
     rows = counts.select("model", F.inline(F.array([
         F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"), F.col(count).cast("bigint").alias("failures"))
         for test, column, count in tests])))
-    return _status_rows(rows.unionByName(revenue_null_count(revenue).select(
+    return _status_rows(rows)
+
+
+def revenue_test(revenue: DataFrame) -> DataFrame:
+    """The status row of the one data test of the monthly zone revenue."""
+    return _status_rows(revenue_null_count(revenue).select(
         F.lit("monthly_zone_revenue").alias("model"), F.lit("not_null").alias("test"),
-        F.lit("revenue_monthly_total_amount").alias("column_name"), F.col("null_rows").alias("failures"))))
+        F.lit("revenue_monthly_total_amount").alias("column_name"), F.col("null_rows").alias("failures")))
+
+
+def quality_report(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame,
+                   revenue: DataFrame) -> DataFrame:
+    """One status row per data test of the model build (eleven tests)."""
+    return staged_tests(_models(green_staged, yellow_staged), zones).unionByName(revenue_test(revenue))
 
 
 def load_audit(spark: SparkSession, trips: DataFrame, expected: list[str]) -> DataFrame:

@@ -7,10 +7,12 @@ the Parquet scan (column pruning, pushed filters).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
-from tripmart.session import new_location
+from tripmart.session import shared_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,20 +41,46 @@ def read_zones(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "zones")
 
 
+# Schema that holds the stored versions of tables, under the shared folder.
+VERSIONS = "tripmart_versions"
+# Versions that this run stored and that a later one has replaced.
+_superseded: dict[str, list[str]] = {}
+_current: dict[str, str] = {}
+
+
 def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None,
                 location: str | None = None) -> DataFrame:
     """Store a DataFrame as a Parquet table registered in the catalog and read it back.
 
-    The table lives at a fresh location under the shared folder unless one is
-    given, so concurrent or repeated runs never overwrite each other's files.
+    Every call stores a version of its own, and then points the view ``name`` at it in one step: readers see
+    the old rows or the new ones, never a part. ``drop_superseded`` removes what was replaced.
+    With ``location``, the table is an external one at that path instead.
     Reading back cuts the lineage: later stages start from the stored files.
     """
-    location = location or new_location(spark, name)
-    writer = df.write.format("parquet").mode("overwrite").option("path", location)
+    writer = df.write.format("parquet").mode("overwrite" if location else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return spark.table(name)
+    if location:
+        writer.option("path", location).saveAsTable(name)
+        return spark.table(name)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {VERSIONS} LOCATION '{shared_dir(spark)}/tables/versions'")
+    version = f"{VERSIONS}.{name}_{uuid.uuid4().hex[:12]}"
+    writer.saveAsTable(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+    if name in _current:
+        _superseded.setdefault(name, []).append(_current[name])
+    _current[name] = version
+    return spark.table(version)
+
+
+def drop_superseded(spark: SparkSession, names: list[str]) -> None:
+    """Remove replaced versions of these tables that this run stored itself.
+
+    Call it once nothing reads frames of an earlier ``write_table`` any more.
+    """
+    for name in names:
+        for version in _superseded.pop(name, []):
+            spark.sql(f"DROP TABLE IF EXISTS {version}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
