@@ -66,11 +66,36 @@ def test_near_duplicates_group_and_one_stays(documents):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [4, 5, 7, 9]
 
 
-def test_a_crowded_block_is_compared_in_parts(spark, documents, monkeypatch):
+def test_a_crowded_key_is_compared_in_parts(spark, documents, monkeypatch):
     monkeypatch.setattr(simhash, "PART", 8)
-    rows = [(1 << i, i) for i in range(40)]
-    links = simhash.near_links(spark.createDataFrame(rows, "fingerprint bigint, item bigint"), 4).collect()
-    assert set(_groups(40, [(r["a"], r["b"]) for r in links])) == {0}
+    rows = [(1 << i,) for i in range(40)]
+    links = simhash.near_links(spark.createDataFrame(rows, "fingerprint bigint"), 4).collect()
+    places = [(r["a"].bit_length() - 1, r["b"].bit_length() - 1) for r in links]
+    assert set(_groups(40, places)) == {0}
+
+
+def test_links_equal_all_comparisons(spark, documents):
+    rng = np.random.default_rng(8)
+    seeds = rng.integers(0, 1 << 64, 300, dtype=np.uint64)
+    changed = [int(s) for s in seeds]
+    for s in seeds:  # up to five changed bits, so some lie just beyond the radius
+        for n in range(1, 6):
+            changed.append(int(s) ^ sum(1 << int(b) for b in rng.choice(64, n, replace=False)))
+    prints = np.unique(np.array(changed, np.uint64))
+    place = {int(v): i for i, v in enumerate(prints.astype(np.int64))}
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in place], "fingerprint bigint"), 4).collect()
+    close = np.bitwise_count(prints[:, None] ^ prints) <= 4
+    assert _groups(len(prints), [(place[r["a"]], place[r["b"]]) for r in links]) == _groups(
+        len(prints), [(i, j) for i, j in zip(*np.nonzero(close)) if i < j])
+
+
+def test_one_row_of_a_group_stays_whatever_the_ids(documents):
+    long, other = _text(300), _text(300)
+    docs = documents([(3, long), (3, long), (3, other), (None, long + " end"), (None, other), (None, _text(200)), (2, None)])
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "")[:20]) for r in kept) == sorted(
+        [(3, long[:20]), (3, other[:20]), (0, docs.collect()[5]["text"][:20]), (2, "")])
+    assert simhash.near_duplicates(docs.limit(0)).collect() == []
 
 
 def test_repeated_passages_equal_brute_force(documents):

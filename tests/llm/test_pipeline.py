@@ -40,3 +40,9 @@ def test_stages_take_effect_and_keep_columns(spark, documents, tokenizer_dir):
     assert passage in seen["repeated_passages"][22] and passage not in seen["repeated_passages"][23]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {r["doc_id"] for r in packed.collect()} == set(seen["repeated_passages"])
+
+
+def test_rows_without_an_id_are_judged_too(documents):
+    docs = documents([(None, _text()), (None, "too short"), (7, _text()), (7, "short as well"), (8, None)])
+    kept = corpus_pipeline.keep_good_text(None, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, len(r["text"]) > 100) for r in kept) == [(0, True), (7, True)]

@@ -114,6 +114,21 @@ def test_edited_fingerprints_stay_near(documents):
     assert all(rows[i]["near_edited"] > 0.4 > rows[i]["near_next"] for i in range(1, 12))
 
 
+def test_signatures_of_repetitive_texts_stay_short():
+    found = fuzzy_hash.fuzzy_hash("a" * 400_000)
+    assert all(len(part) <= fuzzy_hash.SIGNATURE for part in found.split(":")[1:])
+    assert found != fuzzy_hash.fuzzy_hash("b" * 400_000)
+
+
+def test_models_learn_from_whole_texts_within_their_bounds(documents, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_CHARACTERS", 10_000)
+    learned = []
+    monkeypatch.setattr(language_id, "LanguageModels", learned.append)
+    texts = [_prose(ENGLISH, 90) for _ in range(60)] + ["x" * 1_001]
+    language_id.learn_languages(documents(texts))
+    assert set(learned[0]["en"]) < set(texts[:60]) and 8_000 < sum(map(len, learned[0]["en"])) <= 10_000
+
+
 def test_licences_by_likeness(documents):
     texts = ["Some prose.\nReleased under the MIT license\nMore prose.", "this work is licensed under the gnu general "
              "public license, version 3", "The license to drive was under review.", None, "", "MIT " * 2000]

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripmart.llm.batches import Memo
 from tripmart.llm import byte_level, packing, token_counts
 
 TEXTS = ["The cat, the CAT.\nthe cat's hat!", "", None, "é é İi Σσς \t\x85 ½²", "<|endoftext|>a <|startoftext|>",
@@ -94,3 +95,13 @@ def test_packing_is_whole_gapless_and_tight(documents, tokenizer_dir):
 
 def test_no_documents_pack_into_nothing(documents, tokenizer_dir):
     assert packing.pack_documents(documents([]), os.path.join(tokenizer_dir, "word_bpe_49k.json")).count() == 0
+
+
+def test_memo_is_bounded_by_bytes():
+    calls = []
+    memo = Memo(lambda key: calls.append(key) or key * 2, max_bytes=100_000)
+    for i in range(3_000):
+        assert memo[f"{i}"] == f"{i}{i}"
+        assert memo.held <= 100_000
+    long = "字" * 10_000
+    assert memo[long] == memo[long] == long * 2 and long not in memo and calls.count(long) == 2

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.batches import stored
 
-SIGNATURE = 64  # Characters that a signature has at most, about.
+SIGNATURE = 64  # Characters that a signature has at most; its last one stands for all that follows.
 SMALLEST_BLOCK = 3
 WINDOW = 7
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -57,7 +57,7 @@ def fuzzy_hash(text: str | None) -> str:
 
 def _signature(rolling: np.ndarray, triggers: np.ndarray, block: int) -> str:
     starts = np.flatnonzero(triggers % block == block - 1) + 1
-    starts = np.concatenate([[0], starts[starts < len(rolling)]])
+    starts = np.concatenate([[0], starts[starts < len(rolling)]])[:SIGNATURE]
     chunks = np.add.reduceat(rolling, starts)
     return _CHARACTERS[(chunks >> np.uint64(58)).astype(np.int64)].tobytes().decode()
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 ORDER = 4
-SAMPLE_TEXTS = 400  # Per language.
-SAMPLE_CHARACTERS = 4_000  # Of each sampled text.
+SAMPLE_TEXTS = 400  # Per language, at most,
+SAMPLE_CHARACTERS = 1_200_000  # with so many characters together.
 UNKNOWN = "und"
 LONG = 1_000  # Characters from which on a longer text is no more even.
 MARGIN = 1.5  # A text is rejected beyond so many times the largest deviation that its language's own texts show,
@@ -197,20 +197,22 @@ class LanguageModels:
 def learn_languages(labelled: DataFrame) -> LanguageModels:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    A sample is enough: per language ``SAMPLE_TEXTS`` texts chosen by the hash of
-    ``doc_id``, and of each the first ``SAMPLE_CHARACTERS`` characters. Only a few
+    A sample is enough: per language up to ``SAMPLE_TEXTS`` whole texts chosen by the hash of
+    ``doc_id``, as many as ``SAMPLE_CHARACTERS`` hold; single texts of over a tenth of that are left out. Only a few
     times as many rows are sorted to choose them, however large the table. Rows
     without a language are not used.
     """
-    counts = labelled.filter("lang is not null").groupBy("lang").count().collect()
+    usable = labelled.filter("lang is not null").filter(F.length("text") <= SAMPLE_CHARACTERS // 10)
+    counts = usable.groupBy("lang").count().collect()
     steps = 1 << 30
     share = F.create_map(*[F.lit(v) for r in counts
-                           for v in (r["lang"], min(steps, 8 * SAMPLE_TEXTS * steps // r["count"]))])
+                           for v in (r["lang"], min(steps, 4 * SAMPLE_TEXTS * steps // r["count"]))])
     low_hash = F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share[F.col("lang")] if counts else F.lit(False)
     lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "part")
-    sample = (labelled.filter("lang is not null and text is not null").filter(low_hash)
-              .select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("part"))
-              .withColumn("at", F.row_number().over(lowest)).filter(F.col("at") <= SAMPLE_TEXTS))
+    sample = (usable.filter(low_hash).select("doc_id", "lang", F.col("text").alias("part"))
+              .withColumn("at", F.row_number().over(lowest)).filter(F.col("at") <= SAMPLE_TEXTS)
+              .withColumn("characters", F.sum(F.length("part")).over(lowest.rowsBetween(Window.unboundedPreceding, 0)))
+              .filter(F.col("characters") <= SAMPLE_CHARACTERS))
     texts: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "at").collect():
         texts.setdefault(row["lang"], []).append(row["part"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 SAMPLE_TEXTS = 2_000  # Per label.
-PIECES, PIECE_CHARACTERS = 8, 500  # Of each text for the dictionaries, spread evenly over it.
+DICTIONARY_CHARACTERS = 4_000_000  # Of the texts that one dictionary is built from, together.
 BLOCK_BYTES = 4_096
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
@@ -95,9 +95,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks.
 
     A sample is enough: per label the ``SAMPLE_TEXTS`` documents whose ``doc_id``
-    hashes lowest. Pieces of every second one make the dictionaries, which hold no
-    more. The others are measured whole, where they lie. Only a few times as many
-    labels are sorted to choose them, however many there are.
+    hashes lowest. Every second one is for the dictionaries: whole texts, as many as
+    ``DICTIONARY_CHARACTERS`` hold, without single ones of over a tenth of that. The others are measured where
+    they lie. Only a few times as many labels are sorted to choose them, however many there are.
+    Without documents or labels, all texts score alike.
     """
     marked = labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     counts = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
@@ -108,9 +109,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     sample = (marked.filter(low_hash).distinct()
               .withColumn("at", F.row_number().over(lowest)).filter(F.col("at") <= SAMPLE_TEXTS))
     sampled = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(sample), "doc_id")
-    rows = (sampled.filter("at % 2 = 1").select("at", "doc_id", "quality", _spread_pieces(F.col("text")).alias("part"))
-            .orderBy("at", "doc_id", "part").collect())
-    good, bad = ([r["part"] for r in rows if r["quality"] == q] for q in (1, 0))
+    so_far = Window.partitionBy("quality").orderBy("at", "doc_id", "text").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (sampled.filter("at % 2 = 1").filter(F.length("text") <= DICTIONARY_CHARACTERS // 10)
+            .withColumn("characters", F.sum(F.length("text")).over(so_far))
+            .filter(F.col("characters") <= DICTIONARY_CHARACTERS).orderBy("at", "doc_id", "text").collect())
+    good, bad = ([r["text"] for r in rows if r["quality"] == q] for q in (1, 0))
 
     def measure(model: QualityModel) -> list[tuple[float, int, int]]:
         difference = _per_text(F.col("text"), model.difference).alias("difference")
@@ -119,13 +122,6 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return QualityModel(good, bad, counts.get(1, 0) / max(1, counts.get(0, 0)), measure)
 
 
-def _spread_pieces(text: Column) -> Column:
-    """The whole text where it is short, else pieces from its beginning to its end."""
-    step = (F.length(text) - PIECE_CHARACTERS) / (PIECES - 1)
-    pieces = [F.substring(text, (step * i).cast("int") + 1, F.lit(PIECE_CHARACTERS)) for i in range(PIECES)]
-    return F.when(F.length(text) <= PIECES * PIECE_CHARACTERS, text).otherwise(F.concat(*pieces))
-
-
 def _per_text(text: Column, value: Callable[[str | None], float]) -> Column:
     @F.pandas_udf("double")
     def values(texts: pd.Series) -> pd.Series:

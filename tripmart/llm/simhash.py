@@ -3,11 +3,13 @@
 A document's fingerprint has a bit set where over half of its shingles' hashes
 have it set. Documents link when their fingerprints differ in few bits.
 
-Two fingerprints within ``max_bits`` of each other agree in at least one of
-``max_bits + 1`` blocks of bits, so fingerprints are dealt out by block and only
-those that share a block meet. There they are compared exactly, tile against
+Fingerprints are cut into ``max_bits + 3`` blocks of bits. Two within ``max_bits``
+of each other agree in three blocks at least, so fingerprints are dealt out by every
+choice of three blocks and only those that share one meet. For four bits these are 35 keys of about
+27 bits: chance rarely brings unlike fingerprints together, however many there are. Those that
+meet are compared exactly, tile against
 tile, by exclusive-or and bit counts; pairs of tiles whose population counts
-differ by more than ``max_bits`` are skipped. A block value that very many
+differ by more than ``max_bits`` are skipped. A key that very many
 fingerprints share is split into parts that meet two at a time.
 
 Equal fingerprints are compared once. What is passed on are links that connect
@@ -17,6 +19,8 @@ compared, so large groups of copies don't multiply.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -94,28 +98,49 @@ def linking_pairs(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return pairs
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links between rows of ``prints`` (``fingerprint``, all different, and ``item``), as ``a`` and ``b``."""
-    blocks = max_bits + 1
+def block_masks(max_bits: int) -> list[int]:
+    """Masks, as signed 64-bit integers, of every three of ``max_bits + 3`` blocks."""
+    blocks = max_bits + 3
     edges = [64 * i // blocks for i in range(blocks + 1)]
-    block = F.array(*[F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << high - low) - 1))
-                      for low, high in zip(edges, edges[1:])])
-    dealt = prints.select("fingerprint", "item", F.posexplode(block).alias("block", "value"))
-    crowded = (dealt.groupBy("block", "value").count().filter(F.col("count") > PART)
-               .select("block", "value", F.ceil(F.col("count") / PART).cast("int").alias("parts")))
-    parts = F.coalesce("parts", F.lit(1))
-    mine = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
-    groups = (dealt.join(crowded, ["block", "value"], "left").withColumn("mine", mine)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    single = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    masks = [a | b | c for a, b, c in combinations(single, 3)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links between different fingerprints of ``prints``, as ``a`` and ``b``."""
+    keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in block_masks(max_bits)])
+    dealt = prints.select("fingerprint", F.posexplode(keys).alias("block", "value"))
+    shared = (dealt.groupBy("block", "value").count().filter("count > 1")
+              .select("block", "value", F.ceil(F.col("count") / PART).cast("int").alias("parts")))
+    mine = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
+    groups = (dealt.join(shared, ["block", "value"]).withColumn("mine", mine)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .groupBy("block", "value", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
-              .agg(F.collect_list(F.struct("fingerprint", "item")).alias("rows")).filter(F.size("rows") > 1))
+              .agg(F.collect_list("fingerprint").alias("prints")).filter(F.size("prints") > 1))
 
     @F.pandas_udf("array<struct<a: bigint, b: bigint>>")
-    def compare(fingerprints: pd.Series, items: pd.Series) -> pd.Series:
-        return pd.Series([[{"a": ids[a], "b": ids[b]} for a, b in linking_pairs(f.astype(np.uint64), max_bits)]
-                          for f, ids in zip(fingerprints, items)])
+    def compare(groups: pd.Series) -> pd.Series:
+        return pd.Series([[{"a": g[a], "b": g[b]} for a, b in linking_pairs(g.astype(np.uint64), max_bits)]
+                          for g in groups])
+
+    return groups.select(F.inline(compare("prints"))).distinct()
 
-    return groups.select(F.inline(compare("rows.fingerprint", "rows.item"))).distinct()
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id``, ``row_hash`` and ``fingerprint``; and for each fingerprint the ``first`` row of its group.
+
+    The first row has the smallest ``doc_id``, and of several with that the smallest hash; null ids come last.
+    """
+    prints = stored(docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("row_hash"),
+                                simhash_column(F.col("text"), shingle_words).alias("fingerprint")))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(row).alias("first")))
+    component = connected_components(near_links(distinct.select("fingerprint"), max_bits))
+    linked = distinct.join(component, distinct["fingerprint"] == component["item"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
+    return prints, linked.select("fingerprint", "component").join(firsts, "component").select("fingerprint", "first")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -123,19 +148,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
     Returns ``doc_id``, ``fingerprint`` (``bigint``) and ``component_id``, the
     smallest ``doc_id`` that links lead to, which may be the document itself.
-    Every row of ``docs`` gives a row, repeated ones too. Texts without words
-    and null texts share fingerprint 0 and link like any others.
+    Every row of ``docs`` gives a row, repeated ones too; an empty table gives none. Texts without words
+    and null texts share fingerprint 0 and link like any others. A group whose ids are all null has a null id.
     """
-    prints = stored(docs.select(F.col("doc_id").cast("bigint"),
-                                simhash_column(F.col("text"), shingle_words).alias("fingerprint")))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("item"))
-    component = connected_components(near_links(distinct, max_bits))
-    groups = distinct.join(component, "item", "left").select(
-        "fingerprint", F.coalesce("component", "item").alias("component_id"))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    prints, groups = _grouped(docs, shingle_words, max_bits)
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the row with the smallest ``doc_id`` stays."""
-    copies = near_duplicates(docs, shingle_words, max_bits).filter("component_id < doc_id").select("doc_id")
-    return docs.join(copies.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without near-duplicates: of each group one row stays, with the smallest ``doc_id``.
+
+    That holds for repeated rows, for rows that share a ``doc_id`` and for rows without one, too.
+    """
+    _, groups = _grouped(docs, shingle_words, max_bits)
+    firsts = groups.select(F.coalesce("first.doc_id", F.lit(0)).alias("_id"), F.col("first.row_hash").alias("_hash")).distinct()
+    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)),
+                              "_hash": F.xxhash64("doc_id", "text")})
+    return keyed.join(firsts, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select(docs.columns)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.batches import stored
 
+SPREAD = 32
 # A link to another host: an href that names one, with or without a scheme.
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.\-]*:)?//([^/?#"'\s>]+)"""
 
@@ -127,5 +128,8 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], damping: float = 0.85,
                                   .alias("distrust")))
     blocked = (spread(links, seeds, damping).filter((F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust")))
                .select("host", F.lit("block").alias("by_host")))
-    return (judged.join(blocked, "host", "left")
+    # Pages of one busy host are dealt out over SPREAD tasks; each of these gets the few blocked hosts.
+    judged = judged.withColumn("part", F.pmod(F.xxhash64("page_id", "path"), F.lit(SPREAD)).cast("int"))
+    blocked = blocked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (judged.join(blocked, ["host", "part"], "left")
             .select("page_id", "host", "path", "rule", F.coalesce("ruled", "by_host", F.lit("allow")).alias("verdict")))
