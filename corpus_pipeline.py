@@ -30,9 +30,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    rejected = quality_rules.judge_documents(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that pass the quality rules. Each row is judged for itself, also if it shares its id or has none."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    judged = quality_rules.judge_documents(keyed.withColumn("doc_id", F.col("_row")))
+    rejected = judged.filter("not kept").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
