@@ -1,4 +1,4 @@
-"""How many trips are under way at once, to size the fleet on the road."""
+"""How many trips are under way at once, to size the fleet on the road, and how many could have shared a cab."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.sources.tables import read_trips
+from tripmart.plans.once import DISTINCT_TAXI_TRIPS_SQL, distinct_taxi_trips
+from tripmart.sources.tables import read_trips, read_zones
 
 SERVICE_LABELS = {"yellow": "Yellow", "green": "Green", "fhv": "Fhv", "fhvhv": "Fhvhv"}
 
@@ -48,8 +49,43 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
                  F.min_by("at", F.struct(-F.col("under_way"), F.col("at"))).alias("peak_time")))
 
 
+MINUTES_APART = 10
+
+
+def shared_ride_potential(trips: DataFrame, zones: DataFrame, minutes: int = MINUTES_APART) -> DataFrame:
+    """Trips per route, and the most pairs of them whose pickups lie at most ``minutes`` apart, no trip in two pairs.
+
+    ``trips`` has each trip once. In order of pickup, a route's trips fall into runs without a longer gap. Neighbours in a run can
+    share, and trips of different runs can't, so a run of n trips gives n // 2 pairs. Runs are told apart within single days
+    of a route and numbered on from one day to the next, so no task gets all trips of a busy route.
+    """
+    known = zones.filter("borough != 'Unknown'").select(F.col("locationid").cast("int").alias("id"))
+    route = ["service_type", "pulocationid", "dolocationid"]
+    moments = (trips.filter("pickup is not null").join(known, F.col("pulocationid") == F.col("id"), "left_semi")
+               .join(known, F.col("dolocationid") == F.col("id"), "left_semi")
+               .groupBy(*route, "pickup").agg(F.count(F.lit(1)).alias("n")).withColumn("day", F.to_date("pickup")))
+    gap = F.expr(f"interval {minutes} minutes")
+    in_day = Window.partitionBy(*route, "day").orderBy("pickup")
+    marked = moments.withColumn("begins", F.coalesce(F.col("pickup") > F.lag("pickup").over(in_day) + gap, F.lit(False))
+                                .cast("int")).withColumn("run", F.sum("begins").over(in_day))
+    over_days = Window.partitionBy(*route).orderBy("day")
+    days = (marked.groupBy(*route, "day").agg(F.min("pickup").alias("first"), F.max("pickup").alias("last"),
+                                              F.max("run").alias("runs"))
+            .withColumn("begins", F.coalesce(F.col("first") > F.lag("last").over(over_days) + gap, F.lit(False)).cast("int"))
+            .select(*route, "day", (F.sum("begins").over(over_days) + F.sum("runs").over(over_days) - F.col("runs"))
+                    .alias("before")))
+    runs = (marked.join(days, [*route, "day"]).groupBy(*route, (F.col("before") + F.col("run")).alias("run"))
+            .agg(F.sum("n").alias("n")))
+    return runs.groupBy(*route).agg(F.sum("n").alias("trips"), F.sum(F.floor(F.col("n") / 2)).alias("shared_pairs"))
+
+
 # ---- jobs over a data folder -------------------------------------------------
 
+def run_shared_ride_potential(spark: SparkSession, root: str) -> DataFrame:
+    """Per taxi route, the most pairs of trips that could have shared one cab."""
+    return shared_ride_potential(distinct_taxi_trips(spark, root), read_zones(spark, root))
+
+
 def run_peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
     """Busiest moment of every service and day."""
     return peak_trips_under_way(reduce(DataFrame.unionByName, (
@@ -78,3 +114,18 @@ select service_type, cast(moment as date) as pickup_date, count(*) as trips_star
 from running where started = 1
 group by all
 """
+
+SHARED_RIDE_POTENTIAL_SQL = f"""
+with t as (
+  select * from ({DISTINCT_TAXI_TRIPS_SQL}) where pickup is not null
+    and pulocationid in (select locationid from zones where borough != 'Unknown')
+    and dolocationid in (select locationid from zones where borough != 'Unknown')
+),
+gaps as (select *, pickup - lag(pickup) over route > interval {MINUTES_APART} minutes as begins from t
+         window route as (partition by service_type, pulocationid, dolocationid order by pickup)),
+runs as (select *, count(*) filter (where begins) over (partition by service_type, pulocationid, dolocationid order by pickup
+                                                        rows unbounded preceding) as run from gaps),
+sizes as (select service_type, pulocationid, dolocationid, run, count(*) as n from runs group by all)
+select service_type, pulocationid, dolocationid, cast(sum(n) as bigint) as trips, cast(sum(n // 2) as bigint) as shared_pairs
+from sizes group by all
+"""

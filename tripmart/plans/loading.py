@@ -264,7 +264,8 @@ def run_monthly_file_scan(spark: SparkSession, root: str, service: str = "yellow
 
 # ---- reference SQL (DuckDB dialect) ------------------------------------------
 
-def _key_sql(cols: list[str]) -> str:
+def key_sql(cols: list[str]) -> str:
+    """Text of a load key."""
     return " || ".join(f"coalesce(cast({c} as varchar), '')" for c in cols)
 
 
@@ -272,7 +273,7 @@ _YELLOW_COLS = ", ".join(schemas.YELLOW.columns)
 
 BACKFILL_YELLOW_SQL = f"""
 with k as (
-  select unhex(md5({_key_sql(list(schemas.YELLOW.key_columns))})) as unique_row_id,
+  select unhex(md5({key_sql(list(schemas.YELLOW.key_columns))})) as unique_row_id,
          regexp_replace(source_file, '\\.gz$', '') as filename, source_file, {_YELLOW_COLS}
   from yellow_trips
   where source_file between 'yellow_tripdata_2019-01' and 'yellow_tripdata_2020-12.csv.gz'
@@ -289,7 +290,7 @@ _GREEN_COLS = ", ".join(schemas.GREEN.columns)
 # 1e7 and not between 0 and 1e-3 in magnitude), as in the test tables.
 LOAD_MONTH_GREEN_HEX_SQL = f"""
 with k as (
-  select md5({_key_sql(list(schemas.GREEN.key_columns) + list(HEX_KEY_EXTRA))}) as unique_row_id,
+  select md5({key_sql(list(schemas.GREEN.key_columns) + list(HEX_KEY_EXTRA))}) as unique_row_id,
          regexp_replace(source_file, '\\.gz$', '') as filename, source_file, {_GREEN_COLS}
   from green_trips
 ), f as (select unique_row_id, min(source_file) as first_file from k group by 1)
@@ -307,6 +308,6 @@ TRIP_WAREHOUSE_LOAD_SQL = "\nunion all\n".join(f"""
 select '{name}' as service, source_file, count(*) as rows_delivered,
        count(*) filter (where source_file = first_file) as rows_inserted,
        count(*) filter (where source_file > first_file) as rows_known
-from (select source_file, min(source_file) over (partition by {_key_sql(list(schemas.service(name).key_columns))})
+from (select source_file, min(source_file) over (partition by {key_sql(list(schemas.service(name).key_columns))})
           as first_file from {schemas.service(name).table})
 group by source_file""" for name in ("yellow", "green", "fhv"))

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart import schemas
+from tripmart.functions.keys import row_key
 from tripmart.functions.time import in_period, month_start, quarter_label, ts_literal
 from tripmart.plans.facts import FACT_FHV_TRIPS_SQL, FACT_TRIPS_SQL, build_fact_trips, fact_fhv_trips, taxi_facts
+from tripmart.operators.merge import earliest_file_rows
+from tripmart.plans.loading import key_columns, key_sql
 from tripmart.plans.staging import STAGE_GREEN_SQL, STAGE_YELLOW_SQL, stage_fhv, staged_taxi_trips
 from tripmart.plans.union import union_common_columns
 from tripmart.sources.lake import report_write
@@ -148,6 +152,23 @@ def quarterly_revenue_range(trips: DataFrame) -> DataFrame:
                  F.sum("least").cast(MONEY).alias("lowest_revenue"), F.sum("most").cast(MONEY).alias("highest_revenue")))
 
 
+def revenue_restatements(trips: DataFrame) -> DataFrame:
+    """How each file changed the revenue of every pickup month it stored trips for.
+
+    ``trips`` has ``service``, ``source_file``, ``unique_row_id``, ``pickup`` and ``total_amount``. As in the loads, a row counts
+    unless an earlier file of its service has its key. Running totals go over one row per file and month.
+    """
+    month = F.date_trunc("month", "pickup").cast("timestamp_ntz").alias("pickup_month")
+    stored = earliest_file_rows(trips.withColumn("key", F.struct("service", "unique_row_id")), "key", "source_file")
+    added = stored.groupBy("service", month, "source_file").agg(
+        F.count(F.lit(1)).alias("rows_added"),
+        F.sum(F.coalesce(F.col("total_amount").cast(MONEY), F.lit(0).cast(MONEY))).cast(MONEY).alias("revenue_added"))
+    so_far = Window.partitionBy("service", "pickup_month").orderBy("source_file")
+    to_date = added.withColumn("revenue_to_date", F.sum("revenue_added").over(so_far).cast(MONEY))
+    before = F.lag("revenue_to_date").over(so_far).cast("double")
+    return to_date.withColumn("change_pct", F.when(before != 0, F.col("revenue_added").cast("double") / before * 100))
+
+
 def daily_trip_summary(trips: DataFrame, pickup: str = "tpep_pickup_datetime") -> DataFrame:
     """Trips and revenue per pickup day (null pickups form one row)."""
     return (trips.groupBy(F.to_date(pickup).alias("trip_date"))
@@ -194,6 +215,16 @@ def run_quarterly_revenue_range(spark: SparkSession, root: str) -> DataFrame:
     return quarterly_revenue_range(green.unionByName(yellow))
 
 
+def run_revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each later file changed the taxi revenue already reported for a pickup month."""
+    def one(service: str) -> DataFrame:
+        return read_trips(spark, root, service).select(
+            F.lit(service).alias("service"), "source_file", row_key(key_columns(service)).alias("unique_row_id"),
+            F.col(schemas.service(service).pickup).alias("pickup"), "total_amount")
+
+    return revenue_restatements(one("yellow").unionByName(one("green")))
+
+
 def run_monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Flagship report: stage, store the facts, then store the monthly zone revenue table."""
     facts = build_fact_trips(spark, root)
@@ -384,3 +415,20 @@ select taxi_type, year(pickup) || '/Q' || quarter(pickup) as year_quarter, count
        count(*) filter (where least < most) as open_trips, sum(least) as lowest_revenue, sum(most) as highest_revenue
 from trips group by all
 """
+
+_RESTATED_TRIPS = "\nunion all\n".join(
+    f"select '{name}' as service, source_file, {svc.pickup} as pickup, total_amount, min(source_file) over (partition by"
+    f" {key_sql(list(svc.key_columns))}) as first_file from {svc.table}"
+    for name, svc in ((n, schemas.service(n)) for n in ("yellow", "green")))
+
+REVENUE_RESTATEMENTS_SQL = f"""
+with added as (
+  select service, cast(date_trunc('month', pickup) as timestamp) as pickup_month, source_file, count(*) as rows_added,
+         sum(coalesce(cast(total_amount as decimal(38,9)), 0)) as revenue_added
+  from ({_RESTATED_TRIPS}) where source_file = first_file group by all
+),
+totals as (select *, sum(revenue_added) over (partition by service, pickup_month order by source_file) as revenue_to_date
+           from added)
+select *, cast(revenue_added as double) / nullif(cast(lag(revenue_to_date) over
+         (partition by service, pickup_month order by source_file) as double), 0) * 100 as change_pct from totals
+"""

@@ -64,7 +64,7 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
         writer.option("path", location).saveAsTable(name)
         return spark.table(name)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {VERSIONS} LOCATION '{shared_dir(spark)}/tables/versions'")
-    version = f"{VERSIONS}.{name}_{uuid.uuid4().hex[:12]}"
+    version = f"{VERSIONS}.{name.rsplit('.', 1)[-1]}_{uuid.uuid4().hex[:12]}"
     writer.saveAsTable(version)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
     if name in _current:
