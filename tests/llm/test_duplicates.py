@@ -115,7 +115,28 @@ def test_repeated_passages_equal_brute_force(documents):
         row = rows[doc_id]
         assert (row["n_words"], row["n_removed"]) == (len(words), len(gone))
         assert row["kept_text"].encode().split() == [w for i, w in enumerate(words) if i not in gone]
-        assert gone == {i for f in row["factors"] for i in range(f["first_word"], f["first_word"] + f["n_words"])}
+        places = [i for f in row["factors"] for i in range(f["first_word"], f["first_word"] + f["n_words"])]
+        assert sorted(gone) == places
+        for f in row["factors"]:
+            source, at, n = (texts[f["source_doc"]] or "").encode().split(), f["source_word"], f["n_words"]
+            assert words[f["first_word"]:f["first_word"] + n] == source[at:at + n]
+            assert (f["source_doc"], at) < (doc_id, f["first_word"])
+
+
+def test_factors_follow_their_sources(documents):
+    one, two = _text(70), _text(50)
+    texts = [_text(9) + " " + one, two, _text(30) + " " + one + " " + two + " " + _text(5), one + " " + two]
+    rows = substring_dedup.remove_repeated_passages(documents(texts), 20).orderBy("doc_id").collect()
+    assert [[tuple(f) for f in r["factors"]] for r in rows] == [
+        [], [], [(30, 70, 0, 9), (100, 50, 1, 0)], [(0, 60, 0, 9), (60, 20, 2, 90), (80, 40, 1, 10)]]
+
+
+def test_rows_without_an_id_or_with_a_shared_one_keep_their_own_text(documents):
+    long, other, large = _text(60), _text(60), 1 << 60
+    docs = documents([(large + 1, long), (None, long), (large + 5, long), (large + 5, other), (large + 7, None)])
+    rows = substring_dedup.remove_repeated_passages(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["kept_text"]) for r in rows) == sorted(
+        [(large + 1, long), (0, long), (large + 5, ""), (large + 5, other), (large + 7, "")])
 
 
 def test_untouched_text_and_columns_stay(documents):

@@ -1,22 +1,23 @@
 """Removes passages that repeat earlier text, by relative Lempel-Ziv parsing.
 
-A document is factored against all earlier text: a factor is a stretch of words
-in which every window of ``min_words`` words also starts earlier, in a document
-with a smaller ``doc_id`` or further up in the same one. The parse is greedy: a
-factor grows word by word for as long as the window at its end is known, so
-windows that straddle the border of two sources are checked too.
+A document is factored against all earlier text: documents with a smaller
+``doc_id``, and what stands further up in the same one. A factor is a stretch of
+words together with its source, the document and word where the same words stand
+earlier. It grows by up to ``min_words`` words at a time while the text follows that source;
+where it stops, the next factor begins. Every window of ``min_words`` words is checked, also one
+that straddles two sources, so factors cover exactly the words of windows that start earlier.
 
 The reference is indexed by blocks. A block is the run of windows that pick the
 same five-word anchor (the one with the lowest hash among a window's), so equal
 passages get equal blocks wherever they stand. Only blocks whose anchor occurs
 more than once can hold a factor; the earliest start of their windows is looked
 up, and text that shares no anchor is never compared. Copies of a whole text
-are factors as a whole and leave the index to their first document.
+are one factor and leave the index to their first document.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ ANCHOR_WORDS = 5
 _FACTOR, _OTHER_FACTOR = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _PLACE = np.uint64((1 << 20) - 1)  # The low bits of an anchor's hash give way to its place, so that equals differ.
 _SLICE = 1 << 20
+LOOKUP_PARTS = 1024
+WINDOW = "high bigint, low bigint, doc_id bigint, at int"
 
 
 @lru_cache(maxsize=2)
@@ -57,17 +60,19 @@ class Words:
         edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.first = np.searchsorted(self.starts, self.text_starts)
-        self.hashes = np.empty(len(self.starts), np.uint64)
-        at = 0
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        data, hashes, at = np.frombuffer(self.data, np.uint8), np.empty(len(self.starts), np.uint64), 0
         while at < len(self.starts):  # Slices end with a word, so that very long texts need few powers.
             to = max(at + 1, int(np.searchsorted(self.ends, self.starts[at] + _SLICE, side="right")))
             low, high = self.starts[at], self.ends[to - 1]
             power, inverse, values = _powers(max(_SLICE, 1 << int(high - low).bit_length()))
             sums = np.concatenate([[np.uint64(0)], np.cumsum(values[data[low:high]] * power[:high - low])])
             starts, ends = self.starts[at:to] - low, self.ends[at:to] - low
-            self.hashes[at:to] = (sums[ends] - sums[starts]) * inverse[starts]
+            hashes[at:to] = (sums[ends] - sums[starts]) * inverse[starts]
             at = to
-        self.hashes ^= self.hashes >> np.uint64(31)
+        return hashes ^ hashes >> np.uint64(31)
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Repeat a value per text for each of its words."""
@@ -132,53 +137,84 @@ def _shared_windows(words: Words, block: pa.RecordBatch, min_words: int) -> np.n
     """Starts of the windows whose anchor occurs elsewhere too, in texts that are no copies."""
     anchors, windows, picked = window_anchors(words, min_words)
     shared = block.column("shared").flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    copy = words.per_text(pc.fill_null(block.column("copy"), False).to_numpy(zero_copy_only=False))
+    copy = words.per_text(block.column("original").is_valid().to_numpy(zero_copy_only=False))
     return windows[np.isin(anchors[picked], shared) & ~copy[windows]]
 
 
-def window_rows(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """Two hashes, document and start of each window that may occur elsewhere."""
-    words = Words(block.column("text"))
-    starts = _shared_windows(words, block, min_words)
+def _located(words: Words, block: pa.RecordBatch, starts: np.ndarray, min_words: int) -> pa.RecordBatch:
+    """Two hashes, document and place of the windows that start at ``starts``."""
     high, low = (run_hashes(words.hashes, min_words, f)[starts].view(np.int64) for f in (_FACTOR, _OTHER_FACTOR))
-    doc_id = words.per_text(block.column("doc_id").to_numpy(zero_copy_only=False))[starts]
+    doc_id = words.per_text(pc.fill_null(block.column("doc_id"), 0).to_numpy(zero_copy_only=False))[starts]
     at = (starts - words.per_text(words.first[:-1])[starts]).astype(np.int32)
     return pa.RecordBatch.from_arrays([pa.array(c) for c in (high, low, doc_id, at)], ["high", "low", "doc_id", "at"])
 
 
-def parsed_rows(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """Factor each text: grow a factor while the next window is known from earlier, and leave the factors out."""
+def window_rows(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """Each window that may occur elsewhere."""
+    words = Words(block.column("text"))
+    return _located(words, block, _shared_windows(words, block, min_words), min_words)
+
+
+def lookup_rows(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """The windows whose sources make up the factors.
+
+    Known windows are those that may occur elsewhere and are not ``new`` here. Of each run of them, every
+    ``min_words``-th and the last together cover all words of the run.
+    """
     words = Words(block.column("text"))
-    n_words = len(words.starts)
-    known = np.zeros(n_words + 1, bool)
-    known[_shared_windows(words, block, min_words)] = True
+    starts = _shared_windows(words, block, min_words)
     new = block.column("new")
     counts = pc.fill_null(pc.list_value_length(new), 0).to_numpy(zero_copy_only=False)
-    known[np.repeat(words.first[:-1], counts) + new.flatten().to_numpy(zero_copy_only=False).astype(np.int64)] = False
-    for i in np.flatnonzero(pc.fill_null(block.column("copy"), False).to_numpy(zero_copy_only=False)):
-        known[words.first[i]:max(words.first[i], words.first[i + 1] - min_words + 1)] = True
-    change = np.zeros(n_words + min_words + 1, np.int64)
-    starts = np.flatnonzero(known)
-    change[starts] += 1
-    change[starts + min_words] -= 1
-    covered = np.cumsum(change)[:n_words] > 0
-    begins = covered & ~np.concatenate([[False], covered[:-1]])
-    begins[words.first[:-1][words.first[:-1] < n_words]] |= covered[words.first[:-1][words.first[:-1] < n_words]]
+    first_here = np.repeat(words.first[:-1], counts) + new.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    known = starts[~np.isin(starts, first_here)]
+    text = words.per_text(np.arange(block.num_rows))[known]
+    opens = (np.diff(known, prepend=-2) > 1) | (np.diff(text, prepend=-1) > 0)
+    place_in_run = known - np.maximum.accumulate(np.where(opens, known, 0))
+    return _located(words, block, known[(place_in_run % min_words == 0) | np.append(opens[1:], True)], min_words)
+
+
+def factors_of(matches: list[tuple[int, int, int]], min_words: int) -> list[dict]:
+    """Parse a text, given places (``at``, source document, source word) where ``min_words`` words equal their source."""
+    factors, end = [], 0
+    for at, source_doc, source_word in sorted(set(matches)):
+        first, last = max(at, end), factors[-1] if factors else None
+        source_word += first - at
+        if (last and first == end and last["source_doc"] == source_doc
+                and last["source_word"] + last["n_words"] == source_word):
+            last["n_words"] += at + min_words - first
+        elif at + min_words > first:
+            factors.append({"first_word": first, "n_words": at + min_words - first, "source_doc": source_doc,
+                            "source_word": source_word})
+        end = at + min_words
+    return factors
+
+
+def parsed_rows(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """Factor each text by the sources found, and leave the factors out."""
+    words = Words(block.column("text"))
+    matches, hashes = block.column("matches").to_pylist(), None
     out = []
-    removed = np.concatenate([[0], np.cumsum(covered)])
-    for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-        at, end = int(words.text_starts[i]), int(words.text_starts[i + 1]) - 1
-        factors, kept = [], []
-        for f in (a + np.flatnonzero(begins[a:b])).tolist() if removed[b] > removed[a] else ():
-            rest = np.flatnonzero(~covered[f:b])
-            n = int(rest[0]) if len(rest) else b - f
-            factors.append({"first_word": f - a, "n_words": n})
-            kept.append(words.data[at:words.starts[f]])
-            at = int(words.starts[f + n]) if f + n < b else end
+    for i, (a, b, original) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(),
+                                             block.column("original").to_pylist())):
+        factors = []
+        if original is not None and b - a >= min_words:
+            factors = [{"first_word": 0, "n_words": b - a, "source_doc": original, "source_word": 0}]
+        elif matches[i]:
+            # Other rows may share the doc_id, so a match counts only where its words stand.
+            hashes = run_hashes(words.hashes, min_words, _FACTOR).view(np.int64) if hashes is None else hashes
+            factors = factors_of([(m["at"], m["source"]["doc_id"], m["source"]["at"]) for m in matches[i]
+                                  if a + m["at"] + min_words <= b and hashes[a + m["at"]] == m["high"]], min_words)
+        at, end, kept = int(words.text_starts[i]), int(words.text_starts[i + 1]) - 1, []
+        for factor in factors:
+            first = a + factor["first_word"]
+            after = first + factor["n_words"]
+            kept.append(words.data[at:max(at, int(words.starts[first]))])
+            at = int(words.starts[after]) if after < b else end
         kept.append(words.data[at:end])
-        out.append((b - a, int(removed[b] - removed[a]), factors, b"".join(kept).decode()))
-    kinds = (pa.int64(), pa.int64(), pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32())])),
-             pa.string())
+        out.append((b - a, sum(f["n_words"] for f in factors), factors, b"".join(kept).decode()))
+    factor = pa.struct([("first_word", pa.int32()), ("n_words", pa.int32()), ("source_doc", pa.int64()),
+                        ("source_word", pa.int32())])
+    kinds = (pa.int64(), pa.int64(), pa.list_(factor), pa.string())
     return pa.RecordBatch.from_arrays([block.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*out), kinds))],
                                       ["doc_id", "n_words", "n_removed", "factors", "kept_text"])
 
@@ -187,38 +223,50 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Take out of ``docs`` (``doc_id``, ``text``) every passage of ``min_words`` words or more that starts earlier.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed``,
-    ``factors`` (word positions of what was removed) and ``kept_text``, in which
-    the white space around kept words is left as it was. Windows are judged on
+    ``factors`` and ``kept_text``, in which the white space around kept words is left
+    as it was. A factor has its ``first_word`` and ``n_words`` in the document, and the
+    ``source_doc`` and ``source_word`` where the same words start earlier. Windows are judged on
     the text as given, not on what is left of it. A null text has no words and
     gives empty ``kept_text``. ``doc_id`` should be unique: rows that share one
     are the same document, so exact repeats of a row all get the same result.
+    A row without a ``doc_id`` has no place in the order: it keeps its text, and no other text is compared with it.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    identified = docs.filter("doc_id is not null")
 
     def mapped(df, rows, schema):
         return df.mapInArrow(lambda batches: (rows(block, min_words) for block in text_blocks(batches)), schema)
 
-    digest = docs.select("doc_id", F.md5("text").alias("digest"))
+    digest = identified.select("doc_id", F.md5("text").alias("digest"))
     first = digest.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = digest.join(first, "digest").filter("first < doc_id").select("doc_id", F.lit(True).alias("copy"))
+    copies = digest.join(first, "digest").filter("first < doc_id").select(
+        "doc_id", F.struct("digest", "first").alias("copy"))
 
-    anchors = mapped(docs, anchor_rows, "anchor bigint, doc_id bigint, text_hash bigint")
+    anchors = mapped(identified, anchor_rows, "anchor bigint, doc_id bigint, text_hash bigint")
     repeated = (anchors.groupBy("anchor").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
                 .filter("low < high").select("anchor"))
     shared = anchors.filter("text_hash >= 0").join(repeated, "anchor").select("doc_id", "anchor")
-    marks = stored(copies.select("doc_id", "copy", F.lit(None).cast("bigint").alias("anchor"))
-             .unionByName(shared.withColumn("copy", F.lit(None).cast("boolean")))
-             .groupBy("doc_id").agg(F.max("copy").alias("copy"), F.collect_set("anchor").alias("shared")))
-
-    # Both uses below read the same shuffled texts.
-    marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", "copy", "shared")
-    windows = mapped(marked, window_rows, "high bigint, low bigint, doc_id bigint, at int")
-    earliest = windows.groupBy("high", "low").agg(F.min(F.struct("doc_id", "at")).alias("earliest"))
-    new = earliest.groupBy("earliest.doc_id").agg(F.collect_list("earliest.at").alias("new"))
-    facts = marked.join(new, "doc_id", "left")
-    return mapped(facts.select("doc_id", "text", "copy", "shared", "new"), parsed_rows,
-                  "doc_id bigint, n_words bigint, n_removed bigint, "
-                  "factors array<struct<first_word: int, n_words: int>>, kept_text string")
+    marks = stored(copies.withColumn("anchor", F.lit(None).cast("bigint"))
+                   .unionByName(shared.withColumn("copy", F.lit(None).cast("struct<digest: string, first: bigint>")))
+                   .groupBy("doc_id").agg(F.max("copy").alias("copy"), F.collect_set("anchor").alias("shared")))
+
+    # All three uses below read the same shuffled texts.
+    original = F.when(F.col("copy.digest") == F.md5("text"), F.col("copy.first"))
+    marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", original.alias("original"), "shared")
+    earliest = (mapped(marked, window_rows, WINDOW).groupBy("high", "low")
+                .agg(F.min(F.struct("doc_id", "at")).alias("source")))
+    new = earliest.groupBy("source.doc_id").agg(F.collect_list("source.at").alias("new"))
+
+    # A passage that very many documents share is looked up once for each of LOOKUP_PARTS parts of them.
+    key = ["high", "low", "part"]
+    lookups = (mapped(marked.join(new, "doc_id", "left"), lookup_rows, WINDOW)
+               .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(LOOKUP_PARTS)).cast("int")).repartition(*key))
+    sources = lookups.select(key).distinct().join(earliest, ["high", "low"])
+    matches = (lookups.join(sources, key).groupBy("doc_id")
+               .agg(F.collect_list(F.struct("at", "high", "source")).alias("matches")))
+    return mapped(marked.join(matches, "doc_id", "left").select("doc_id", "text", "original", "matches"), parsed_rows,
+                  "doc_id bigint, n_words bigint, n_removed bigint, factors array<struct<first_word: int, n_words: int, "
+                  "source_doc: bigint, source_word: int>>, kept_text string")
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
