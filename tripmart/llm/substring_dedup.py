@@ -33,7 +33,7 @@ _FACTOR, _OTHER_FACTOR = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _PLACE = np.uint64((1 << 20) - 1)  # The low bits of an anchor's hash give way to its place, so that equals differ.
 _SLICE = 1 << 20
 LOOKUP_PARTS = 1024
-WINDOW = "high bigint, low bigint, doc_id bigint, at int"
+WINDOW = "high bigint not null, low bigint not null, doc_id bigint not null, at int not null"
 
 
 @lru_cache(maxsize=2)
@@ -250,18 +250,21 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
                    .unionByName(shared.withColumn("copy", F.lit(None).cast("struct<digest: string, first: bigint>")))
                    .groupBy("doc_id").agg(F.max("copy").alias("copy"), F.collect_set("anchor").alias("shared")))
 
-    # All three uses below read the same shuffled texts.
+    # All three uses below read the same shuffled texts. Windows are declared not null: else the join with their
+    # sources would add a filter of its own to one use, and Spark would compute and shuffle them twice.
     original = F.when(F.col("copy.digest") == F.md5("text"), F.col("copy.first"))
     marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", original.alias("original"), "shared")
     earliest = (mapped(marked, window_rows, WINDOW).groupBy("high", "low")
                 .agg(F.min(F.struct("doc_id", "at")).alias("source")))
     new = earliest.groupBy("source.doc_id").agg(F.collect_list("source.at").alias("new"))
 
-    # A passage that very many documents share is looked up once for each of LOOKUP_PARTS parts of them.
+    # A passage that very many documents share is looked up once for each of LOOKUP_PARTS parts of them. Asking for
+    # the first of each part's places keeps all columns in use, so that both uses share the shuffled lookups.
     key = ["high", "low", "part"]
     lookups = (mapped(marked.join(new, "doc_id", "left"), lookup_rows, WINDOW)
-               .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(LOOKUP_PARTS)).cast("int")).repartition(*key))
-    sources = lookups.select(key).distinct().join(earliest, ["high", "low"])
+               .withColumn("part", F.xxhash64("doc_id").bitwiseAND(LOOKUP_PARTS - 1)).repartition(*key))
+    asked = lookups.groupBy(key).agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    sources = asked.join(earliest, ["high", "low"]).filter("source < first").select(*key, "source")
     matches = (lookups.join(sources, key).groupBy("doc_id")
                .agg(F.collect_list(F.struct("at", "high", "source")).alias("matches")))
     return mapped(marked.join(matches, "doc_id", "left").select("doc_id", "text", "original", "matches"), parsed_rows,
