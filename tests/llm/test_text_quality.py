@@ -89,9 +89,21 @@ def test_rules_reject_symbols_among_prose(documents):
     assert not kept[-1] and sum(kept) > 15
 
 
+def test_common_words_come_from_each_language(documents):
+    """Two made-up languages; a text is judged by the words of its own."""
+    often = {"xa": [f"ka{c}" for c in "bdfglmnprs"], "xb": [f"{c}où" for c in "bdfglmnprs"]}
+    rare = [f"{a}{b}" for a in ENGLISH for b in GERMAN]
+    docs = documents([]).union(documents([_prose(6 * often["xa"] + rare[:50], 90) + " 7 7 ###" for _ in range(40)], "xa")).union(
+        documents([(100 + i, _prose(6 * often["xb"] + rare[50:100], 90)) for i in range(40)], "xb")).union(
+        documents([(999, _prose(rare, 90))], None))
+    assert quality_rules.frequent_words(docs) == sorted(often["xa"] + often["xb"])
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge_documents(docs).collect()}
+    assert not kept[999] and sum(kept.values()) > 70
+
+
 @pytest.mark.parametrize("n_words", [60, 150, 400, 3000])
 def test_rules_reject_prose_without_common_words(documents, n_words):
-    rare = [w for w in ENGLISH if w not in quality_rules.COMMON_WORDS]
+    rare = ENGLISH[10:]
     usual = 12 * ["the", "of", "and", "to"] + rare
     texts = [_prose(usual + [f"{a}{b}" for a in rare for b in rare], n) for n in (60, 150, 400) for _ in range(40)]
     without = _prose([f"{a}{b}" for a in rare for b in rare], n_words)

@@ -3,7 +3,7 @@
 A document must pass two base rules: enough words, and no more than half of them
 in word triples that repeat. Then its histograms of character classes and of
 common words are compared with those of each language in the table by
-Jensen-Shannon distance. It is kept if it is near one language in both. Short
+Jensen-Shannon distance. The common words are the most frequent ones of each language in the table. It is kept if it is near one language in both. Short
 documents have rough histograms of words, so how near is near there follows from
 the spread of the language's own documents of that length. A document without a
 single common word is never near a language whose documents usually have some.
@@ -11,7 +11,7 @@ single common word is never near a language whose documents usually have some.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import stored
@@ -26,11 +26,8 @@ BLANK = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 # Lower case, upper case, letters with accents and of other scripts, digits, punctuation, symbols. The rest is a class too.
 CHARACTER_CLASSES = ["[a-z]", "[A-Z]", r"[^\x00-\x7F]", "[0-9]", r"[.,;:!?'\"()-]", r"[#*$%&|<>]"]
-# Frequent words of English, German, French and Spanish.
-COMMON_WORDS = ["the", "of", "and", "to", "in", "that", "is", "was", "for", "with",
-                "der", "die", "und", "das", "den", "ist", "von", "mit", "ein", "nicht",
-                "le", "les", "et", "des", "du", "est", "un", "une", "dans", "pour",
-                "el", "los", "las", "que", "y", "por", "del", "con", "para", "se"]
+COMMON_PER_LANGUAGE = 10
+MAX_COMMON_LENGTH = 20  # Longer words are never common; in scripts without spaces they would be whole sentences.
 
 
 # Sorted hashes of all triples carry their places in their low bits, so equal triples are neighbours. What look
@@ -48,29 +45,47 @@ COVERED_WORDS = """aggregate(places, struct(0L as n, -3L as last),
     (a, p) -> struct(a.n + least(3, p - a.last) as n, p as last), a -> a.n)"""
 
 
-def text_facts(docs: DataFrame) -> DataFrame:
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, f"[{BLANK}]+"), lambda w: w != "")
+
+
+def frequent_words(docs: DataFrame) -> list[str]:
+    """The ``COMMON_PER_LANGUAGE`` most frequent words of letters of each language, over all of its documents."""
+    if "lang" not in docs.columns:
+        return []
+    short = F.filter(_words(F.col("text")), lambda w: F.length(w) <= MAX_COMMON_LENGTH)
+    counts = (docs.filter("lang is not null").select(F.col("lang").cast("string").alias("lang"), F.explode(short).alias("word"))
+              .groupBy("lang", "word").count().filter(F.col("word").rlike(r"^\p{L}+$")))
+    # Each task passes on its own first few words alone.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = counts.withColumn("place", place).filter(F.col("place") <= COMMON_PER_LANGUAGE)
+    return sorted(r["word"] for r in top.select("word").distinct().collect())
+
+
+def text_facts(docs: DataFrame, common_words: list[str]) -> DataFrame:
     """``doc_id``, ``lang`` where ``docs`` has it, the counts of the base rules, and both histograms."""
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     text = docs.select(F.col("doc_id").cast("bigint"), lang.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    common = f"filter(words, w -> w in ({', '.join(map(repr, COMMON_WORDS))}))"
     lower, *others = CHARACTER_CLASSES
-    split = text.select("*", F.expr(rf"filter(split(text, r'[{BLANK}]+'), w -> w != '')").alias("words"),
+    split = text.select("*", _words(F.col("text")).alias("words"),
                         F.expr(rf"filter(split(text, '\n'), l -> l rlike r'[^{BLANK}]')").alias("lines"),
                         F.regexp_replace("text", lower + "+", "").alias("others"))
     hashed = split.select("*", F.expr("transform(words, w -> xxhash64(w))").alias("hashes"), F.expr(MASK).alias("mask"),
-                          F.expr(f"concat(' ', array_join({common}, '  '), ' ')").alias("common"))
+                          F.concat(F.lit(" "), F.array_join(F.filter("words", lambda w: w.isin(common_words)), "  "),
+                                   F.lit(" ")).alias("common"))
     placed = (hashed.withColumn("triples", F.sort_array(F.expr(TRIPLES)))
               .withColumn("places", F.sort_array(F.expr(REPEATED_PLACES))))
     of_class = [F.length("others") - F.length(F.regexp_replace("others", c + "+", "")) for c in others]
     of_word = [(F.length("common") - F.length(F.replace("common", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)
-               for w in COMMON_WORDS]
+               for w in common_words]
     counted = placed.select(
         "doc_id", "lang", F.length("text").alias("n_chars"), F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         (F.length("others") - F.length(F.translate("others", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.expr(COVERED_WORDS).alias("n_repeat_words"),
-        F.array(F.length("text") - F.length("others"), *of_class).alias("characters"), F.array(*of_word).alias("common"))
+        F.array(F.length("text") - F.length("others"), *of_class).alias("characters"),
+        F.array(*of_word).cast("array<double>").alias("common"))
     shared = counted.withColumns({"characters": _shares(F.col("characters"), F.col("n_chars")),
                                   "common": _shares(F.col("common"), F.col("n_words"))})
     return shared.select("doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -101,11 +116,11 @@ def _numbers(values: list[float]) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def language_references(facts: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+def language_references(facts: DataFrame, n_common: int) -> dict[str, tuple[list[float], list[float]]]:
     """Mean histograms of each language over documents that pass the base rules: one short row per language."""
     passed = facts.filter(~base_failed() & F.col("lang").isNotNull())
     means = [F.avg(F.col(name)[i]).alias(f"{name}_{i}") for name, n in
-             (("characters", len(CHARACTER_CLASSES) + 1), ("common_words", len(COMMON_WORDS) + 1)) for i in range(n)]
+             (("characters", len(CHARACTER_CLASSES) + 1), ("common_words", n_common + 1)) for i in range(n)]
     n = len(CHARACTER_CLASSES) + 1
     return {lang: (means[:n], means[n:]) for lang, *means in passed.groupBy("lang").agg(*means).collect()}
 
@@ -126,7 +141,8 @@ def word_limits(facts: DataFrame, references: dict[str, tuple[list[float], list[
     if not references:
         return {}
     words = F.create_map(*[c for lang, (_, shares) in references.items() for c in (F.lit(lang), _numbers(shares))])
-    without = F.array(*[F.lit(0.0)] * len(COMMON_WORDS), F.lit(1.0))
+    n_common = len(next(iter(references.values()))[1]) - 1
+    without = F.array(*[F.lit(0.0)] * n_common, F.lit(1.0))
     own = words[F.col("lang")]
     rows = (facts.filter(~base_failed() & F.col("lang").isNotNull())
             .select("lang", length_class().alias("length"), jensen_shannon(F.col("common_words"), own).alias("distance"),
@@ -164,8 +180,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     ``kept``. Null texts have no words and fail. Where no language is known, the
     base rules decide alone and the distances are null.
     """
-    facts = stored(text_facts(docs))
-    references = language_references(facts)
+    common_words = frequent_words(docs)
+    facts = stored(text_facts(docs, common_words))
+    references = language_references(facts, len(common_words))
     limits = word_limits(facts, references)
     near = []
     for lang, (characters, words) in references.items():
