@@ -53,8 +53,9 @@ def frequent_words(docs: DataFrame) -> list[str]:
     """The ``COMMON_PER_LANGUAGE`` most frequent words of letters of each language, over all of its documents."""
     if "lang" not in docs.columns:
         return []
-    short = F.filter(_words(F.col("text")), lambda w: F.length(w) <= MAX_COMMON_LENGTH)
-    counts = (docs.filter("lang is not null").select(F.col("lang").cast("string").alias("lang"), F.explode(short).alias("word"))
+    words = F.explode(F.split("text", f"[{BLANK}]+")).alias("word")
+    counts = (docs.filter("lang is not null").select(F.col("lang").cast("string").alias("lang"), words)
+              .filter(F.length("word") <= MAX_COMMON_LENGTH)
               .groupBy("lang", "word").count().filter(F.col("word").rlike(r"^\p{L}+$")))
     # Each task passes on its own first few words alone.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
