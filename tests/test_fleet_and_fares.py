@@ -60,3 +60,15 @@ def test_second_load_adds_nothing_and_columns_are_described(spark, sf_small):
     assert sum(r["rows_inserted"] for r in first) == spark.table("described_trips").count() > 0
     assert len(again) == len(first) and not any(r["rows_inserted"] for r in again)
     assert all(c.description for c in spark.catalog.listColumns("described_trips"))
+
+
+def test_peak_counts_trips_over_midnight_and_reads_trips_once(spark):
+    # made-up trips: (start, end), one over two midnights and one that starts as another ends
+    trips = [("01 23:00", "03 01:00"), ("02 08:00", "02 09:00"), ("02 09:00", "02 10:00"), ("02 09:00", "02 09:30"),
+             ("03 00:30", "03 02:00"), ("03 01:00", "03 03:00")]
+    df = spark.createDataFrame(trips, "a string, b string").selectExpr(
+        "'Green' as service_type", "cast('2020-05-' || a as timestamp_ntz) as starts", "cast('2020-05-' || b as timestamp_ntz) as ends")
+    peaks = fleet.peak_trips_under_way(df)
+    assert sorted((r.pickup_date.day, r.trips_started, r.peak_trips, str(r.peak_time)[11:16]) for r in peaks.collect()) == [
+        (1, 1, 1, "23:00"), (2, 3, 3, "09:00"), (3, 2, 2, "00:30")]
+    assert "Join" not in peaks._jdf.queryExecution().executedPlan().toString()

@@ -26,27 +26,27 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
     """Per service and day: trips started, the most trips under way at a pickup, and the first time of that many.
 
     ``trips`` has ``service_type``, ``starts`` and ``ends``. A trip counts from
-    its start up to, but not at, its end. Starts and ends are first added up per
-    point in time. Running sums then go over the moments of one day, and over one
-    row per day for what earlier days leave under way, so no task gets all trips
-    of a service.
+    its start up to, but not at, its end. Running sums go over the starts and ends
+    of one day, sorted by time, and over one row per day for what earlier days leave
+    under way, so no task gets all trips of a service. Sorting needs far less memory a
+    trip than a hash table of all points in time.
     """
     changes = (trips.select("service_type", F.explode(F.array(
-        F.struct(F.col("starts").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change")),
-        F.struct(F.col("ends").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change")))).alias("e"))
-        .groupBy("service_type", F.col("e.at").alias("at"))
-        .agg(F.sum("e.started").alias("started"), F.sum("e.change").alias("change"))
-        .withColumn("pickup_date", F.to_date("at")))
+        F.struct(F.col("starts").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("ends").alias("at"), F.lit(-1).alias("change")))).alias("e"))
+        .select("service_type", F.to_date("e.at").alias("pickup_date"), "e.at", "e.change"))
+    # up to and with all changes at the same time
+    so_far = (Window.partitionBy("service_type", "pickup_date").orderBy("at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    start = F.when(F.col("change") > 0, F.col("at"))
+    since_midnight = F.when(F.col("change") > 0, F.col("since_midnight"))
+    days = (changes.withColumn("since_midnight", F.sum("change").over(so_far)).groupBy("service_type", "pickup_date")
+            .agg(F.count(start).alias("trips_started"), F.max(since_midnight).alias("most"), F.sum("change").alias("change"),
+                 F.min_by(start, F.when(start.isNotNull(), F.struct(-since_midnight, start))).alias("peak_time")))
     earlier = Window.partitionBy("service_type").orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (changes.groupBy("service_type", "pickup_date").agg(F.sum("change").alias("change"))
-               .select("service_type", "pickup_date", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before")))
-    so_far = Window.partitionBy("service_type", "pickup_date").orderBy("at")
-    under_way = (changes.withColumn("since_midnight", F.sum("change").over(so_far)).filter("started > 0")
-                 .join(carried, ["service_type", "pickup_date"])
-                 .withColumn("under_way", F.col("before") + F.col("since_midnight")))
-    return (under_way.groupBy("service_type", "pickup_date")
-            .agg(F.sum("started").alias("trips_started"), F.max("under_way").alias("peak_trips"),
-                 F.min_by("at", F.struct(-F.col("under_way"), F.col("at"))).alias("peak_time")))
+    before = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    return (days.withColumn("peak_trips", before + F.col("most")).filter("trips_started > 0")
+            .select("service_type", "pickup_date", "trips_started", "peak_trips", "peak_time"))
 
 
 MINUTES_APART = 10
