@@ -72,3 +72,10 @@ def test_interpolated_percentiles_of_a_hot_group(spark):
     placed, _ = _running_counts(df.filter("g = 'hot'"), ["g"], "v")
     sizes = [r["count"] for r in placed.groupBy("_slice").count().collect()]
     assert max(sizes) < 2 * ROWS // 3 // (int(counts) // 2)
+
+
+def test_stored_keys_are_not_sent_to_the_driver(spark):
+    rows = spark.range(50).select(F.col("id").cast("string").alias("unique_row_id"), F.lit("f").alias("filename"))
+    new = earliest_file_rows(rows, known=rows.filter("unique_row_id < '3'").select("unique_row_id"))
+    assert new.count() == sum(str(i) >= "3" for i in range(50))
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()

@@ -97,8 +97,9 @@ def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str
     """
     first = df.groupBy(key).agg(F.min(file_col).alias(file_col))
     if known is not None:
-        first = first.join(known, key, "left_anti")
-    return df.join(first, [key, file_col], "left_semi")
+        # keys are as many as rows, so neither join may collect them on the driver to broadcast them
+        first = first.join(known.hint("merge"), key, "left_anti")
+    return df.join(first.hint("merge"), [key, file_col], "left_semi")
 
 
 class AccumulatedTable:
