@@ -68,11 +68,6 @@ def truncate(spark: SparkSession, name: str) -> None:
     spark.createDataFrame([], table.schema).write.insertInto(name, overwrite=True)
 
 
-def batch_days(days_source: DataFrame, day: str) -> list:
-    """Distinct days of a batch; the calendar bounds the list."""
-    return [r[0] for r in days_source.select(day).distinct().collect()]
-
-
 def rebalance_on(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
     """Spread rows over the session's shuffle partitions by ``column`` before a partitioned write.
 

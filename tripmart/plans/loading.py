@@ -191,15 +191,16 @@ def split_by_file(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return spark.read.schema(raw.schema).parquet(location)
 
 
-def days_by_file(raw: DataFrame, day: F.Column) -> dict[str, list]:
-    """Days (``day``) that each delivered file touches, from one aggregate over all files.
+def days_by_file(raw: DataFrame, day: F.Column) -> dict[str, dict]:
+    """Days (``day``) that each delivered file touches, with their rows, from one aggregate over all files.
 
     The result is metadata bounded by files times calendar days, so it is
     fetched to the driver once instead of once per file.
     """
-    rows = (raw.groupBy("source_file").agg(F.collect_set(day).alias("days"), F.max(day.isNull()).alias("null_day"))
-            .collect())
-    return {r.source_file: list(r.days) + ([None] if r.null_day else []) for r in rows}
+    found = {}
+    for name, date, n in raw.groupBy("source_file", day.alias("day")).count().collect():
+        found.setdefault(name, {})[date] = n
+    return found
 
 
 def loaded_rows(spark: SparkSession, table: str, service: str, kind: str = "binary") -> DataFrame:
