@@ -5,7 +5,27 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from tripmart.operators.merge import AccumulatedTable
 from tripmart.plans import layout
+from tripmart.schemas import ddl_schema
+
+
+def test_a_load_writes_few_files_however_many_months_it_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(AccumulatedTable, "ROWS_PER_FILE", 25)
+    target = AccumulatedTable(spark, "many_months", str(tmp_path / "table"),
+                              ddl_schema("unique_row_id string, source_file string, pickup_month date"), buckets=4)
+    months = [dt.date(2003 + i // 12, i % 12 + 1, 1) for i in range(200)] + [dt.date(2020, 1, 1)] * 200 + [None]
+
+    def batch(name, first):
+        rows = [(str(i), name, m) for i, m in enumerate(months) if i >= first]
+        return spark.createDataFrame(rows, "unique_row_id string, source_file string, pickup_month date")
+
+    assert [r["rows_inserted"] for r in target.merge(batch("a", 100))] == [301]
+    assert [r["rows_inserted"] for r in target.merge(batch("b", 0))] == [100]
+    assert target.merge(batch("c", 0))[0]["rows_inserted"] == 0
+    assert Counter(r["pickup_month"] for r in target.read().collect()) == Counter(months)
+    files = [p.parent.name for p in (tmp_path / "table" / "rows").rglob("part-*.parquet")]
+    assert len(files) <= 12 and "pickup_month_partition=2020-01-01" in files
 
 
 def test_summary_source_has_few_files_however_many_days_it_has(spark, tmp_path, monkeypatch):

@@ -12,12 +12,15 @@ A load that stops halfway leaves rows that no record names: readers never see th
 don't compare with them, and running the load again stores all of its rows, repeats included.
 
 Stored rows are bucketed by their key and partitioned by month, so a load reads only the
-keys of its own months and shuffles none of them. One writer per table runs at a time.
+keys of its own months and shuffles none of them. Months of which a load has few rows, such as
+those of wrong clocks, share one partition: a load thus writes a few files per bucket, however
+many months its rows name. One writer per table runs at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +106,9 @@ class AccumulatedTable:
     ``schema`` holds ``key``, ``file_col`` and ``month``, a date that equal keys share; null is a month too.
     """
 
+    # A month gets a partition of its own in a load that has so many of its rows per bucket.
+    ROWS_PER_FILE = 1000
+
     LOAD_RECORD = ("load_id string, source_file string, rows_delivered bigint, rows_inserted bigint, "
                    "loaded_at timestamp")
 
@@ -111,10 +117,12 @@ class AccumulatedTable:
                  buckets: int | None = None, comment: str | None = None, column_comments: dict[str, str] | None = None):
         self.spark, self.name, self.key, self.file_col, self.month = spark, name, key, file_col, month
         self.rows, self.loads, self.columns = f"{name}_rows", f"{name}_loads", schema.fieldNames()
-        self.buckets = buckets or _shuffle_partitions(spark)
-        stored = T.StructType([f for f in schema.fields if f.name != month]
-                              + [T.StructField("load_id", T.StringType()), schema[month]])
-        ensure_table(spark, self.rows, stored, f"{location}/rows", ["load_id", month], comment, column_comments,
+        self.partition = f"{month}_partition"
+        # every load opens the files of all buckets, so there are no more of them than tasks that run at once
+        self.buckets = buckets or min(_shuffle_partitions(spark), max(8, spark.sparkContext.defaultParallelism))
+        stored = T.StructType([*schema.fields, T.StructField("load_id", T.StringType()),
+                               T.StructField(self.partition, schema[month].dataType)])
+        ensure_table(spark, self.rows, stored, f"{location}/rows", ["load_id", self.partition], comment, column_comments,
                      (key, self.buckets))
         ensure_table(spark, self.loads, T.StructType.fromDDL(self.LOAD_RECORD), f"{location}/loads",
                      comment=f"finished loads of {name}")
@@ -137,10 +145,10 @@ class AccumulatedTable:
     def known_keys(self, months: list) -> DataFrame:
         """Distinct keys that finished loads stored in these months; read and counted without a shuffle."""
         finished = [r[0] for r in self._refreshed(self.loads).select("load_id").distinct().collect()]
-        month = F.col(self.month)
+        month, partition, dated = F.col(self.month), F.col(self.partition), [m for m in months if m is not None]
         stored = self._refreshed(self.rows).filter(
-            F.col("load_id").isin(finished) & (month.isin([m for m in months if m is not None])
-                                               | (month.isNull() if None in months else F.lit(False))))
+            F.col("load_id").isin(finished) & (partition.isin(dated) | partition.isNull())
+            & (month.isin(dated) | (month.isNull() if None in months else F.lit(False))))
         return stored.select(self.key).distinct()
 
     def merge(self, batch: DataFrame) -> list[dict]:
@@ -149,19 +157,22 @@ class AccumulatedTable:
         Returns one record per delivered file, also for those that add nothing. Files and months are
         few, so their names and counts pass through the driver.
         """
-        delivered = (batch.groupBy(self.file_col).agg(F.count(F.lit(1)).alias("n"), F.collect_set(self.month).alias("m"),
-                                                      F.count_if(F.col(self.month).isNull()).alias("no_month")).collect())
-        months = {m for r in delivered for m in r["m"]} | ({None} if any(r["no_month"] for r in delivered) else set())
+        delivered, months = Counter(), Counter()
+        for file, month, n in batch.groupBy(self.file_col, self.month).count().collect():
+            delivered[file] += n
+            months[month] += n
         if not delivered:
             return []
         load_id = uuid.uuid4().hex
         new = earliest_file_rows(batch, self.key, self.file_col, self.known_keys(list(months)))
-        (new.withColumn("load_id", F.lit(load_id)).select(*self.spark.table(self.rows).columns)
+        large = [m for m, n in months.items() if m is not None and n >= self.ROWS_PER_FILE * self.buckets]
+        partition = F.when(F.col(self.month).isin(large), F.col(self.month))
+        (new.withColumns({"load_id": F.lit(load_id), self.partition: partition}).select(*self.spark.table(self.rows).columns)
          .hint("rebalance", self.buckets, self.key).write.insertInto(self.rows))
         inserted = {r[self.file_col]: r["count"] for r in self._refreshed(self.rows).filter(F.col("load_id") == load_id)
                     .groupBy(self.file_col).count().collect()}
-        records = [{"source_file": r[self.file_col], "rows_delivered": r["n"],
-                    "rows_inserted": inserted.get(r[self.file_col], 0)} for r in delivered]
+        records = [{"source_file": file, "rows_delivered": n, "rows_inserted": inserted.get(file, 0)}
+                   for file, n in delivered.items()]
         self._publish(load_id, records)
         return records
 

@@ -113,7 +113,8 @@ LOAD_COLUMN_COMMENTS = {
     "filename": "monthly file the row was first loaded from, without .gz",
     "source_file": "full name of that file",
     "load_id": "load that stored the row",
-    MONTH: "month of the pickup time, or of the dropoff time where that is missing; partition column",
+    MONTH: "month of the pickup time, or of the dropoff time where that is missing",
+    f"{MONTH}_partition": "that month, or null for months of which the load had few rows; partition column",
 }
 
 
