@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from tripmart.operators.merge import forget
-from tripmart.plans import facts, layout, loading, revenue, staging
+from tripmart.plans import facts, layout, loading, quality, revenue, staging
 from tripmart.session import new_location
 from tripmart.sources.tables import read_trips, read_zones
 
@@ -119,3 +119,20 @@ def test_fewer_staged_columns_come_from_the_same_rows(spark, sf_small):
     for columns in (["tripid", "total_amount"], ["tripid", "dropoff_datetime", "fare_amount"], ["tripid"]):
         some, whole = staging.stage_yellow(raw, columns), staging.stage_yellow(raw).select(columns)
         assert some.exceptAll(whole).isEmpty() and whole.exceptAll(some).isEmpty()
+
+
+def test_data_tests_only_count(spark, sf_small):
+    # made-up trips: one ID three times with two unknown payment types, one trip without an ID, two unknown zones
+    trips = spark.createDataFrame([("a", 8, 1, 1), ("a", 9, 1, 1), ("a", 1, 1, -5), ("b", 9, -5, 1), (None, None, None, 2)],
+                                  "tripid string, payment_type bigint, pickup_locationid bigint, dropoff_locationid bigint")
+    report = quality.staged_tests([("stage_green", trips), ("stage_yellow", trips.limit(0))], read_zones(spark, sf_small))
+    assert "ObjectHashAggregate" not in _plan(report) and "SortAggregate" not in _plan(report)
+    found = {(r.model, r.test, r.column_name): r.failures for r in report.collect()}
+    tests = {("unique", "tripid"): 1, ("not_null", "tripid"): 1, ("accepted_values", "payment_type"): 2,
+             ("relationships", "pickup_locationid"): 1, ("relationships", "dropoff_locationid"): 1}
+    assert found == {("stage_green", *test): n for test, n in tests.items()} | {("stage_yellow", *test): 0 for test in tests}
+
+
+def test_staging_sorts_by_pickup_time_first(spark, sf_small):
+    plan = _plan(staging.stage_yellow(read_trips(spark, sf_small, "yellow")))
+    assert re.findall(r"Sort \[(\w+)#", plan) == ["tpep_pickup_datetime"] * 2

@@ -20,4 +20,5 @@ def strict_cast(col: Column | str, data_type: str, what: str | None = None) -> C
     col = F.col(col) if isinstance(col, str) else col
     converted = col.try_cast(data_type)
     message = F.concat(F.lit(f"cannot cast {what or 'value'} to {data_type}: "), col.cast("string"))
-    return F.when(col.isNotNull() & converted.isNull(), F.raise_error(message)).otherwise(converted)
+    # coalesce converts each value once; only nulls are looked at again
+    return F.coalesce(converted, F.when(col.isNotNull(), F.raise_error(message)))

@@ -40,10 +40,12 @@ def tag_service(staged: DataFrame, label: str, column: str = "service_type") ->
 def fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Staged green and yellow trips tagged by service, with borough and zone at both ends.
 
-    Staged trips need their two location IDs; of the other columns, those that are there are kept.
+    Staged trips need their two location IDs; of the other columns, those that are there are kept. Zones are
+    joined before the services are stacked, so Spark reads and joins each service's trips in one step.
     """
-    both = tag_service(green_staged, "Green").unionByName(tag_service(yellow_staged, "Yellow"))
-    facts = known_zone_route_join(both, zones)
+    green, yellow = (known_zone_route_join(tag_service(staged, label), zones)
+                     for staged, label in ((green_staged, "Green"), (yellow_staged, "Yellow")))
+    facts = green.unionByName(yellow)
     return facts.select(*[c for c in FACT_COLUMNS if c in facts.columns])
 
 

@@ -120,32 +120,30 @@ def _status_rows(df: DataFrame) -> DataFrame:
 def staged_tests(models: list[tuple[str, DataFrame]], zones: DataFrame) -> DataFrame:
     """One status row per data test of each staged taxi model (five tests a model).
 
-    All tests come from one pass: rows are flagged, counted per trip ID, and those counts are added up per model.
+    Trips are counted per payment type, which are few, and once more per trip ID to find repeated ones; the counts are
+    then added up per model. The models are read for each of the two, so pass stored ones.
     """
     columns = ["tripid", "payment_type", *ZONE_COLUMNS]
-    flagged = None
+    staged = None
     for name, df in models:
         tagged = df.select(F.lit(name).alias("model"), *columns)
-        flagged = tagged if flagged is None else flagged.unionByName(tagged)
+        staged = tagged if staged is None else staged.unionByName(tagged)
+    per_trip = staged.filter(F.col("tripid").isNotNull()).groupBy("model", "tripid").agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_trip.filter(F.col("n") > 1).groupBy("model").agg(F.count(F.lit(1)).alias("unique"))
     keys = zones.select(F.col("locationid").cast("bigint").alias("_zone")).distinct()
+    flagged = staged
     for column in ZONE_COLUMNS:
         flagged = flagged.join(keys.withColumnRenamed("_zone", f"_{column}"), F.col(column) == F.col(f"_{column}"), "left")
-    bad_payment = F.when(~F.col("payment_type").isin(*ACCEPTED_PAYMENT_TYPES), F.col("payment_type"))
-    per_trip = flagged.groupBy("model", "tripid").agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set(bad_payment).alias("payment_type"),
+    per_payment = flagged.groupBy("model", "payment_type").agg(
+        F.count_if(F.col("tripid").isNull()).alias("not_null"),
         *[F.count_if(F.col(c).isNotNull() & F.col(f"_{c}").isNull()).alias(c) for c in ZONE_COLUMNS])
-    no_id = F.col("tripid").isNull()
-    # One row of zero counts per model keeps models without rows in the report.
-    none = F.array([F.struct(F.lit(name).alias("model"), F.lit(None).cast("string").alias("tripid"),
-                             F.lit(0).cast("bigint").alias("n"), F.array().cast("array<bigint>").alias("payment_type"),
-                             *[F.lit(0).cast("bigint").alias(c) for c in ZONE_COLUMNS])
-                    for name, _ in models])
-    per_trip = per_trip.unionByName(zones.sparkSession.range(1).select(F.inline(none)))
-    counts = per_trip.groupBy("model").agg(
-        F.count_if(~no_id & (F.col("n") > 1)).alias("unique"), F.sum(F.when(no_id, F.col("n")).otherwise(0)).alias("not_null"),
-        # codes are few, so the set of bad ones is small
-        F.size(F.array_distinct(F.flatten(F.collect_set("payment_type")))).alias("accepted_values"),
-        *[F.sum(c).alias(c) for c in ZONE_COLUMNS])
+    others = per_payment.groupBy("model").agg(
+        F.sum("not_null").alias("not_null"), *[F.sum(c).alias(c) for c in ZONE_COLUMNS],
+        F.count_if(~F.col("payment_type").isin(*ACCEPTED_PAYMENT_TYPES)).alias("accepted_values"))
+    # A row per model without counts keeps models without rows in the report.
+    every = zones.sparkSession.range(1).select(F.explode(F.array([F.lit(name) for name, _ in models])).alias("model"))
+    found = every.unionByName(repeated, allowMissingColumns=True).unionByName(others, allowMissingColumns=True)
+    counts = found.groupBy("model").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in found.columns if c != "model"])
     tests = [("unique", "tripid", "unique"), ("not_null", "tripid", "not_null"),
              ("accepted_values", "payment_type", "accepted_values"), *[("relationships", c, c) for c in ZONE_COLUMNS]]
     rows = counts.select("model", F.inline(F.array([

@@ -69,7 +69,8 @@ def stage_taxi(raw: DataFrame, service: str, columns: list[str] | None = None) -
     order = _comparison_order(service)
     needed = 1 + max((order.index(name) for name in (raw_names.get(c, c) for c in columns) if name in order), default=-1)
     kept = raw.select("vendorid", pickup, *order[:needed]).filter(F.col("vendorid").isNotNull())
-    survivors = one_row_per_key(kept, ["vendorid", pickup])
+    # The pickup time comes first: vendors are few, and a sort whose first key hardly varies compares whole rows.
+    survivors = one_row_per_key(kept, [pickup, "vendorid"])
 
     payment = F.coalesce(F.col("payment_type").cast("bigint"), F.lit(0).cast("bigint"))
     staged = {
