@@ -23,6 +23,14 @@ def test_error_test_fails_its_model_and_skips_its_dependants(spark, sf_small):
     assert spark.table("quarterly_revenue").count() == kept["quarterly_revenue"]
 
 
+def test_rows_are_counted_while_tables_are_written(spark, sf_small):
+    raw = build.raw_tables(spark, sf_small)
+    made = build.build_models(spark, raw | {"green": raw["green"].limit(0), "yellow": raw["yellow"].limit(0)})
+    assert set(made.written) == set(build.MODELS) - build.VIEWS
+    assert made.written["fact_trips"] == made.written["quarterly_revenue"] == 0 < made.written["fact_fhv_trips"]
+    assert made.row_counts() == {name: made.frames[name].count() for name in build.MODELS}
+
+
 def test_nightly_job_reports_the_failure(spark, sf_small, monkeypatch):
     monkeypatch.setattr(build, "failed_tests", lambda name, *_: ["x"] if name == "dim_zones" else [])
     with pytest.raises(build.DataTestFailure, match="data tests failed: x"):

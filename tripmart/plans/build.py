@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.plans.facts import (DIM_FHV_TRIPS_SQL, DIM_ZONES_SQL, FACT_FHV_TRIPS_SQL, FACT_TRIPS_SQL,
                                   dim_fhv_trips, dim_zones, fact_fhv_trips, fact_trips)
@@ -47,15 +48,21 @@ VIEWS = {"stage_fhv"}
 
 
 class Build(NamedTuple):
-    """What a build left: per model its ``status`` (``built``, ``failed`` or ``skipped``) and the frame with its rows."""
+    """What a build left: per model its ``status`` (``built``, ``failed`` or ``skipped``) and the frame with its rows.
+
+    ``written`` has the rows of the tables that this build stored, counted while they were written.
+    """
 
     status: dict[str, str]
     frames: dict[str, DataFrame]
     errors: list[str]
+    written: dict[str, int]
 
     def row_counts(self) -> dict[str, int | None]:
-        """Rows that each model holds; None if it was never built."""
-        return {name: self.frames[name].count() if name in self.frames else None for name in MODELS}
+        """Rows that each model holds; None if it was never built. Views and tables of earlier builds are read for it."""
+        others = {name: self.frames[name].count() if name in self.frames else None
+                  for name in MODELS if name not in self.written}
+        return {name: (self.written | others)[name] for name in MODELS}
 
 
 def failed_tests(name: str, model: DataFrame, zones: DataFrame) -> list[str]:
@@ -71,17 +78,22 @@ def failed_tests(name: str, model: DataFrame, zones: DataFrame) -> list[str]:
 
 def build_models(spark: SparkSession, raw: dict[str, DataFrame], earlier: dict[str, DataFrame] | None = None) -> Build:
     """Build and test every model from the ``raw`` tables; ``earlier`` has the frames of the build before."""
-    frames, status, errors = dict(earlier or {}) | raw, {}, []
+    frames, status, errors, written = dict(earlier or {}) | raw, {}, [], {}
     for name, (inputs, make) in MODELS.items():
         if any(status.get(needed, "built") != "built" for needed in inputs):
             status[name] = "skipped"
             continue
         model = make(*[frames[needed] for needed in inputs])
-        frames[name] = publish_view(model, name) if name in VIEWS else write_table(model, spark, name)
+        if name in VIEWS:
+            frames[name] = publish_view(model, name)
+        else:
+            stored = Observation()
+            frames[name] = write_table(model.observe(stored, F.count(F.lit(1)).alias("rows")), spark, name)
+            written[name] = stored.get["rows"]
         found = failed_tests(name, frames[name], raw["zones"])
         status[name] = "failed" if found else "built"
         errors += found
-    return Build(status, frames, errors)
+    return Build(status, frames, errors, written)
 
 
 def raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
