@@ -89,3 +89,15 @@ def test_stored_keys_are_compared_without_a_shuffle(spark, tmp_path):
     target.merge(loading.stamp(rows, "fhv"))
     plan = target.known_keys([dt.date(2019, 1, 1)])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Bucketed: true" in plan and "pickup_month" in plan.split("PartitionFilters")[1]
+
+
+def test_columns_that_follow_from_others_are_not_shuffled(spark, tmp_path):
+    day = dt.datetime(2019, 1, 5, 9)
+    rows = [("a.csv.gz", "B1", day), ("a.csv.gz", "B1", day), ("b.csv", "B1", day), (None, "B2", None)]
+    batch = loading.stamp(_rows(spark, rows), "fhv")
+    target = loading.accumulated_trips(spark, "narrow_trips", str(tmp_path / "table"), "fhv")
+    new = target.new_rows(batch, {dt.date(2019, 1, 1): 3, None: 1}, "x")
+    assert sorted((r["filename"], r["source_file"], r["pickup_month"], r["load_id"]) for r in new.collect()) == [
+        ("", "", None, "x")] + [("a.csv", "a.csv.gz", dt.date(2019, 1, 1), "x")] * 2
+    written, shuffled = new._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert all(name in written and name not in shuffled for name in ("regexp_replace", "AS load_id", "AS pickup_month_partition"))

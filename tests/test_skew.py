@@ -79,3 +79,17 @@ def test_stored_keys_are_not_sent_to_the_driver(spark):
     new = earliest_file_rows(rows, known=rows.filter("unique_row_id < '3'").select("unique_row_id"))
     assert new.count() == sum(str(i) >= "3" for i in range(50))
     assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_very_frequent_key_can_be_split_when_files_are_compared(spark):
+    rows = spark.createDataFrame(
+        [("a", "f2", 1), ("a", "f1", 1), ("a", "f1", 1), ("b", "f2", None), ("b", "f3", None), ("c", "f1", 2), ("d", "f1", None),
+         ("d", "f1", None), ("e", None, 1), (None, "f1", 1)], "unique_row_id string, filename string, month int")
+    known = spark.createDataFrame([("c", 2), ("d", None), ("x", 1)], "unique_row_id string, month int")
+    kept = earliest_file_rows(rows, known=known, shared="month")
+    assert sorted((r[0], r[1]) for r in kept.collect()) == [("a", "f1"), ("a", "f1"), ("b", "f2")]
+    # Spark splits a join's partition only if both sides come straight from a shuffle; the aggregate is one more.
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    join = plan[plan.index("SortMergeJoin"):].splitlines()[1:]
+    sorts = [i for i, line in enumerate(join) if line.strip(" :+-").startswith("Sort ")][:1]
+    assert plan.count("Exchange hashpartitioning") == 3 and "Exchange" in join[sorts[0] + 1]

@@ -22,7 +22,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,26 +84,37 @@ def rebalance_on(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
 
 
 def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str = "filename",
-                       known: DataFrame | None = None) -> DataFrame:
+                       known: DataFrame | None = None, shared: str | None = None) -> DataFrame:
     """Rows whose file is the earliest (smallest name) holding their key, unless ``known`` has the key.
 
     Every row of that file is kept, repeats included; the key's rows in later
-    files are dropped. The first file per key comes from a map-side combined
-    aggregate, and the rows are matched back with a semi join on (key, file),
-    so a key shared by very many rows never has to fit one task (adaptive
-    execution splits a skewed join partition).
+    files are dropped. Which keys several files hold comes from a map-side combined
+    aggregate; usually they are few, and only they and the known keys meet the rows again.
+
+    ``shared`` names a column, also in ``known``, in which rows of equal keys agree. Rows are then dealt
+    out by both columns, apart from the aggregate, which lets adaptive execution split a
+    partition that a very frequent key fills.
     """
-    first = df.groupBy(key).agg(F.min(file_col).alias(file_col))
+    also = [shared] if shared else []
+    found = df.groupBy(key).agg(F.min(file_col).alias("_first"), F.max(file_col).alias("_last"),
+                                *[F.min(c).alias(c) for c in also])
+    turned_away = found.filter("_first < _last").select(key, *also, "_first")
     if known is not None:
-        # keys are as many as rows, so neither join may collect them on the driver to broadcast them
-        first = first.join(known.hint("merge"), key, "left_anti")
-    return df.join(first.hint("merge"), [key, file_col], "left_semi")
+        turned_away = turned_away.unionByName(known.select(key, *also), allowMissingColumns=True)
+    # keys can be as many as rows, so the join may not collect them on the driver to broadcast them
+    turned_away = turned_away.toDF("_key", *[f"_{c}" for c in also], "_first").hint("merge")
+    again = (F.col(key) == F.col("_key")) & (F.col("_first").isNull() | (F.col(file_col) > F.col("_first")))
+    for c in also:
+        again &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return df.filter(F.col(key).isNotNull() & F.col(file_col).isNotNull()).join(turned_away, again, "left_anti")
 
 
 class AccumulatedTable:
     """A table that monthly files are added to, each row once.
 
     ``schema`` holds ``key``, ``file_col`` and ``month``, a date that equal keys share; null is a month too.
+    ``derived`` has the columns that follow from others of the same row. They are made when rows are written,
+    so that they are not shuffled with them.
     """
 
     # A month gets a partition of its own in a load that has so many of its rows per bucket.
@@ -114,10 +125,11 @@ class AccumulatedTable:
 
     def __init__(self, spark: SparkSession, name: str, location: str, schema: T.StructType,
                  key: str = "unique_row_id", file_col: str = "source_file", month: str = "pickup_month",
-                 buckets: int | None = None, comment: str | None = None, column_comments: dict[str, str] | None = None):
+                 buckets: int | None = None, comment: str | None = None, column_comments: dict[str, str] | None = None,
+                 derived: dict[str, Column] | None = None):
         self.spark, self.name, self.key, self.file_col, self.month = spark, name, key, file_col, month
         self.rows, self.loads, self.columns = f"{name}_rows", f"{name}_loads", schema.fieldNames()
-        self.partition = f"{month}_partition"
+        self.partition, self.derived = f"{month}_partition", derived or {}
         # every load opens the files of all buckets, so there are no more of them than tasks that run at once
         self.buckets = buckets or min(_shuffle_partitions(spark), max(8, spark.sparkContext.defaultParallelism))
         stored = T.StructType([*schema.fields, T.StructField("load_id", T.StringType()),
@@ -143,13 +155,23 @@ class AccumulatedTable:
         return self.spark.table(self.name)
 
     def known_keys(self, months: list) -> DataFrame:
-        """Distinct keys that finished loads stored in these months; read and counted without a shuffle."""
+        """Distinct keys, with their month, that finished loads stored in these months; read and counted without a shuffle."""
         finished = [r[0] for r in self._refreshed(self.loads).select("load_id").distinct().collect()]
         month, partition, dated = F.col(self.month), F.col(self.partition), [m for m in months if m is not None]
         stored = self._refreshed(self.rows).filter(
             F.col("load_id").isin(finished) & (partition.isin(dated) | partition.isNull())
             & (month.isin(dated) | (month.isNull() if None in months else F.lit(False))))
-        return stored.select(self.key).distinct()
+        return stored.select(self.key, self.month).distinct()
+
+    def new_rows(self, batch: DataFrame, months: dict, load_id: str) -> DataFrame:
+        """The rows of ``batch`` to store, as they are written; ``months`` has its rows per month."""
+        new = earliest_file_rows(batch.drop(*self.derived), self.key, self.file_col, self.known_keys(list(months)),
+                                 shared=self.month)
+        large = [m for m, n in months.items() if m is not None and n >= self.ROWS_PER_FILE * self.buckets]
+        partition = F.when(F.col(self.month).isin(large), F.col(self.month))
+        return (new.hint("rebalance", self.buckets, self.key).withColumns(self.derived)
+                .withColumns({"load_id": F.lit(load_id), self.partition: partition})
+                .select(*self.spark.table(self.rows).columns))
 
     def merge(self, batch: DataFrame) -> list[dict]:
         """Store the rows of ``batch`` whose key no finished load and no earlier file of the batch holds.
@@ -164,11 +186,7 @@ class AccumulatedTable:
         if not delivered:
             return []
         load_id = uuid.uuid4().hex
-        new = earliest_file_rows(batch, self.key, self.file_col, self.known_keys(list(months)))
-        large = [m for m, n in months.items() if m is not None and n >= self.ROWS_PER_FILE * self.buckets]
-        partition = F.when(F.col(self.month).isin(large), F.col(self.month))
-        (new.withColumns({"load_id": F.lit(load_id), self.partition: partition}).select(*self.spark.table(self.rows).columns)
-         .hint("rebalance", self.buckets, self.key).write.insertInto(self.rows))
+        self.new_rows(batch, months, load_id).write.insertInto(self.rows)
         inserted = {r[self.file_col]: r["count"] for r in self._refreshed(self.rows).filter(F.col("load_id") == load_id)
                     .groupBy(self.file_col).count().collect()}
         records = [{"source_file": file, "rows_delivered": n, "rows_inserted": inserted.get(file, 0)}

@@ -123,7 +123,8 @@ def accumulated_trips(spark: SparkSession, table: str, location: str, service: s
     """The accumulated table of a service, created if absent."""
     return AccumulatedTable(spark, table, location, target_schema(service, kind), month=MONTH,
                             comment=f"accumulated {service} trips, one row per loaded file row",
-                            column_comments=schemas.COLUMN_COMMENTS | LOAD_COLUMN_COMMENTS)
+                            column_comments=schemas.COLUMN_COMMENTS | LOAD_COLUMN_COMMENTS,
+                            derived={"filename": file_name_without_gz("source_file")})
 
 
 def load_month(spark: SparkSession, raw_month: DataFrame, table: str, location: str, service: str,

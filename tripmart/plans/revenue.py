@@ -159,7 +159,8 @@ def revenue_restatements(trips: DataFrame) -> DataFrame:
     unless an earlier file of its service has its key. Running totals go over one row per file and month.
     """
     month = F.date_trunc("month", "pickup").cast("timestamp_ntz").alias("pickup_month")
-    stored = earliest_file_rows(trips.withColumn("key", F.struct("service", "unique_row_id")), "key", "source_file")
+    stored = earliest_file_rows(trips.withColumn("key", F.struct("service", "unique_row_id")), "key", "source_file",
+                                shared="service")
     added = stored.groupBy("service", month, "source_file").agg(
         F.count(F.lit(1)).alias("rows_added"),
         F.sum(F.coalesce(F.col("total_amount").cast(MONEY), F.lit(0).cast(MONEY))).cast(MONEY).alias("revenue_added"))
