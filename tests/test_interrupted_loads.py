@@ -101,3 +101,14 @@ def test_columns_that_follow_from_others_are_not_shuffled(spark, tmp_path):
         ("", "", None, "x")] + [("a.csv", "a.csv.gz", dt.date(2019, 1, 1), "x")] * 2
     written, shuffled = new._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
     assert all(name in written and name not in shuffled for name in ("regexp_replace", "AS load_id", "AS pickup_month_partition"))
+
+
+def test_a_load_of_one_file_reads_its_rows_once(spark, tmp_path):
+    day = dt.datetime(2019, 1, 5, 9)
+    target = loading.accumulated_trips(spark, "one_file", str(tmp_path / "table"), "fhv")
+    batches = [loading.stamp(_rows(spark, rows), "fhv") for rows in (
+        [("a.csv", "B1", day), ("a.csv", "B1", day), ("a.csv", None, None)],
+        [("b.csv", "B1", day), ("b.csv", None, None), ("b.csv", "B2", day)])]
+    assert [target.merge(batch)[0]["rows_inserted"] for batch in (*batches, *batches)] == [3, 1, 0, 0]
+    new = target.new_rows(batches[1], {dt.date(2019, 1, 1): 2, None: 1}, "x", one_file=True)
+    assert new._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1

Monthly loads: a load of one file reads its rows once to store them

Symptom: load_month read every monthly file twice while storing it, and read the stored rows back to count them.
Evidence: loading 24 files with 21 thousand yellow trips read 168 thousand rows in 694 tasks. One of the two reads looked for the earliest file of each key, although each load has a single file.
Fix: a load of one file only compares its rows with the stored keys, and the write reports how many rows it stored. Loads of several files work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1060 -> 1280 s, shuffle 6.49 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.14 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4730 -> 3599 s, shuffle 38.69 -> 32.74 GB, spill 0.00 -> 0.00 GB, read 20.34 -> 18.16 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1261 -> 1113 s, shuffle 6.48 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.14 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -22,7 +22,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,7 +84,7 @@ def rebalance_on(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
 
 
 def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str = "filename",
-                       known: DataFrame | None = None, shared: str | None = None) -> DataFrame:
+                       known: DataFrame | None = None, shared: str | None = None, one_file: bool = False) -> DataFrame:
     """Rows whose file is the earliest (smallest name) holding their key, unless ``known`` has the key.
 
     Every row of that file is kept, repeats included; the key's rows in later
@@ -94,13 +94,15 @@ def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str
     ``shared`` names a column, also in ``known``, in which rows of equal keys agree. Rows are then dealt
     out by both columns, apart from the aggregate, which lets adaptive execution split a
     partition that a very frequent key fills.
+    With ``one_file``, all rows are of one file: only ``known`` can turn them away, and they are read once.
     """
     also = [shared] if shared else []
     found = df.groupBy(key).agg(F.min(file_col).alias("_first"), F.max(file_col).alias("_last"),
                                 *[F.min(c).alias(c) for c in also])
     turned_away = found.filter("_first < _last").select(key, *also, "_first")
     if known is not None:
-        turned_away = turned_away.unionByName(known.select(key, *also), allowMissingColumns=True)
+        stored = known.select(key, *also, F.lit(None).cast("string").alias("_first"))
+        turned_away = stored if one_file else turned_away.unionByName(stored)
     # keys can be as many as rows, so the join may not collect them on the driver to broadcast them
     turned_away = turned_away.toDF("_key", *[f"_{c}" for c in also], "_first").hint("merge")
     again = (F.col(key) == F.col("_key")) & (F.col("_first").isNull() | (F.col(file_col) > F.col("_first")))
@@ -163,10 +165,10 @@ class AccumulatedTable:
             & (month.isin(dated) | (month.isNull() if None in months else F.lit(False))))
         return stored.select(self.key, self.month).distinct()
 
-    def new_rows(self, batch: DataFrame, months: dict, load_id: str) -> DataFrame:
+    def new_rows(self, batch: DataFrame, months: dict, load_id: str, one_file: bool = False) -> DataFrame:
         """The rows of ``batch`` to store, as they are written; ``months`` has its rows per month."""
         new = earliest_file_rows(batch.drop(*self.derived), self.key, self.file_col, self.known_keys(list(months)),
-                                 shared=self.month)
+                                 shared=self.month, one_file=one_file)
         large = [m for m, n in months.items() if m is not None and n >= self.ROWS_PER_FILE * self.buckets]
         partition = F.when(F.col(self.month).isin(large), F.col(self.month))
         return (new.hint("rebalance", self.buckets, self.key).withColumns(self.derived)
@@ -186,9 +188,14 @@ class AccumulatedTable:
         if not delivered:
             return []
         load_id = uuid.uuid4().hex
-        self.new_rows(batch, months, load_id).write.insertInto(self.rows)
-        inserted = {r[self.file_col]: r["count"] for r in self._refreshed(self.rows).filter(F.col("load_id") == load_id)
-                    .groupBy(self.file_col).count().collect()}
+        written, one_file = Observation(), len(delivered) == 1
+        (self.new_rows(batch, months, load_id, one_file).observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.insertInto(self.rows))
+        if one_file:
+            inserted = dict.fromkeys(delivered, written.get["rows"])
+        else:
+            inserted = {r[self.file_col]: r["count"] for r in self._refreshed(self.rows).filter(F.col("load_id") == load_id)
+                        .groupBy(self.file_col).count().collect()}
         records = [{"source_file": file, "rows_delivered": n, "rows_inserted": inserted.get(file, 0)}
                    for file, n in delivered.items()]
         self._publish(load_id, records)
